@@ -123,7 +123,7 @@ def report_order(key: str, date: str = "date", chronological: bool = False) -> l
     Rows equal in both are ordered by key so that reruns write the same file.
     """
     if chronological:
-        day = F.try_to_date(F.col(date), F.lit("dd/MMM/yyyy"))
+        day = F.try_to_date(F.col(date), "dd/MMM/yyyy")
         first = [day.asc_nulls_last(), F.col(date).asc_nulls_first()]
     else:
         first = [F.col(date).asc_nulls_first()]

@@ -32,7 +32,8 @@ from loglens.operators.reports import check_top_n, daily_counts, top_n_per_day
 from loglens.schema import DEFAULT_TOP_N
 from loglens.workdir import join_path
 
-_NO_ARRIVAL = "9999-12-31 23:59:59"
+# Batch number of files whose arrival time is unknown: after every real one.
+_NO_ARRIVAL = 2**62
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -42,12 +43,16 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def arrival_batches(manifest: DataFrame, interval: str = "1 hour") -> DataFrame:
-    """`source_file` with `batch_start`, the start of its arrival interval."""
-    bucket = F.window("received_at", interval).start.cast("timestamp_ntz")
+def arrival_batches(manifest: DataFrame, interval_seconds: int = 3600) -> DataFrame:
+    """`source_file` with `batch_start`: the arrival interval, in epoch seconds.
+
+    Files with no `received_at` get a start after every real one.
+    """
+    arrived = F.unix_seconds(F.col("received_at").cast("timestamp"))
+    start = F.floor(arrived / F.lit(interval_seconds)) * F.lit(interval_seconds)
     return manifest.select(
         "source_file",
-        F.coalesce(bucket, F.lit(_NO_ARRIVAL).cast("timestamp_ntz")).alias("batch_start"),
+        F.coalesce(start.cast("bigint"), F.lit(_NO_ARRIVAL).cast("bigint")).alias("batch_start"),
     )
 
 
@@ -57,7 +62,7 @@ def run_incremental_report(
     lines_for: Callable[[list[str]], DataFrame],
     state_dir: str,
     n: int = DEFAULT_TOP_N,
-    interval: str = "1 hour",
+    interval_seconds: int = 3600,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Process every arrival batch not yet processed; return the current report.
@@ -73,7 +78,7 @@ def run_incremental_report(
     report_path = join_path(state_dir, "report")
 
     done = _read_or_none(spark, processed_path)
-    pending = arrival_batches(manifest)
+    pending = arrival_batches(manifest, interval_seconds)
     last_id = -1
     if done is not None:
         pending = pending.join(done.select("source_file"), "source_file", "left_anti")

@@ -125,6 +125,11 @@ def top_visitors_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_visitors(_records(spark, data_dir), N)
 
 
+def top_visitors_per_day_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 visitors per day, days in calendar order (unreadable dates last)."""
+    return reports.top_visitors(_records(spark, data_dir), N, chronological=True)
+
+
 def top_urls_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 URLs per day, statuses 304 and 400 left out, ties kept."""
     return reports.top_urls(_records(spark, data_dir), N, EXCLUDED)

@@ -38,3 +38,9 @@ def test_reports_are_in_report_order(spark, job, key):
     rows = getattr(entrypoints, job)(spark, data_dir("odd")).collect()
     order = [((r.date is not None, r.date or ""), -r["count"]) for r in rows]
     assert order == sorted(order)
+
+
+def test_chronological_report_puts_february_before_march(spark):
+    rows = entrypoints.top_visitors_per_day_chronological(spark, data_dir("sf0.01")).collect()
+    dates = [r.date for r in rows]
+    assert dates.index("28/Feb/2025") < dates.index("01/Mar/2025")

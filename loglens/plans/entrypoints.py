@@ -27,7 +27,7 @@ from loglens.plans.per_config import daily_reports_per_config
 from loglens.schema import DEFAULT_EXCLUDED_STATUSES, DEFAULT_TOP_N
 from loglens.sinks import csv as csv_sink
 from loglens.sinks import tables as table_sink
-from loglens.sources.logs import read_table
+from loglens.sources.logs import read_table, spread_lines
 from loglens.workdir import join_path, shared_dir
 
 N = DEFAULT_TOP_N
@@ -36,7 +36,8 @@ ID = ["source_file", "line_no"]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_lines").select("source_file", "line_no", "value")
+    lines = read_table(spark, data_dir, "log_lines").select("source_file", "line_no", "value")
+    return spread_lines(lines)
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ so a lost executor costs a re-read of the table, never a re-parse of the logs.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -104,15 +105,20 @@ def run_daily_reports(
     classified_table(_as_lines(spark, source), column).write.mode("overwrite").parquet(scratch)
     table = spark.read.parquet(scratch)
 
+    parsed = table.filter(F.col("line_class") == PARSED)
+    writes = [
+        lambda: write_report(top_visitors(parsed, n), paths.visitors, single_file),
+        lambda: write_report(top_urls(parsed, n, codes), paths.urls, single_file),
+    ]
     if write_corrupt:
         corrupt = table.filter(F.col("line_class") == SHORT).select(
             F.col("corrupt").alias("value")
         )
-        write_corrupt_lines(corrupt, paths.corrupt, single_file)
-
-    parsed = table.filter(F.col("line_class") == PARSED)
-    write_report(top_visitors(parsed, n), paths.visitors, single_file)
-    write_report(top_urls(parsed, n, codes), paths.urls, single_file)
+        writes.append(lambda: write_corrupt_lines(corrupt, paths.corrupt, single_file))
+    # The outputs only read the table, so their jobs can run side by side.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
 
     counts = [tuple(r) for r in line_class_counts(table).collect()]
     remove_dir(spark, run_scratch)

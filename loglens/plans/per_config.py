@@ -10,6 +10,7 @@ starts and get nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -40,6 +41,7 @@ def daily_reports_per_config(
     work_dir: str | None = None,
     column: str = "value",
     single_file: bool = True,
+    parallel_writes: int = 4,
 ) -> DataFrame:
     """Write each accepted configuration's outputs and return all its report rows.
 
@@ -68,18 +70,29 @@ def daily_reports_per_config(
     url_status = spark.read.parquet(join_path(scratch, "url_status"))
     corrupt = table.filter(F.col("line_class") == SHORT).select(F.col("corrupt").alias("value"))
 
-    results = []
-    for cfg in accepted:
-        paths = OutputPaths.under(_output_dir(cfg.output_dir, output_base), cfg.n, run_id)
+    def reports_of(cfg):
         visitors = top_n_per_day(visitor_counts, "visitor", cfg.n)
         url_counts = exclude_statuses(url_status, list(cfg.codes)).groupBy("url", "date").agg(
             F.sum("count").alias("count")
         )
-        urls = top_n_per_day(url_counts, "url", cfg.n)
+        return visitors, top_n_per_day(url_counts, "url", cfg.n)
+
+    def write_outputs(cfg) -> None:
+        paths = OutputPaths.under(_output_dir(cfg.output_dir, output_base), cfg.n, run_id)
+        visitors, urls = reports_of(cfg)
         write_report(visitors, paths.visitors, single_file)
         write_report(urls, paths.urls, single_file)
         if cfg.write_corrupt:
             write_corrupt_lines(corrupt, paths.corrupt, single_file)
+
+    # Each configuration's writes are small jobs over the two aggregates;
+    # submitting them from a few threads keeps the cluster busy between them.
+    with ThreadPoolExecutor(max_workers=min(parallel_writes, len(accepted))) as pool:
+        list(pool.map(write_outputs, accepted))
+
+    results = []
+    for cfg in accepted:
+        visitors, urls = reports_of(cfg)
         for report, key, df in (("visitors", "visitor", visitors), ("urls", "url", urls)):
             results.append(df.select(
                 F.lit(cfg.config_id).cast("bigint").alias("config_id"),

@@ -50,6 +50,7 @@ def read_logs(
     paths: str | Iterable[str],
     recursive: bool = True,
     repair_utf8: bool = True,
+    whole_files: bool = True,
 ) -> DataFrame:
     """One row per line of every plain or gzip log file under `paths`.
 
@@ -58,11 +59,24 @@ def read_logs(
     without its line break). Nothing is trimmed; empty files give no rows.
     With `repair_utf8` an invalid UTF-8 byte sequence becomes U+FFFD, as a
     JVM string reader would decode it.
+
+    A whole file is held as one string while it is cut into lines, so a file
+    must stay below 2 GB once decompressed. For larger files pass
+    `whole_files=False`: Spark's line reader then streams each file (and
+    splits plain ones), but it drops a leading byte-order mark and gives no
+    line numbers (`line_no` is null).
     """
     roots = [paths] if isinstance(paths, str) else list(paths)
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
+    if not whole_files:
+        value = F.make_valid_utf8("value") if repair_utf8 else F.col("value")
+        return reader.text(roots).select(
+            _relative_to(_path_part(F.col("_metadata.file_path")), roots).alias("source_file"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            value.alias("value"),
+        )
     files = reader.text(roots, wholetext=True).select(
         _relative_to(_path_part(F.col("_metadata.file_path")), roots).alias("source_file"),
         F.col("value").alias("content"),
@@ -80,6 +94,21 @@ def read_logs(
     )
 
 
+def spread_lines(lines: DataFrame, keys: Iterable[str] = ("source_file", "line_no")) -> DataFrame:
+    """Spread a scan of fewer splits than cores over every core.
+
+    A small table stored in a few large row groups is read by as few tasks,
+    and tokenising is CPU work, so the lines are hash-partitioned by `keys`
+    across the session's default parallelism. A scan that already has at
+    least that many splits, as any large input does, is returned unchanged:
+    raw lines are never shuffled at scale.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, *keys)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table `<data_dir>/<name>.parquet`."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

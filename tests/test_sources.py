@@ -56,3 +56,10 @@ def test_several_folders_and_uri_paths(spark, tmp_dir):
 def test_tabs_and_control_characters_are_kept(spark, tmp_dir):
     _write(tmp_dir, "t.log", b" a\tb \x01\n")
     assert _lines(spark, tmp_dir) == [("t.log", 1, " a\tb \x01")]
+
+
+def test_line_reader_mode_streams_lines(spark, tmp_dir):
+    _write(tmp_dir, "big.log.gz", b"one\ntwo\n", gz=True)
+    df = read_logs(spark, tmp_dir, whole_files=False)
+    assert sorted((r.source_file, r.line_no, r.value) for r in df.collect()) == [
+        ("big.log.gz", None, "one"), ("big.log.gz", None, "two")]

@@ -74,25 +74,37 @@ def default_window(date: str = "date", count: str = "count") -> WindowSpec:
     return Window.partitionBy(date).orderBy(F.desc(count))
 
 
-def count_levels(counts: DataFrame, date: str = "date", count: str = "count") -> DataFrame:
-    """Distinct (date, count) pairs with their dense rank within the day."""
-    levels = counts.select(date, count).distinct()
-    return levels.withColumn(
-        "dense_rank", F.dense_rank().over(default_window(date, count))
-    )
-
-
-def _join_levels(counts: DataFrame, levels: DataFrame, date: str, count: str) -> DataFrame:
-    lv = levels.select(
-        F.col(date).alias("_lv_date"),
-        F.col(count).alias("_lv_count"),
-        "dense_rank",
-    )
-    joined = counts.join(
-        lv,
-        on=[counts[date].eqNullSafe(lv["_lv_date"]), counts[count] == lv["_lv_count"]],
-        how="inner",
-    )
+def _as_list(by: str | Iterable[str]) -> list[str]:
+    return [by] if isinstance(by, str) else list(by)
+
+
+def count_levels(
+    counts: DataFrame, by: str | Iterable[str] = "date", count: str = "count"
+) -> DataFrame:
+    """Distinct (`by`..., count) levels with their dense rank within `by`.
+
+    `by` is the day column, or the day plus any columns that set groups
+    apart (such as a configuration id).
+    """
+    by = _as_list(by)
+    levels = counts.select(*by, count).distinct()
+    window = Window.partitionBy(*by).orderBy(F.desc(count))
+    return levels.withColumn("dense_rank", F.dense_rank().over(window))
+
+
+def join_levels(
+    counts: DataFrame, levels: DataFrame, by: str | Iterable[str] = "date", count: str = "count"
+) -> DataFrame:
+    """Rows of `counts` at the given levels, with the level's `dense_rank`.
+
+    Keys are compared null-safely, so a null date is a day of its own.
+    """
+    by = _as_list(by)
+    renamed = {c: f"_lv_{i}" for i, c in enumerate([*by, count])}
+    lv = levels.select(*[F.col(c).alias(a) for c, a in renamed.items()], "dense_rank")
+    cond = [counts[c].eqNullSafe(lv[renamed[c]]) for c in by]
+    cond.append(counts[count] == lv[renamed[count]])
+    joined = counts.join(lv, on=cond, how="inner")
     return joined.select(*[counts[c] for c in counts.columns], lv["dense_rank"])
 
 
@@ -108,10 +120,11 @@ def daily_dense_rank(
     """
     if window is not None:
         return counts.withColumn("dense_rank", F.dense_rank().over(window))
-    return _join_levels(counts, count_levels(counts, date, count), date, count)
+    return join_levels(counts, count_levels(counts, date, count), date, count)
 
 
 def check_top_n(n: int) -> int:
+    """`n` itself when it is a positive integer; otherwise `ValueError`."""
     if isinstance(n, bool) or not isinstance(n, int) or n < 1:
         raise ValueError(f"the number of results must be a positive integer, got {n!r}")
     return n
@@ -137,21 +150,22 @@ def top_n_per_day(
     window: WindowSpec | None = None,
     chronological: bool = False,
     date: str = "date",
+    ordered: bool = True,
 ) -> DataFrame:
     """Rows of `counts` whose dense rank within their day is at most `n`, ties kept.
 
-    The result is in report order (see `report_order`); its size is bounded
-    by the ties, not by `n`, so it is never collected here.
+    The result is in report order (see `report_order`) unless `ordered` is
+    off; its size is bounded by the ties, not by `n`, so it is never
+    collected here.
     """
     check_top_n(n)
     if window is not None:
         ranked = daily_dense_rank(counts, window).filter(F.col("dense_rank") <= n)
     else:
         levels = count_levels(counts, date).filter(F.col("dense_rank") <= n)
-        ranked = _join_levels(counts, levels, date, "count")
-    return ranked.select(key, date, "count", "dense_rank").orderBy(
-        *report_order(key, date, chronological)
-    )
+        ranked = join_levels(counts, levels, date)
+    ranked = ranked.select(key, date, "count", "dense_rank")
+    return ranked.orderBy(*report_order(key, date, chronological)) if ordered else ranked
 
 
 def top_visitors(

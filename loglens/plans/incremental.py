@@ -104,7 +104,9 @@ def run_incremental_report(
         version = join_path(state_dir, "counts", f"batch={batch_id}")
         counts.write.mode("overwrite").parquet(version)
         current = spark.read.parquet(version)
-        top_n_per_day(current, "visitor", n).write.mode("overwrite").parquet(report_path)
+        top_n_per_day(current, "visitor", n, ordered=False).write.mode("overwrite").parquet(
+            report_path
+        )
         spark.createDataFrame(
             [(name, batch_id) for name in names], "source_file string, batch_id bigint"
         ).write.mode("append").parquet(processed_path)

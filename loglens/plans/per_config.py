@@ -3,20 +3,22 @@
 Configurations differ only in N, the status codes left out of the URL report,
 whether corrupt lines are written, and where outputs go. So the input is
 parsed once and aggregated once, into hits per (visitor, date) and hits per
-(url, date, status); each configuration's reports are then cheap queries over
-those two small tables. Rejected configurations are found before any of this
+(url, date, status). One more plan ranks every configuration's reports from
+those two tables at once, and each configuration's files are then filtered
+reads of that result. Rejected configurations are found before any of this
 starts and get nothing.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from loglens.operators.configs import validate_job_configs
-from loglens.operators.reports import daily_counts, exclude_statuses, top_n_per_day
+from loglens.operators.reports import (
+    count_levels, daily_counts, join_levels, report_order, top_n_per_day,
+)
 from loglens.plans.job import OutputPaths, classified_table
 from loglens.schema import PARSED, SHORT
 from loglens.sinks.csv import write_corrupt_lines, write_report
@@ -32,6 +34,56 @@ def _output_dir(output_dir: str | None, output_base: str | None) -> str:
     return join_path(output_base, out) if output_base else out
 
 
+def _codes_literal(codes) -> Column:
+    return F.array(*[F.lit(str(c)) for c in codes]).cast("array<string>")
+
+
+def per_config_reports(
+    visitor_counts: DataFrame, url_status: DataFrame, settings: list[tuple[int, int, list[str]]]
+) -> DataFrame:
+    """Every configuration's report rows, in one plan.
+
+    `settings` holds (config_id, n, codes) per configuration. Visitor counts
+    are ranked once, up to the largest N, and each row goes to every
+    configuration whose N reaches its rank. URL counts per status are kept
+    once per configuration whose list does not hold the status, summed per
+    (configuration, url, date), and ranked within (configuration, date).
+    """
+    cfgs = F.array(*[
+        F.struct(
+            F.lit(cid).cast("bigint").alias("config_id"),
+            F.lit(n).cast("int").alias("n"),
+            _codes_literal(codes).alias("codes"),
+        )
+        for cid, n, codes in settings
+    ])
+    largest = max(n for _cid, n, _codes in settings)
+
+    top = top_n_per_day(visitor_counts, "visitor", largest, ordered=False)
+    visitors = top.select(
+        "*", F.explode(F.filter(cfgs, lambda c: c["n"] >= F.col("dense_rank"))).alias("cfg")
+    ).select(
+        F.col("cfg.config_id").alias("config_id"), F.lit("visitors").alias("report"),
+        F.col("visitor").alias("key"), "date", "count", "dense_rank",
+    )
+
+    def keeps(c: Column) -> Column:
+        off_list = ~F.array_contains(c["codes"], F.col("responseCode"))
+        return (F.size(c["codes"]) == 0) | F.coalesce(off_list, F.lit(False))
+
+    kept = url_status.select("*", F.explode(F.filter(cfgs, keeps)).alias("cfg"))
+    groups = ["config_id", "n", "date"]
+    url_counts = kept.groupBy(
+        F.col("cfg.config_id").alias("config_id"), F.col("cfg.n").alias("n"), "url", "date"
+    ).agg(F.sum("count").alias("count"))
+    levels = count_levels(url_counts, groups).filter(F.col("dense_rank") <= F.col("n"))
+    urls = join_levels(url_counts, levels, groups).select(
+        "config_id", F.lit("urls").alias("report"), F.col("url").alias("key"),
+        "date", "count", "dense_rank",
+    )
+    return visitors.unionByName(urls)
+
+
 def daily_reports_per_config(
     spark: SparkSession,
     configs: DataFrame,
@@ -41,7 +93,7 @@ def daily_reports_per_config(
     work_dir: str | None = None,
     column: str = "value",
     single_file: bool = True,
-    parallel_writes: int = 4,
+    parallel_writes: int = 8,
 ) -> DataFrame:
     """Write each accepted configuration's outputs and return all its report rows.
 
@@ -66,38 +118,32 @@ def daily_reports_per_config(
     daily_counts(parsed, "visitor").write.mode("overwrite").parquet(join_path(scratch, "visitors"))
     (parsed.groupBy("url", "date", "responseCode").agg(F.count(F.lit(1)).alias("count"))
         .write.mode("overwrite").parquet(join_path(scratch, "url_status")))
-    visitor_counts = spark.read.parquet(join_path(scratch, "visitors"))
-    url_status = spark.read.parquet(join_path(scratch, "url_status"))
+
+    settings = [(c.config_id, c.n, list(c.codes)) for c in accepted]
+    combined_path = join_path(scratch, "reports")
+    per_config_reports(
+        spark.read.parquet(join_path(scratch, "visitors")),
+        spark.read.parquet(join_path(scratch, "url_status")),
+        settings,
+    ).write.mode("overwrite").parquet(combined_path)
+    combined = spark.read.parquet(combined_path)
     corrupt = table.filter(F.col("line_class") == SHORT).select(F.col("corrupt").alias("value"))
 
-    def reports_of(cfg):
-        visitors = top_n_per_day(visitor_counts, "visitor", cfg.n)
-        url_counts = exclude_statuses(url_status, list(cfg.codes)).groupBy("url", "date").agg(
-            F.sum("count").alias("count")
-        )
-        return visitors, top_n_per_day(url_counts, "url", cfg.n)
+    def report_of(cfg, report: str, key: str) -> DataFrame:
+        rows = combined.filter((F.col("config_id") == cfg.config_id) & (F.col("report") == report))
+        rows = rows.select(F.col("key").alias(key), "date", "count", "dense_rank")
+        return rows.orderBy(*report_order(key))
 
     def write_outputs(cfg) -> None:
         paths = OutputPaths.under(_output_dir(cfg.output_dir, output_base), cfg.n, run_id)
-        visitors, urls = reports_of(cfg)
-        write_report(visitors, paths.visitors, single_file)
-        write_report(urls, paths.urls, single_file)
+        write_report(report_of(cfg, "visitors", "visitor"), paths.visitors, single_file)
+        write_report(report_of(cfg, "urls", "url"), paths.urls, single_file)
         if cfg.write_corrupt:
             write_corrupt_lines(corrupt, paths.corrupt, single_file)
 
-    # Each configuration's writes are small jobs over the two aggregates;
-    # submitting them from a few threads keeps the cluster busy between them.
+    # Each configuration's files are small filtered reads of the combined
+    # table; submitting them from a few threads keeps the cluster busy.
     with ThreadPoolExecutor(max_workers=min(parallel_writes, len(accepted))) as pool:
-        list(pool.map(write_outputs, accepted))
-
-    results = []
-    for cfg in accepted:
-        visitors, urls = reports_of(cfg)
-        for report, key, df in (("visitors", "visitor", visitors), ("urls", "url", urls)):
-            results.append(df.select(
-                F.lit(cfg.config_id).cast("bigint").alias("config_id"),
-                F.lit(report).alias("report"),
-                F.col(key).alias("key"),
-                "date", "count", "dense_rank",
-            ))
-    return reduce(DataFrame.unionAll, results)
+        for done in [pool.submit(write_outputs, cfg) for cfg in accepted]:
+            done.result()
+    return combined

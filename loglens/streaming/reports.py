@@ -22,6 +22,7 @@ trigger interval accordingly.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -108,7 +109,7 @@ def start_line_class_counts(
 def _write_ranked(counts: DataFrame, key: str, n: int, path: str) -> None:
     counts = counts.persist()
     try:
-        _overwrite(top_n_per_day(counts, key, n), path)
+        _overwrite(top_n_per_day(counts, key, n, ordered=False), path)
     finally:
         counts.unpersist()
 
@@ -190,13 +191,18 @@ def start_daily_report_job(
                 F.col("key").alias("visitor"), "date", "count")
             urls = batch.filter(kind == _URL).select(F.col("key").alias("url"), "date", "count")
             classes = batch.filter(kind == _CLASS)
-            _overwrite(top_n_per_day(visitors, "visitor", n), paths["top_visitors"])
-            _overwrite(top_n_per_day(urls, "url", n), paths["top_urls"])
             totals = classes.agg(*[
                 F.coalesce(F.sum(F.when(F.col("key") == c, F.col("count"))), F.lit(0)).alias(c)
                 for c in LINE_CLASSES
             ])
-            _overwrite(totals_as_rows(totals), paths["line_class_counts"])
+            outputs = [
+                (top_n_per_day(visitors, "visitor", n, ordered=False), paths["top_visitors"]),
+                (top_n_per_day(urls, "url", n, ordered=False), paths["top_urls"]),
+                (totals_as_rows(totals), paths["line_class_counts"]),
+            ]
+            with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+                for done in [pool.submit(_overwrite, df, path) for df, path in outputs]:
+                    done.result()
         finally:
             batch.unpersist()
 

@@ -1,7 +1,4 @@
-"""Shared Spark session and test-data folders.
-
-TEST_DATA_DIR names the folder that holds sf0.001, sf0.01, sf0.1 and odd.
-"""
+"""Shared Spark session and scratch folders for the tests."""
 
 from __future__ import annotations
 
@@ -16,10 +13,6 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="loglens-tests-")

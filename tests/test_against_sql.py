@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from conftest import data_dir
+from tables import data_dir
 from loglens.plans import entrypoints, sql
 
 # Reference query -> job computing the same rows.

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from loglens.operators import approx_top_n_per_day, parse_records
 
 

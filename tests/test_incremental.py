@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import oracle
-from conftest import data_dir
+from tables import data_dir
 from loglens.operators import parse_records, top_visitors
 from loglens.plans import run_incremental_report, table_lines
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_dir
+from tables import data_dir
 from loglens.operators import parse_records, top_visitors
 from loglens.plans import classified_table
 

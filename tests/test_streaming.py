@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import oracle
-from conftest import data_dir
+from tables import data_dir
 from loglens.operators import corrupt_lines, line_class_counts, parse_records, top_urls, top_visitors
 from loglens.streaming import (
     job_stream_paths, read_line_stream, start_corrupt_lines, start_daily_report_job,

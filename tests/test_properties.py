@@ -91,3 +91,21 @@ def test_repartitioning_changes_no_report_row(spark, lines, parts):
     one = sorted(map(tuple, top_visitors(parse_records(df), 2).collect()), key=repr)
     many = sorted(map(tuple, top_visitors(parse_records(df.repartition(parts)), 2).collect()), key=repr)
     assert one == many
+
+
+TEXT = st.text(alphabet=st.sampled_from(list('ab ,"\\\n\r\t\x01é')), max_size=12)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(keys=st.lists(TEXT, min_size=1, max_size=20))
+def test_csv_round_trip_trims_and_nulls_only(spark, tmp_path_factory, keys):
+    # Awkward keys made up for the test: commas, quotes, backslashes, line breaks, controls.
+    from loglens.sinks import read_report, write_report
+
+    rows = [(k, "d", i, 1) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "url string, date string, count bigint, dense_rank int")
+    path = str(tmp_path_factory.mktemp("csv") / "report")
+    write_report(df.orderBy("count"), path)
+    back = [tuple(r) for r in read_report(spark, path, "url").collect()]
+    expected = [(k.strip(CONTROLS) or None, "d", i, 1) for k, _d, i, _r in rows]
+    assert back == expected

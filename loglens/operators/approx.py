@@ -10,8 +10,9 @@ job. This operator shuffles sketches instead, in two passes:
    highest estimates are kept per date.
 2. **Exact counts for candidates.** Records are semi-joined to the candidates
    and counted exactly, so the shuffle carries at most `candidates` keys per
-   date. The candidate table is broadcast when its row count, measured first,
-   is within `max_broadcast_rows`; beyond that the join is left to AQE.
+   date. The candidate table is checkpointed and broadcast when its row
+   count, measured first, is within `max_broadcast_rows`; beyond that the
+   join is left to AQE.
 
 The returned `est_count` is the exact count of a candidate, and keys are
 ranked with `dense_rank` among the candidates of their day. If the sketch
@@ -35,6 +36,7 @@ from loglens.operators.reports import (
     check_top_n, daily_counts, exclude_statuses, top_n_per_day,
 )
 from loglens.schema import DEFAULT_TOP_N
+from loglens.workdir import shared_dir
 
 DEFAULT_CANDIDATES = 200
 DEFAULT_TRACKED_ITEMS = 4096
@@ -74,7 +76,10 @@ def approx_top_n_per_day(
     """
     check_top_n(n)
     kept = exclude_statuses(records, exclude) if exclude else records
-    cands = sketch_candidates(kept, key, candidates, tracked_items).persist()
+    # The candidates are checkpointed to the shared folder: counted once for
+    # the broadcast decision, then read by the join without recomputing.
+    shared_dir(records.sparkSession)
+    cands = sketch_candidates(kept, key, candidates, tracked_items).checkpoint(eager=True)
     small = cands.count() <= max_broadcast_rows
     side = F.broadcast(cands) if small else cands
     matched = kept.join(

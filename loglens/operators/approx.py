@@ -81,10 +81,11 @@ def approx_top_n_per_day(
     shared_dir(records.sparkSession)
     cands = sketch_candidates(kept, key, candidates, tracked_items).checkpoint(eager=True)
     small = cands.count() <= max_broadcast_rows
+    cands = cands.select(F.col(key).alias("_cand_key"), F.col("date").alias("_cand_date"))
     side = F.broadcast(cands) if small else cands
     matched = kept.join(
         side,
-        on=[kept[key] == side[key], kept["date"].eqNullSafe(side["date"])],
+        on=[kept[key] == side["_cand_key"], kept["date"].eqNullSafe(side["_cand_date"])],
         how="left_semi",
     )
     top = top_n_per_day(daily_counts(matched, key), key, n)

@@ -34,7 +34,9 @@ def split_tokens(line: Column | str) -> Column:
     """Tokens of a line: split at single spaces, trailing empty tokens dropped."""
     line = _col(line)
     kept = F.rtrim(line)  # Spark's rtrim removes trailing U+0020 only
-    only_spaces = (F.length(line) > 0) & (F.length(kept) == 0)
+    # Emptiness is tested by comparison, which checks the byte length, where
+    # length() would count the characters of every line.
+    only_spaces = (line != F.lit("")) & (kept == F.lit(""))
     return F.when(only_spaces, F.array().cast("array<string>")).otherwise(
         F.split(kept, " ")
     )

@@ -80,7 +80,7 @@ def read_logs(
     files = reader.text(roots, wholetext=True).select(
         _relative_to(_path_part(F.col("_metadata.file_path")), roots).alias("source_file"),
         F.col("value").alias("content"),
-    ).filter(F.length("content") > 0)
+    ).filter(F.col("content") != F.lit(""))
     content = F.col("content")
     if repair_utf8:
         content = F.make_valid_utf8(content)

@@ -83,6 +83,7 @@ def run_daily_reports(
     work_dir: str | None = None,
     single_file: bool = True,
     column: str = "value",
+    corrupt_single_file: bool = True,
 ) -> DataFrame:
     """Run the whole job and return the number of lines per class (four rows).
 
@@ -92,6 +93,10 @@ def run_daily_reports(
     when `write_corrupt` is on, `corrupt_lines_<run_id>`; running again with
     the same run id replaces them. Invalid and overlong lines are counted and
     reach no output. Bad arguments raise `ValueError` before any work starts.
+
+    `single_file` writes each report as one file; `corrupt_single_file` does
+    the same for corrupt lines, which grow with the input: turn it off on very
+    large inputs so that they are written in parallel.
     """
     check_top_n(n)
     if not output_dir:
@@ -114,7 +119,7 @@ def run_daily_reports(
         corrupt = table.filter(F.col("line_class") == SHORT).select(
             F.col("corrupt").alias("value")
         )
-        writes.append(lambda: write_corrupt_lines(corrupt, paths.corrupt, single_file))
+        writes.append(lambda: write_corrupt_lines(corrupt, paths.corrupt, corrupt_single_file))
     # The outputs only read the table, so their jobs can run side by side.
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for done in [pool.submit(w) for w in writes]:

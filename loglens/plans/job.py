@@ -41,7 +41,7 @@ class OutputPaths:
         return cls(
             visitors=join_path(output_dir, f"top_{n}_visitors_{run_id}"),
             urls=join_path(output_dir, f"top_{n}_urls_{run_id}"),
-            corrupt=join_path(output_dir, f"corrupt_lines_{run_id}"),
+            corrupt=join_path(output_dir, f"top_{n}_corrupt_lines_{run_id}"),
         )
 
 
@@ -90,7 +90,7 @@ def run_daily_reports(
     `source` is a folder (or list of folders) of plain and gzip log files, or
     a DataFrame of lines with a `value` column. Outputs go to
     `<output_dir>/top_<n>_visitors_<run_id>`, `top_<n>_urls_<run_id>` and,
-    when `write_corrupt` is on, `corrupt_lines_<run_id>`; running again with
+    when `write_corrupt` is on, `top_<n>_corrupt_lines_<run_id>`; running again with
     the same run id replaces them. Invalid and overlong lines are counted and
     reach no output. Bad arguments raise `ValueError` before any work starts.
 

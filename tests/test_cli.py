@@ -24,7 +24,7 @@ def test_cli_writes_outputs(spark, tmp_dir, capsys):
     assert main([logs, out, "--n", "3", "--run-id", "cli", "--parallel-corrupt"]) == 0
     printed = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
     assert printed == {"short": "1", "overlong": "0", "invalid": "0", "parsed": "2"}
-    assert sorted(os.listdir(out)) == ["corrupt_lines_cli", "top_3_urls_cli", "top_3_visitors_cli"]
+    assert sorted(os.listdir(out)) == ["top_3_corrupt_lines_cli", "top_3_urls_cli", "top_3_visitors_cli"]
     assert len(glob.glob(os.path.join(out, "top_3_urls_cli", "part-*"))) == 1
     assert spark.range(1).count() == 1
 

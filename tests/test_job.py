@@ -47,7 +47,7 @@ def test_job_writes_three_outputs_and_counts_classes(spark, tmp_dir, log_dir):
                                work_dir=os.path.join(tmp_dir, "work"))
     assert {r.line_class: r.lines for r in counts.collect()} == {
         "short": 1, "overlong": 1, "invalid": 1, "parsed": 4}
-    assert _read(os.path.join(out, "corrupt_lines_r1")) == ["value", "1 -"]
+    assert _read(os.path.join(out, "top_2_corrupt_lines_r1")) == ["value", "1 -"]
     assert _read(os.path.join(out, "top_2_visitors_r1")) == [
         "visitor,date,count,dense_rank",
         "a.example,01/Mar/2025,2,1", "b.example,01/Mar/2025,1,2",

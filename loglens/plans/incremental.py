@@ -2,39 +2,45 @@
 
 Files are taken in arrival batches: all files whose `received_at` falls in the
 same interval (one hour by default) form a batch, batches run in time order,
-and files of unknown arrival form the last batch. For each batch:
-
-1. the batch's lines are parsed and counted per (visitor, date);
-2. they are added to the running counts of the previous batch, and the new
-   counts are written as version `batch=<id>` of a Parquet table;
-3. the report is rewritten from the new counts;
-4. the batch's file names are appended to the `processed` table.
-
-Step 4 commits the batch. A run stopped anywhere before it redoes the batch
-under the same id on restart and overwrites the same version, so no file name
-is ever counted twice; a file delivered again under another name is a new
-file. Each version is read back from storage, so lineage never grows with the
-number of batches. Late lines count on the date written in them.
-
-Each batch rewrites the whole running counts table, so the cost of a batch
-grows with the number of distinct (visitor, date) pairs seen so far.
+and files of unknown arrival form the last batch. Late lines count on the
+date written in them, and a file delivered again under another name is a new
+file.
+
+Running counts per (visitor, date) and the report are Parquet tables
+partitioned by a hash bucket of the date, so every row of a day lies in one
+bucket and a batch rewrites only the buckets of the days it touches:
+
+1. the batch's file names are written to `staging/batch=<id>/files`;
+2. its lines are counted per (visitor, date) and added to the running counts
+   of the buckets it touches; the result goes to `staging/batch=<id>/counts`;
+3. those buckets of `counts` and `report` are replaced from the staged counts
+   (dynamic partition overwrite; the report is ranked per day from them);
+4. the batch's file names are appended to `processed`, which commits it.
+
+A run stopped before step 2 finished redoes the batch from scratch. A run
+stopped after it finishes the staged batch exactly as recorded: the staged
+counts were computed before any bucket was replaced, so replacing again is
+harmless. No file name is ever counted twice, and every step reads tables
+from storage, so lineage does not grow with the number of batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
 from loglens.operators.parsing import parse_records
 from loglens.operators.reports import check_top_n, daily_counts, top_n_per_day
 from loglens.schema import DEFAULT_TOP_N
-from loglens.workdir import join_path
+from loglens.workdir import join_path, path_exists
 
 # Batch number of files whose arrival time is unknown: after every real one.
 _NO_ARRIVAL = 2**62
 
+DATE_BUCKETS = 64
+
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -43,6 +49,11 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def date_bucket(date: Column, buckets: int = DATE_BUCKETS) -> Column:
+    """The bucket a day's rows are kept in."""
+    return F.pmod(F.xxhash64(date), F.lit(buckets)).cast("int")
+
+
 def arrival_batches(manifest: DataFrame, interval_seconds: int = 3600) -> DataFrame:
     """`source_file` with `batch_start`: the arrival interval, in epoch seconds.
 
@@ -56,6 +67,12 @@ def arrival_batches(manifest: DataFrame, interval_seconds: int = 3600) -> DataFr
     )
 
 
+def _replace_buckets(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "bucket"
+    ).parquet(path)
+
+
 def run_incremental_report(
     spark: SparkSession,
     manifest: DataFrame,
@@ -64,27 +81,51 @@ def run_incremental_report(
     n: int = DEFAULT_TOP_N,
     interval_seconds: int = 3600,
     max_batches: int | None = None,
+    buckets: int = DATE_BUCKETS,
 ) -> DataFrame:
     """Process every arrival batch not yet processed; return the current report.
 
     `manifest` lists files (`source_file`, `received_at`); `lines_for` returns
     the lines (`value`) of the given file names. State lives under
-    `state_dir`: `processed` (file names by batch), `counts/batch=<id>` and
-    `report` (the current top-N visitors per day, as Parquet). `max_batches`
-    stops after that many batches, as an interrupted run would.
+    `state_dir`: `processed` (file names by batch), `counts`, `report` (the
+    current top-N visitors per day) and `staging`. `max_batches` stops after
+    that many new batches, as an interrupted run would.
     """
     check_top_n(n)
     processed_path = join_path(state_dir, "processed")
+    counts_path = join_path(state_dir, "counts")
     report_path = join_path(state_dir, "report")
 
-    done = _read_or_none(spark, processed_path)
+    def staging(batch_id: int, part: str) -> str:
+        return join_path(state_dir, "staging", f"batch={batch_id}", part)
+
+    def apply_and_commit(batch_id: int, names: list[str]) -> None:
+        staged = spark.read.parquet(staging(batch_id, "counts"))
+        _replace_buckets(staged, counts_path)
+        ranked = top_n_per_day(staged, "visitor", n, ordered=False)
+        _replace_buckets(ranked.withColumn("bucket", date_bucket(F.col("date"), buckets)), report_path)
+        spark.createDataFrame(
+            [(name, batch_id) for name in names], "source_file string, batch_id bigint"
+        ).write.mode("append").parquet(processed_path)
+
+    def last_committed() -> tuple[DataFrame | None, int]:
+        done = _read_or_none(spark, processed_path)
+        if done is None:
+            return None, -1
+        top = done.agg(F.max("batch_id")).first()[0]
+        return done, -1 if top is None else top
+
+    done, last_id = last_committed()
+    pending_id = last_id + 1
+    if path_exists(spark, join_path(staging(pending_id, "counts"), "_SUCCESS")):
+        # Staged before a stop but not committed: finish it as recorded.
+        files = spark.read.parquet(staging(pending_id, "files"))
+        apply_and_commit(pending_id, [r.source_file for r in files.collect()])
+        done, last_id = last_committed()
+
     pending = arrival_batches(manifest, interval_seconds)
-    last_id = -1
     if done is not None:
         pending = pending.join(done.select("source_file"), "source_file", "left_anti")
-        last_id = done.agg(F.max("batch_id")).first()[0]
-        last_id = -1 if last_id is None else last_id
-
     # One row per pending arrival interval: a schedule, not data.
     starts = [r.batch_start for r in pending.select("batch_start").distinct().orderBy("batch_start").collect()]
     if max_batches is not None:
@@ -92,24 +133,27 @@ def run_incremental_report(
 
     for start in starts:
         batch_id = last_id + 1
-        files = pending.filter(F.col("batch_start") == F.lit(start))
         # File names of one arrival interval.
-        names = [r.source_file for r in files.select("source_file").collect()]
-        counts = daily_counts(parse_records(lines_for(names)), "visitor")
-        if last_id >= 0:
-            previous = spark.read.parquet(join_path(state_dir, "counts", f"batch={last_id}"))
-            counts = previous.unionByName(counts).groupBy("visitor", "date").agg(
-                F.sum("count").alias("count")
-            )
-        version = join_path(state_dir, "counts", f"batch={batch_id}")
-        counts.write.mode("overwrite").parquet(version)
-        current = spark.read.parquet(version)
-        top_n_per_day(current, "visitor", n, ordered=False).write.mode("overwrite").parquet(
-            report_path
+        names = [r.source_file for r in pending.filter(F.col("batch_start") == F.lit(start))
+                 .select("source_file").collect()]
+        spark.createDataFrame([(name,) for name in names], "source_file string").write.mode(
+            "overwrite"
+        ).parquet(staging(batch_id, "files"))
+
+        batch = daily_counts(parse_records(lines_for(names)), "visitor").withColumn(
+            "bucket", date_bucket(F.col("date"), buckets)
         )
-        spark.createDataFrame(
-            [(name, batch_id) for name in names], "source_file string, batch_id bigint"
-        ).write.mode("append").parquet(processed_path)
+        # At most `buckets` values: which buckets this batch touches.
+        touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
+        merged = batch
+        existing = _read_or_none(spark, counts_path) if touched else None
+        if existing is not None:
+            merged = existing.filter(F.col("bucket").isin(touched)).unionByName(batch)
+        merged.groupBy("bucket", "visitor", "date").agg(F.sum("count").alias("count")).write.mode(
+            "overwrite"
+        ).parquet(staging(batch_id, "counts"))
+
+        apply_and_commit(batch_id, names)
         last_id = batch_id
 
     report = _read_or_none(spark, report_path)
@@ -117,7 +161,7 @@ def run_incremental_report(
         return spark.createDataFrame(
             [], "visitor string, date string, count bigint, dense_rank int"
         )
-    return report
+    return report.select("visitor", "date", "count", "dense_rank")
 
 
 def table_lines(lines: DataFrame) -> Callable[[list[str]], DataFrame]:

@@ -24,3 +24,32 @@ def test_stop_restart_and_rerun_equal_the_batch_report(spark, tmp_dir):
     assert oracle.diff(oracle.rows(again), expected) == ""
     processed = spark.read.parquet(os.path.join(state, "processed"))
     assert processed.count() == processed.select("source_file").distinct().count() == files.count()
+
+
+def test_stop_between_staging_and_commit_counts_nothing_twice(spark, tmp_dir, monkeypatch):
+    tables = data_dir("sf0.01")
+    files = spark.read.parquet(f"{tables}/log_files.parquet")
+    lines = spark.read.parquet(f"{tables}/log_lines.parquet")
+    state = os.path.join(tmp_dir, "state")
+    expected = oracle.rows(top_visitors(parse_records(lines), 10))
+
+    from pyspark.sql import DataFrameWriter
+
+    real_parquet = DataFrameWriter.parquet
+    calls = {"n": 0}
+
+    def stop_before_first_commit(self, path, *args, **kwargs):
+        if path.endswith("processed"):
+            calls["n"] += 1
+            if calls["n"] == 2:
+                raise RuntimeError("stopped for the test")
+        return real_parquet(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop_before_first_commit)
+    try:
+        run_incremental_report(spark, files, table_lines(lines), state)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(DataFrameWriter, "parquet", real_parquet)
+    done = run_incremental_report(spark, files, table_lines(lines), state)
+    assert oracle.diff(oracle.rows(done), expected) == ""

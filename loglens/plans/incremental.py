@@ -15,7 +15,8 @@ bucket and a batch rewrites only the buckets of the days it touches:
    of the buckets it touches; the result goes to `staging/batch=<id>/counts`;
 3. those buckets of `counts` and `report` are replaced from the staged counts
    (dynamic partition overwrite; the report is ranked per day from them);
-4. the batch's file names are appended to `processed`, which commits it.
+4. the batch's file names are appended to `processed`, which commits it,
+   and the staged copy is removed.
 
 A run stopped before step 2 finished redoes the batch from scratch. A run
 stopped after it finishes the staged batch exactly as recorded: the staged
@@ -28,31 +29,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loglens.operators.parsing import parse_records
 from loglens.operators.reports import check_top_n, daily_counts, top_n_per_day
 from loglens.schema import DEFAULT_TOP_N
-from loglens.workdir import join_path, path_exists
+from loglens.sinks.tables import DATE_BUCKETS, date_bucket, read_or_none, replace_buckets
+from loglens.workdir import join_path, path_exists, remove_dir
 
 # Batch number of files whose arrival time is unknown: after every real one.
 _NO_ARRIVAL = 2**62
 
-DATE_BUCKETS = 64
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def date_bucket(date: Column, buckets: int = DATE_BUCKETS) -> Column:
-    """The bucket a day's rows are kept in."""
-    return F.pmod(F.xxhash64(date), F.lit(buckets)).cast("int")
-
 
 def arrival_batches(manifest: DataFrame, interval_seconds: int = 3600) -> DataFrame:
     """`source_file` with `batch_start`: the arrival interval, in epoch seconds.
@@ -67,12 +54,6 @@ def arrival_batches(manifest: DataFrame, interval_seconds: int = 3600) -> DataFr
     )
 
 
-def _replace_buckets(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "bucket"
-    ).parquet(path)
-
-
 def run_incremental_report(
     spark: SparkSession,
     manifest: DataFrame,
@@ -101,15 +82,15 @@ def run_incremental_report(
 
     def apply_and_commit(batch_id: int, names: list[str]) -> None:
         staged = spark.read.parquet(staging(batch_id, "counts"))
-        _replace_buckets(staged, counts_path)
+        replace_buckets(staged, counts_path)
         ranked = top_n_per_day(staged, "visitor", n, ordered=False)
-        _replace_buckets(ranked.withColumn("bucket", date_bucket(F.col("date"), buckets)), report_path)
+        replace_buckets(ranked.withColumn("bucket", date_bucket(F.col("date"), buckets)), report_path)
         spark.createDataFrame(
             [(name, batch_id) for name in names], "source_file string, batch_id bigint"
         ).write.mode("append").parquet(processed_path)
 
     def last_committed() -> tuple[DataFrame | None, int]:
-        done = _read_or_none(spark, processed_path)
+        done = read_or_none(spark, processed_path)
         if done is None:
             return None, -1
         top = done.agg(F.max("batch_id")).first()[0]
@@ -146,7 +127,7 @@ def run_incremental_report(
         # At most `buckets` values: which buckets this batch touches.
         touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
         merged = batch
-        existing = _read_or_none(spark, counts_path) if touched else None
+        existing = read_or_none(spark, counts_path) if touched else None
         if existing is not None:
             merged = existing.filter(F.col("bucket").isin(touched)).unionByName(batch)
         merged.groupBy("bucket", "visitor", "date").agg(F.sum("count").alias("count")).write.mode(
@@ -154,9 +135,11 @@ def run_incremental_report(
         ).parquet(staging(batch_id, "counts"))
 
         apply_and_commit(batch_id, names)
+        # Committed: the staged copy this run made is no longer needed.
+        remove_dir(spark, join_path(state_dir, "staging", f"batch={batch_id}"))
         last_id = batch_id
 
-    report = _read_or_none(spark, report_path)
+    report = read_or_none(spark, report_path)
     if report is None:
         return spark.createDataFrame(
             [], "visitor string, date string, count bigint, dense_rank int"

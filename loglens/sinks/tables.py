@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.utils import AnalysisException
 
 from loglens.operators.parsing import parse_records
 
@@ -21,3 +22,33 @@ def write_records_table(lines: DataFrame, path: str, column: str = "value") -> N
 def read_records_table(spark: SparkSession, path: str) -> DataFrame:
     """The access records written by `write_records_table`."""
     return spark.read.parquet(path)
+
+
+# Day buckets of running-count and report tables: every row of a day lies in
+# one bucket, so an update touching a few days rewrites only their buckets.
+DATE_BUCKETS = 64
+
+
+def date_bucket(date: Column, buckets: int = DATE_BUCKETS) -> Column:
+    """The bucket a day's rows are kept in."""
+    return F.pmod(F.xxhash64(date), F.lit(buckets)).cast("int")
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None when nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def replace_buckets(df: DataFrame, path: str) -> None:
+    """Replace the buckets present in `df` in the bucketed table at `path`."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "bucket"
+    ).parquet(path)
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """A bucketed table without its bucket column."""
+    return spark.read.parquet(path).drop("bucket")

@@ -9,14 +9,15 @@ it stopped without losing or double-counting a line.
 
 * Corrupt lines go to a Parquet file sink in append mode. The sink's commit
   log makes the output exactly-once across restarts.
-* A report query keeps running counts (complete mode) and, after every
-  micro-batch, ranks them with the batch operators and rewrites the report.
-  Each rewrite is a function of the state alone, so a replayed micro-batch
-  writes the same report again.
-
-A complete-mode micro-batch hands over every (key, date) count, so the cost
-of a trigger grows with the number of distinct pairs seen so far; pick the
-trigger interval accordingly.
+* A report query runs its aggregation in update mode, so each micro-batch
+  hands over only the (key, date) totals it changed. They replace the old
+  totals in a table of running counts partitioned by a hash bucket of the
+  date, and only the touched buckets of the report are ranked again. The cost
+  of a micro-batch follows the days it touches, not everything seen so far.
+  Replacing totals is idempotent, so a replayed micro-batch writes the same
+  tables again.
+* Line-class counts are a single global aggregate: four numbers, rewritten
+  whole after every micro-batch.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ from loglens.operators.reports import (
 from loglens.schema import (
     DEFAULT_EXCLUDED_STATUSES, DEFAULT_TOP_N, LINE_CLASSES, LINES_SCHEMA, PARSED,
 )
-from loglens.workdir import join_path
+from loglens.sinks.tables import DATE_BUCKETS, date_bucket, read_or_none, replace_buckets
+from loglens.workdir import join_path, remove_dir
 
 
 def read_line_stream(
@@ -106,12 +108,52 @@ def start_line_class_counts(
     return _start(writer, checkpoint, available_now, processing_time).start()
 
 
-def _write_ranked(counts: DataFrame, key: str, n: int, path: str) -> None:
-    counts = counts.persist()
-    try:
-        _overwrite(top_n_per_day(counts, key, n, ordered=False), path)
-    finally:
-        counts.unpersist()
+def fold_running_totals(
+    updates: DataFrame, key: str, state_dir: str, batch_id: int, buckets: int = DATE_BUCKETS
+) -> str | None:
+    """Fold updated running totals into the bucketed counts table under `state_dir`.
+
+    `updates` holds the new total `count` of every (key, date) a micro-batch
+    changed. Rows of the touched buckets that were not updated are kept, the
+    updated ones are replaced. Returns the folder holding the full counts of
+    the touched buckets (to rank them), or None when nothing changed.
+    """
+    spark = updates.sparkSession
+    updates = updates.select(key, "date", "count").withColumn(
+        "bucket", date_bucket(F.col("date"), buckets)
+    )
+    # At most `buckets` values: which buckets this micro-batch touches.
+    touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
+    if not touched:
+        return None
+    counts_path = join_path(state_dir, "counts")
+    staged_path = join_path(state_dir, "staging", f"batch={batch_id}")
+    merged = updates
+    existing = read_or_none(spark, counts_path)
+    if existing is not None:
+        old = existing.filter(F.col("bucket").isin(touched))
+        changed = updates.select(F.col(key).alias("_key"), F.col("date").alias("_date"))
+        kept = old.join(
+            changed,
+            on=[old[key].eqNullSafe(changed["_key"]), old["date"].eqNullSafe(changed["_date"])],
+            how="left_anti",
+        )
+        merged = kept.unionByName(updates)
+    merged.write.mode("overwrite").parquet(staged_path)
+    replace_buckets(spark.read.parquet(staged_path), counts_path)
+    return staged_path
+
+
+def _publish_top_n(updates: DataFrame, key: str, n: int, state_dir: str, report_path: str,
+                   batch_id: int) -> None:
+    """After a micro-batch: fold its totals in and re-rank the touched days."""
+    staged_path = fold_running_totals(updates, key, state_dir, batch_id)
+    if staged_path is None:
+        return
+    spark = updates.sparkSession
+    ranked = top_n_per_day(spark.read.parquet(staged_path).drop("bucket"), key, n, ordered=False)
+    replace_buckets(ranked.withColumn("bucket", date_bucket(F.col("date"))), report_path)
+    remove_dir(spark, staged_path)
 
 
 def start_top_n(
@@ -124,13 +166,25 @@ def start_top_n(
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep the top `n` `key`s (visitor or url) per day at `output_path`."""
+    """Keep the top `n` `key`s (visitor or url) per day at `output_path`.
+
+    The report is a Parquet table bucketed by day (read it with
+    `loglens.sinks.read_bucketed`); the running counts live beside the
+    query's checkpoint, under `<checkpoint>/running_counts`.
+    """
     check_top_n(n)
     records = exclude_statuses(parse_records(lines), normalize_codes(exclude))
     counts = daily_counts(records, key)
-    writer = counts.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, _id: _write_ranked(batch, key, n, output_path)
-    )
+    state_dir = join_path(checkpoint, "running_counts")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            _publish_top_n(batch, key, n, state_dir, output_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, checkpoint, available_now, processing_time).start()
 
 
@@ -172,7 +226,8 @@ def start_daily_report_job(
 
     One appends corrupt lines to `<output_dir>/corrupt_lines`; the other
     keeps one state table of running counts per (kind, key, date) and after
-    every micro-batch rewrites `top_visitors`, `top_urls` and
+    every micro-batch updates `top_visitors` and `top_urls` (bucketed by day,
+    read with `loglens.sinks.read_bucketed`) and rewrites
     `line_class_counts` under `output_dir`.
     """
     check_top_n(n)
@@ -183,30 +238,39 @@ def start_daily_report_job(
         available_now, processing_time,
     )
 
-    def publish(batch: DataFrame, _id: int) -> None:
+    state_dir = join_path(checkpoint_dir, "running_counts")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             kind = F.col("kind")
             visitors = batch.filter(kind == _VISITOR).select(
                 F.col("key").alias("visitor"), "date", "count")
             urls = batch.filter(kind == _URL).select(F.col("key").alias("url"), "date", "count")
-            classes = batch.filter(kind == _CLASS)
-            totals = classes.agg(*[
-                F.coalesce(F.sum(F.when(F.col("key") == c, F.col("count"))), F.lit(0)).alias(c)
-                for c in LINE_CLASSES
-            ])
-            outputs = [
-                (top_n_per_day(visitors, "visitor", n, ordered=False), paths["top_visitors"]),
-                (top_n_per_day(urls, "url", n, ordered=False), paths["top_urls"]),
-                (totals_as_rows(totals), paths["line_class_counts"]),
+            # At most four rows: the new totals of the classes that changed.
+            changed = {r.key: r["count"] for r in batch.filter(kind == _CLASS).collect()}
+            previous = read_or_none(batch.sparkSession, paths["line_class_counts"])
+            totals = {cls: 0 for cls in LINE_CLASSES}
+            if previous is not None:
+                totals.update({r.line_class: r.lines for r in previous.collect()})
+            totals.update(changed)
+            class_rows = batch.sparkSession.createDataFrame(
+                [(cls, int(totals[cls])) for cls in LINE_CLASSES], "line_class string, lines bigint"
+            )
+            jobs = [
+                lambda: _publish_top_n(visitors, "visitor", n, join_path(state_dir, "visitors"),
+                                       paths["top_visitors"], batch_id),
+                lambda: _publish_top_n(urls, "url", n, join_path(state_dir, "urls"),
+                                       paths["top_urls"], batch_id),
+                lambda: _overwrite(class_rows, paths["line_class_counts"]),
             ]
-            with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-                for done in [pool.submit(_overwrite, df, path) for df, path in outputs]:
+            with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+                for done in [pool.submit(job) for job in jobs]:
                     done.result()
         finally:
             batch.unpersist()
 
-    writer = _job_counts(lines, codes).writeStream.outputMode("complete").foreachBatch(publish)
+    writer = _job_counts(lines, codes).writeStream.outputMode("update").foreachBatch(publish)
     reports = _start(
         writer, join_path(checkpoint_dir, "reports"), available_now, processing_time
     ).start()

@@ -7,6 +7,7 @@ import os
 import oracle
 from tables import data_dir
 from loglens.operators import corrupt_lines, line_class_counts, parse_records, top_urls, top_visitors
+from loglens.sinks import read_bucketed
 from loglens.streaming import (
     job_stream_paths, read_line_stream, start_corrupt_lines, start_daily_report_job,
     start_line_class_counts, start_top_n,
@@ -61,8 +62,8 @@ def test_streaming_top_visitors_and_urls(spark, tmp_dir):
                     available_now=True),
     ])
     records = parse_records(lines)
-    assert oracle.diff(oracle.rows(spark.read.parquet(v_out)), oracle.rows(top_visitors(records, 10))) == ""
-    assert oracle.diff(oracle.rows(spark.read.parquet(u_out)), oracle.rows(top_urls(records, 10))) == ""
+    assert oracle.diff(oracle.rows(read_bucketed(spark, v_out)), oracle.rows(top_visitors(records, 10))) == ""
+    assert oracle.diff(oracle.rows(read_bucketed(spark, u_out)), oracle.rows(top_urls(records, 10))) == ""
 
 
 def test_streaming_daily_report_job(spark, tmp_dir):
@@ -77,4 +78,4 @@ def test_streaming_daily_report_job(spark, tmp_dir):
         "line_class_counts": line_class_counts(lines),
     }
     for name, expected in checks.items():
-        assert oracle.diff(oracle.rows(spark.read.parquet(paths[name])), oracle.rows(expected)) == "", name
+        assert oracle.diff(oracle.rows(read_bucketed(spark, paths[name])), oracle.rows(expected)) == "", name

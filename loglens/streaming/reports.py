@@ -110,50 +110,49 @@ def start_line_class_counts(
 
 def fold_running_totals(
     updates: DataFrame, key: str, state_dir: str, batch_id: int, buckets: int = DATE_BUCKETS
-) -> str | None:
+) -> tuple[DataFrame, str | None]:
     """Fold updated running totals into the bucketed counts table under `state_dir`.
 
     `updates` holds the new total `count` of every (key, date) a micro-batch
     changed. Rows of the touched buckets that were not updated are kept, the
-    updated ones are replaced. Returns the folder holding the full counts of
-    the touched buckets (to rank them), or None when nothing changed.
+    updated ones are replaced. Returns the full counts of the touched buckets,
+    to rank them, and the staging folder they were read from (None when the
+    table was new and nothing had to be merged).
     """
     spark = updates.sparkSession
     updates = updates.select(key, "date", "count").withColumn(
         "bucket", date_bucket(F.col("date"), buckets)
     )
-    # At most `buckets` values: which buckets this micro-batch touches.
-    touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
-    if not touched:
-        return None
     counts_path = join_path(state_dir, "counts")
-    staged_path = join_path(state_dir, "staging", f"batch={batch_id}")
-    merged = updates
     existing = read_or_none(spark, counts_path)
-    if existing is not None:
-        old = existing.filter(F.col("bucket").isin(touched))
-        changed = updates.select(F.col(key).alias("_key"), F.col("date").alias("_date"))
-        kept = old.join(
-            changed,
-            on=[old[key].eqNullSafe(changed["_key"]), old["date"].eqNullSafe(changed["_date"])],
-            how="left_anti",
-        )
-        merged = kept.unionByName(updates)
-    merged.write.mode("overwrite").parquet(staged_path)
-    replace_buckets(spark.read.parquet(staged_path), counts_path)
-    return staged_path
+    if existing is None:
+        replace_buckets(updates, counts_path)
+        return updates, None
+    # At most `buckets` rows, so the broadcast is bounded; the semi-join on the
+    # partition column lets dynamic partition pruning skip untouched buckets.
+    touched = F.broadcast(updates.select("bucket").distinct())
+    old = existing.join(touched, "bucket", "left_semi")
+    changed = updates.select(F.col(key).alias("_key"), F.col("date").alias("_date"))
+    kept = old.join(
+        changed,
+        on=[old[key].eqNullSafe(changed["_key"]), old["date"].eqNullSafe(changed["_date"])],
+        how="left_anti",
+    )
+    staged_path = join_path(state_dir, "staging", f"batch={batch_id}")
+    kept.unionByName(updates).write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    replace_buckets(staged, counts_path)
+    return staged, staged_path
 
 
 def _publish_top_n(updates: DataFrame, key: str, n: int, state_dir: str, report_path: str,
                    batch_id: int) -> None:
     """After a micro-batch: fold its totals in and re-rank the touched days."""
-    staged_path = fold_running_totals(updates, key, state_dir, batch_id)
-    if staged_path is None:
-        return
-    spark = updates.sparkSession
-    ranked = top_n_per_day(spark.read.parquet(staged_path).drop("bucket"), key, n, ordered=False)
+    folded, staged_path = fold_running_totals(updates, key, state_dir, batch_id)
+    ranked = top_n_per_day(folded.drop("bucket"), key, n, ordered=False)
     replace_buckets(ranked.withColumn("bucket", date_bucket(F.col("date"))), report_path)
-    remove_dir(spark, staged_path)
+    if staged_path is not None:
+        remove_dir(updates.sparkSession, staged_path)
 
 
 def start_top_n(

@@ -1,7 +1,7 @@
 """Command line for the daily report job, for `spark-submit`.
 
     spark-submit loglens/cli.py INPUT OUTPUT_DIR [--n 10] [--exclude 304 400]
-        [--no-corrupt] [--run-id ID] [--parallel-corrupt]
+        [--no-corrupt] [--run-id ID] [--parallel-corrupt] [--chronological]
 
 INPUT is a folder (or several) of plain and gzip log files. The job writes its
 outputs under OUTPUT_DIR and prints the number of lines per class.
@@ -27,6 +27,8 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--run-id", default=None, help="names the output folders; a rerun replaces them")
     p.add_argument("--parallel-corrupt", action="store_true",
                    help="write corrupt lines as several part files, in parallel")
+    p.add_argument("--chronological", action="store_true",
+                   help="list days in calendar order instead of date-text order")
     return p.parse_args(argv)
 
 
@@ -48,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
             write_corrupt=not args.no_corrupt,
             run_id=args.run_id,
             corrupt_single_file=not args.parallel_corrupt,
+            chronological=args.chronological,
         )
         for row in counts.collect():
             print(f"{row.line_class}\t{row.lines}")

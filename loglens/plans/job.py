@@ -84,6 +84,7 @@ def run_daily_reports(
     single_file: bool = True,
     column: str = "value",
     corrupt_single_file: bool = True,
+    chronological: bool = False,
 ) -> DataFrame:
     """Run the whole job and return the number of lines per class (four rows).
 
@@ -96,7 +97,8 @@ def run_daily_reports(
 
     `single_file` writes each report as one file; `corrupt_single_file` does
     the same for corrupt lines, which grow with the input: turn it off on very
-    large inputs so that they are written in parallel.
+    large inputs so that they are written in parallel. With `chronological`
+    the reports list days in calendar order instead of date-text order.
     """
     check_top_n(n)
     if not output_dir:
@@ -112,8 +114,12 @@ def run_daily_reports(
 
     parsed = table.filter(F.col("line_class") == PARSED)
     writes = [
-        lambda: write_report(top_visitors(parsed, n), paths.visitors, single_file),
-        lambda: write_report(top_urls(parsed, n, codes), paths.urls, single_file),
+        lambda: write_report(
+            top_visitors(parsed, n, chronological=chronological), paths.visitors, single_file
+        ),
+        lambda: write_report(
+            top_urls(parsed, n, codes, chronological=chronological), paths.urls, single_file
+        ),
     ]
     if write_corrupt:
         corrupt = table.filter(F.col("line_class") == SHORT).select(

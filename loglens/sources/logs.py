@@ -51,6 +51,7 @@ def read_logs(
     recursive: bool = True,
     repair_utf8: bool = True,
     whole_files: bool = True,
+    glob: str | None = None,
 ) -> DataFrame:
     """One row per line of every plain or gzip log file under `paths`.
 
@@ -64,12 +65,15 @@ def read_logs(
     must stay below 2 GB once decompressed. For larger files pass
     `whole_files=False`: Spark's line reader then streams each file (and
     splits plain ones), but it drops a leading byte-order mark and gives no
-    line numbers (`line_no` is null).
+    line numbers (`line_no` is null). `glob` keeps only files whose name
+    matches it, such as `access*.log*`.
     """
     roots = [paths] if isinstance(paths, str) else list(paths)
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if not whole_files:
         value = F.make_valid_utf8("value") if repair_utf8 else F.col("value")
         return reader.text(roots).select(

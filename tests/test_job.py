@@ -77,3 +77,10 @@ def test_job_over_a_table_of_lines(spark, tmp_dir):
     df = spark.createDataFrame([(v,) for v in LINES], "value string")
     counts = run_daily_reports(spark, df, os.path.join(tmp_dir, "o2"), run_id="t")
     assert sum(r.lines for r in counts.collect()) == len(LINES)
+
+
+def test_chronological_reports(spark, tmp_dir, log_dir):
+    out = os.path.join(tmp_dir, "chrono")
+    run_daily_reports(spark, log_dir, out, n=2, run_id="c", write_corrupt=False, chronological=True)
+    lines = _read(os.path.join(out, "top_2_visitors_c"))
+    assert lines[1].endswith("28/Feb/2025,1,1")

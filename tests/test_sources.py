@@ -63,3 +63,9 @@ def test_line_reader_mode_streams_lines(spark, tmp_dir):
     df = read_logs(spark, tmp_dir, whole_files=False)
     assert sorted((r.source_file, r.line_no, r.value) for r in df.collect()) == [
         ("big.log.gz", None, "one"), ("big.log.gz", None, "two")]
+
+
+def test_glob_keeps_matching_files_only(spark, tmp_dir):
+    _write(tmp_dir, "www1/access.log", b"kept\n")
+    _write(tmp_dir, "www1/notes.txt", b"skipped\n")
+    assert [r.value for r in read_logs(spark, tmp_dir, glob="access*.log*").collect()] == ["kept"]

@@ -5,6 +5,8 @@ Generated lines are made up; some imitate Common Log Format with random damage.
 
 from __future__ import annotations
 
+import re
+
 from hypothesis import HealthCheck, given, settings, strategies as st
 
 from loglens.operators import classify_lines, line_class_counts, parse_records, top_visitors
@@ -109,3 +111,34 @@ def test_csv_round_trip_trims_and_nulls_only(spark, tmp_path_factory, keys):
     back = [tuple(r) for r in read_report(spark, path, "url").collect()]
     expected = [(k.strip(CONTROLS) or None, "d", i, 1) for k, _d, i, _r in rows]
     assert back == expected
+
+
+N_TEXT = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(list("0123456789+- \tx")), max_size=12),
+    st.integers(-5, 2**33).map(str),
+)
+FLAG = st.one_of(st.none(), st.sampled_from(["true", "yes", "on", "false", "no", "off", "TRUE", "maybe", ""]))
+
+
+def model_config(n_text, flag, codes, location):
+    text = None if n_text is None else n_text.strip(CONTROLS)
+    n = int(text) if text is not None and re.fullmatch(r"\+?[0-9]+", text) else None
+    ok = (n is not None and 1 <= n <= 2147483647 and flag in ("true", "yes", "on", "false", "no", "off")
+          and codes is not None and bool(location))
+    return (ok, n if ok else None, (flag in ("true", "yes", "on")) if ok else None, codes)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(N_TEXT, FLAG, st.one_of(st.none(), st.lists(st.sampled_from(["304", " 400", ""]), max_size=3)),
+                               st.sampled_from([None, "", "/data/"])), min_size=1, max_size=15))
+def test_config_validation_matches_the_model(spark, rows):
+    from loglens.operators import validate_job_configs
+
+    # Made-up configuration rows.
+    data = [(i, "local", n, f, c, "", loc, "/out/") for i, (n, f, c, loc) in enumerate(rows)]
+    schema = ("config_id bigint, environment string, number_of_results string, write_corrupt string, "
+              "filter_response_codes array<string>, download_url string, gz_location string, output_dir string")
+    got = {r.config_id: (r.accepted, r.n, r.write_corrupt, r.codes)
+           for r in validate_job_configs(spark.createDataFrame(data, schema)).collect()}
+    assert got == {i: model_config(n, f, c, loc) for i, (n, f, c, loc) in enumerate(rows)}

@@ -15,6 +15,12 @@ MB = 1024 * 1024
 # Target size of one shuffle partition after AQE has coalesced small ones.
 ADVISORY_PARTITION_BYTES = 256 * MB
 
+# Input bytes per shuffle partition. The counting shuffles carry rows already
+# aggregated within each task, a few percent of the input, so one partition
+# per 16 GB of input keeps them near the advisory size without creating
+# more map-by-reduce shuffle blocks than the data needs.
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 16 * 1024 * MB
+
 
 def cluster_settings(
     total_cores: int,
@@ -23,14 +29,14 @@ def cluster_settings(
 ) -> dict[str, str]:
     """Settings for a cluster with `total_cores` executor cores.
 
-    Shuffle partitions start at three per core, or more for very large inputs
-    (one per 256 MB of input), and AQE coalesces them at run time and splits
-    skewed ones. Input splits are 256 MB. `checkpoint_dir` must be shared
+    Shuffle partitions start at three per core, or one per 16 GB of input
+    when that is more, and AQE coalesces them at run time and splits skewed
+    ones. Input splits are 256 MB. `checkpoint_dir` must be shared
     storage every executor reaches; intermediate tables are written there.
     """
     partitions = 3 * total_cores
     if input_bytes:
-        partitions = max(partitions, input_bytes // ADVISORY_PARTITION_BYTES)
+        partitions = max(partitions, input_bytes // INPUT_BYTES_PER_SHUFFLE_PARTITION)
     settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

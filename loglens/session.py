@@ -31,7 +31,8 @@ def cluster_settings(
 
     Shuffle partitions start at three per core, or one per 16 GB of input
     when that is more, and AQE coalesces them at run time and splits skewed
-    ones. Input splits are 256 MB. `checkpoint_dir` must be shared
+    ones. Input splits are 256 MB, and streaming state is kept in RocksDB.
+    `checkpoint_dir` must be shared
     storage every executor reaches; intermediate tables are written there.
     """
     partitions = 3 * total_cores
@@ -44,6 +45,12 @@ def cluster_settings(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(int(partitions)),
         "spark.sql.files.maxPartitionBytes": str(ADVISORY_PARTITION_BYTES),
+        # Streaming reports keep a running count per (key, date): RocksDB keeps
+        # that state off the JVM heap, and changelog checkpoints upload only
+        # what changed in a micro-batch.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if checkpoint_dir:
         settings["spark.checkpoint.dir"] = checkpoint_dir

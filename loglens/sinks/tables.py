@@ -43,10 +43,14 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def replace_buckets(df: DataFrame, path: str) -> None:
-    """Replace the buckets present in `df` in the bucketed table at `path`."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "bucket"
-    ).parquet(path)
+    """Replace the buckets present in `df` in the bucketed table at `path`.
+
+    The rows are rebalanced by bucket first, so each bucket is written by few
+    tasks as few files; AQE splits a bucket that is much larger than the rest.
+    """
+    df.hint("rebalance", "bucket").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("bucket").parquet(path)
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:

@@ -35,13 +35,19 @@ def _root_path(root: str) -> str:
 
 
 def _relative_to(path: Column, roots: list[str]) -> Column:
-    """`path` relative to the longest of `roots` it lies under, else unchanged."""
+    """`path` relative to the longest of `roots` it lies under.
+
+    A root that is the file itself gives the file's name; a path under no
+    root is kept whole.
+    """
     rel = path
     for root in sorted((_root_path(r) for r in roots), key=len):
         prefix = root if root.endswith("/") else root + "/"
-        rel = F.when(
-            path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))
-        ).otherwise(rel)
+        rel = (
+            F.when(path == F.lit(root), F.substring_index(path, "/", -1))
+            .when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
+            .otherwise(rel)
+        )
     return rel
 
 

@@ -69,3 +69,12 @@ def test_glob_keeps_matching_files_only(spark, tmp_dir):
     _write(tmp_dir, "www1/access.log", b"kept\n")
     _write(tmp_dir, "www1/notes.txt", b"skipped\n")
     assert [r.value for r in read_logs(spark, tmp_dir, glob="access*.log*").collect()] == ["kept"]
+
+
+def test_file_names_with_spaces_plus_and_a_single_file_path(spark, tmp_dir):
+    _write(tmp_dir, "d/a b+c.log", b"x\n")
+    _write(tmp_dir, "d/100%.log.gz", b"y\n", gz=True)
+    assert _lines(spark, os.path.join(tmp_dir, "d")) == [
+        ("100%.log.gz", 1, "y"), ("a b+c.log", 1, "x")]
+    single = read_logs(spark, os.path.join(tmp_dir, "d", "a b+c.log"))
+    assert [(r.source_file, r.value) for r in single.collect()] == [("a b+c.log", "x")]

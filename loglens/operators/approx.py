@@ -40,7 +40,7 @@ from loglens.workdir import shared_dir
 
 DEFAULT_CANDIDATES = 200
 DEFAULT_TRACKED_ITEMS = 4096
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_ROWS = 500_000  # about 50 MB of (key, date) pairs
 
 
 def sketch_candidates(

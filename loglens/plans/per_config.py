@@ -99,8 +99,9 @@ def daily_reports_per_config(
 
     Returns `config_id`, `report` ('visitors' or 'urls'), `key`, `date`,
     `count`, `dense_rank`. Each configuration writes under its `output_dir`
-    (placed under `output_base` when one is given); corrupt lines only where
-    its flag is on.
+    (placed under `output_base` when one is given) the folders
+    `top_<n>_visitors_<run_id>_<config_id>`, `top_<n>_urls_...` and, only where
+    its flag is on, `top_<n>_corrupt_lines_...`.
     """
     checked = validate_job_configs(configs).join(
         configs.select(F.col("config_id").cast("bigint"), "output_dir"), "config_id"
@@ -135,7 +136,10 @@ def daily_reports_per_config(
         return rows.orderBy(*report_order(key))
 
     def write_outputs(cfg) -> None:
-        paths = OutputPaths.under(_output_dir(cfg.output_dir, output_base), cfg.n, run_id)
+        # The configuration id keeps two configurations with one folder apart.
+        paths = OutputPaths.under(
+            _output_dir(cfg.output_dir, output_base), cfg.n, f"{run_id}_{cfg.config_id}"
+        )
         write_report(report_of(cfg, "visitors", "visitor"), paths.visitors, single_file)
         write_report(report_of(cfg, "urls", "url"), paths.urls, single_file)
         if cfg.write_corrupt:

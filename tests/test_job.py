@@ -84,3 +84,27 @@ def test_chronological_reports(spark, tmp_dir, log_dir):
     run_daily_reports(spark, log_dir, out, n=2, run_id="c", write_corrupt=False, chronological=True)
     lines = _read(os.path.join(out, "top_2_visitors_c"))
     assert lines[1].endswith("28/Feb/2025,1,1")
+
+
+def test_per_config_runs_write_only_accepted_configurations(spark, tmp_dir):
+    from loglens.plans import daily_reports_per_config
+
+    # Made-up configurations: two share a folder, one is rejected.
+    schema = ("config_id bigint, environment string, number_of_results string, write_corrupt string, "
+              "filter_response_codes array<string>, download_url string, gz_location string, output_dir string")
+    configs = spark.createDataFrame([
+        (1, "local", "2", "true", ["304"], "", "/logs/", "/same/"),
+        (2, "local", "2", "no", [], "", "/logs/", "/same/"),
+        (3, "local", "0", "true", [], "", "/logs/", "/rejected/"),
+    ], schema)
+    lines = spark.createDataFrame([(v,) for v in LINES], "value string")
+    base = os.path.join(tmp_dir, "configs")
+    rows = daily_reports_per_config(spark, configs, lines, output_base=base, run_id="r").collect()
+    assert {r.config_id for r in rows} == {1, 2}
+    assert sorted(os.listdir(base)) == ["same"]
+    assert sorted(os.listdir(os.path.join(base, "same"))) == [
+        "top_2_corrupt_lines_r_1", "top_2_urls_r_1", "top_2_urls_r_2",
+        "top_2_visitors_r_1", "top_2_visitors_r_2"]
+    urls_1 = {(r.key, r["count"]) for r in rows if r.config_id == 1 and r.report == "urls"}
+    urls_2 = {(r.key, r["count"]) for r in rows if r.config_id == 2 and r.report == "urls"}
+    assert ("/x", 1) in urls_1 and ("/x", 2) in urls_2

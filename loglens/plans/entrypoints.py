@@ -36,12 +36,19 @@ ID = ["source_file", "line_no"]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines with their ids, for jobs that return or write per-line rows."""
     lines = read_table(spark, data_dir, "log_lines").select("source_file", "line_no", "value")
     return spread_lines(lines)
 
 
+def _values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line texts alone, for jobs that only count: the scan reads one column."""
+    return spread_lines(read_table(spark, data_dir, "log_lines").select("value"), keys=())
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.parse_records(_lines(spark, data_dir))
+    """Access records for counting: visitor, date, method, url, responseCode."""
+    return parsing.parse_records(_values(spark, data_dir))
 
 
 def _caller_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +73,12 @@ def classify_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per class, four rows."""
-    return parsing.line_class_counts(_lines(spark, data_dir))
+    return parsing.line_class_counts(_values(spark, data_dir))
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """An access record per parsed line, both layouts."""
-    return _records(spark, data_dir)
+    return parsing.parse_records(_lines(spark, data_dir))
 
 
 def parse_with_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +192,7 @@ def daily_report_per_config(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_reports_per_config(
         spark,
         read_table(spark, data_dir, "job_configs"),
-        _lines(spark, data_dir),
+        _values(spark, data_dir),
         output_base=_out(spark, "daily_report_per_config"),
         run_id="latest",
     )
@@ -210,7 +217,7 @@ def top_urls_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrupt_lines_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrupt-line texts written as one CSV file and read back."""
     path = _out(spark, "corrupt_lines_csv")
-    csv_sink.write_corrupt_lines(parsing.corrupt_lines(_lines(spark, data_dir)), path)
+    csv_sink.write_corrupt_lines(parsing.corrupt_lines(_values(spark, data_dir)), path)
     return csv_sink.read_corrupt_lines(spark, path)
 
 
@@ -228,7 +235,7 @@ def write_records_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report job over all log lines; returns lines per class."""
     return run_daily_reports(
-        spark, _lines(spark, data_dir), _out(spark, "daily_report_job"),
+        spark, _values(spark, data_dir), _out(spark, "daily_report_job"),
         n=N, exclude=EXCLUDED, write_corrupt=True, run_id="latest",
     )
 

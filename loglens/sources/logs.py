@@ -109,14 +109,16 @@ def spread_lines(lines: DataFrame, keys: Iterable[str] = ("source_file", "line_n
 
     A small table stored in a few large row groups is read by as few tasks,
     and tokenising is CPU work, so the lines are hash-partitioned by `keys`
-    across the session's default parallelism. A scan that already has at
-    least that many splits, as any large input does, is returned unchanged:
-    raw lines are never shuffled at scale.
+    (round-robin when there are none, which keeps the scan down to the
+    columns used) across the session's default parallelism. A scan that
+    already has at least that many splits, as any large input does, is
+    returned unchanged: raw lines are never shuffled at scale.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= cores:
         return lines
-    return lines.repartition(cores, *keys)
+    keys = list(keys)
+    return lines.repartition(cores, *keys) if keys else lines.repartition(cores)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -42,8 +42,12 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line texts alone, for jobs that only count: the scan reads one column."""
-    return spread_lines(read_table(spark, data_dir, "log_lines").select("value"), keys=())
+    """The line texts alone, for jobs that only count: the scan reads one column.
+
+    Counting aggregates within each task before any shuffle, so the scan is
+    used as it is, without spreading it first.
+    """
+    return read_table(spark, data_dir, "log_lines").select("value")
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

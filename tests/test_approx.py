@@ -37,9 +37,11 @@ def _check(result, counts, n=10, eps=0.01):
                 assert key in got, (date, key, c)
 
 
-@pytest.mark.parametrize("key,exclude", [("visitor", None), ("url", ["304", "400"])])
-def test_bounded_error_on_log_lines(spark, key, exclude):
-    lines = spark.read.parquet(f"{data_dir('sf0.01')}/log_lines.parquet")
+@pytest.mark.parametrize("folder,key,exclude", [
+    ("sf0.01", "visitor", None), ("sf0.01", "url", ["304", "400"]), ("sf0.1", "visitor", None),
+])
+def test_bounded_error_on_log_lines(spark, folder, key, exclude):
+    lines = spark.read.parquet(f"{data_dir(folder)}/log_lines.parquet")
     records = parse_records(lines)
     exact = _exact(records.collect(), key, exclude)
     result = approx_top_n_per_day(records, key, 10, exclude).collect()

@@ -2,8 +2,8 @@
 
 Configurations differ only in N, the status codes left out of the URL report,
 whether corrupt lines are written, and where outputs go. So the input is
-parsed once and aggregated once, into hits per (visitor, date) and hits per
-(url, date, status). One more plan ranks every configuration's reports from
+parsed and aggregated once (`daily_aggregates`: hits per (visitor, date) and
+per (url, date, status), and the corrupt lines). One more plan ranks every configuration's reports from
 those two tables at once, and each configuration's files are then filtered
 reads of that result. Rejected configurations are found before any of this
 starts and get nothing.
@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from loglens.operators.configs import validate_job_configs
 from loglens.operators.reports import (
-    count_levels, daily_counts, join_levels, report_order, top_n_per_day,
+    count_levels, join_levels, report_order, top_n_per_day,
+)
+from loglens.plans.job import (
+    OutputPaths, corrupt_texts, daily_aggregates, url_status_counts, visitor_counts,
 )
-from loglens.plans.job import OutputPaths, classified_table
-from loglens.schema import PARSED, SHORT
 from loglens.sinks.csv import write_corrupt_lines, write_report
 from loglens.workdir import join_path, new_run_id, shared_dir
 
@@ -113,22 +114,16 @@ def daily_reports_per_config(
 
     run_id = run_id or new_run_id()
     scratch = join_path(work_dir or shared_dir(spark), f"loglens_configs_{run_id}")
-    classified_table(lines, column).write.mode("overwrite").parquet(join_path(scratch, "lines"))
-    table = spark.read.parquet(join_path(scratch, "lines"))
-    parsed = table.filter(F.col("line_class") == PARSED)
-    daily_counts(parsed, "visitor").write.mode("overwrite").parquet(join_path(scratch, "visitors"))
-    (parsed.groupBy("url", "date", "responseCode").agg(F.count(F.lit(1)).alias("count"))
-        .write.mode("overwrite").parquet(join_path(scratch, "url_status")))
+    daily_aggregates(lines, column).write.mode("overwrite").parquet(join_path(scratch, "aggregates"))
+    table = spark.read.parquet(join_path(scratch, "aggregates"))
 
     settings = [(c.config_id, c.n, list(c.codes)) for c in accepted]
     combined_path = join_path(scratch, "reports")
-    per_config_reports(
-        spark.read.parquet(join_path(scratch, "visitors")),
-        spark.read.parquet(join_path(scratch, "url_status")),
-        settings,
-    ).write.mode("overwrite").parquet(combined_path)
+    per_config_reports(visitor_counts(table), url_status_counts(table), settings).write.mode(
+        "overwrite"
+    ).parquet(combined_path)
     combined = spark.read.parquet(combined_path)
-    corrupt = table.filter(F.col("line_class") == SHORT).select(F.col("corrupt").alias("value"))
+    corrupt = corrupt_texts(table)
 
     def report_of(cfg, report: str, key: str) -> DataFrame:
         rows = combined.filter((F.col("config_id") == cfg.config_id) & (F.col("report") == report))

@@ -6,7 +6,7 @@ import os
 
 from tables import data_dir
 from loglens.operators import parse_records, top_visitors
-from loglens.plans import classified_table
+from loglens.plans import daily_aggregates
 
 
 def _plan(df) -> str:
@@ -22,14 +22,22 @@ def test_report_scans_only_the_line_column_and_runs_no_python(spark):
     assert "partial_count" in plan
 
 
-def test_classified_table_is_read_back_pruned_and_filtered(spark, tmp_dir):
+def test_job_aggregates_are_read_back_pruned_and_filtered(spark, tmp_dir):
+    from loglens.plans.job import visitor_counts
+
     lines = spark.read.parquet(f"{data_dir('sf0.001')}/log_lines.parquet")
-    path = os.path.join(tmp_dir, "classified")
-    classified_table(lines).write.parquet(path)
-    table = spark.read.parquet(path)
-    plan = _plan(top_visitors(table.filter(table.line_class == "parsed"), 10))
-    assert "PushedFilters: [IsNotNull(line_class), EqualTo(line_class,parsed)]" in plan
-    assert "ReadSchema: struct<line_class:string,visitor:string,date:string>" in plan
+    path = os.path.join(tmp_dir, "aggregates")
+    daily_aggregates(lines).write.parquet(path)
+    plan = _plan(visitor_counts(spark.read.parquet(path)))
+    assert "PushedFilters: [IsNotNull(kind), EqualTo(kind,visitor)]" in plan
+    assert "ReadSchema: struct<kind:string,key:string,date:string,count:bigint>" in plan
+
+
+def test_one_pass_aggregates_are_partial_before_the_shuffle(spark):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/log_lines.parquet")
+    plan = _plan(daily_aggregates(lines))
+    assert plan.count("FileScan") == 1
+    assert "partial_count" in plan
 
 
 def test_the_tokens_are_computed_once_per_line(spark):

@@ -87,7 +87,9 @@ def daily_aggregates(lines: DataFrame, column: str = "value") -> DataFrame:
             line=F.col("_line"),
         )),
     )
-    hits = classified.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("r"))
+    # The rows a line does not make are nulls, dropped after the explode: a
+    # higher-order filter on the array would leave generated code.
+    hits = classified.select(F.explode(rows).alias("r")).filter(F.col("r").isNotNull())
     return hits.groupBy("r.kind", "r.key", "r.date", "r.responseCode", "r.line").agg(
         F.count(F.lit(1)).alias("count")
     )

@@ -208,7 +208,9 @@ def _job_counts(lines: DataFrame, codes: list[str]) -> DataFrame:
                                      url_of("token_count", "tokens").alias("key"),
                                      date.alias("date"))),
     )
-    hits = classified.select(F.explode(F.filter(kinds, lambda k: k.isNotNull())).alias("h"))
+    # Counts a line does not add to are nulls, dropped after the explode: a
+    # higher-order filter on the array would leave generated code.
+    hits = classified.select(F.explode(kinds).alias("h")).filter(F.col("h").isNotNull())
     return hits.groupBy("h.kind", "h.key", "h.date").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -61,18 +61,20 @@ def per_config_reports(
     largest = max(n for _cid, n, _codes in settings)
 
     top = top_n_per_day(visitor_counts, "visitor", largest, ordered=False)
-    visitors = top.select(
-        "*", F.explode(F.filter(cfgs, lambda c: c["n"] >= F.col("dense_rank"))).alias("cfg")
+    # One row per (count row, configuration), kept where the configuration's N
+    # reaches the rank; a plain explode and filter stay in generated code.
+    visitors = top.select("*", F.explode(cfgs).alias("cfg")).filter(
+        F.col("cfg.n") >= F.col("dense_rank")
     ).select(
         F.col("cfg.config_id").alias("config_id"), F.lit("visitors").alias("report"),
         F.col("visitor").alias("key"), "date", "count", "dense_rank",
     )
 
-    def keeps(c: Column) -> Column:
-        off_list = ~F.array_contains(c["codes"], F.col("responseCode"))
-        return (F.size(c["codes"]) == 0) | F.coalesce(off_list, F.lit(False))
-
-    kept = url_status.select("*", F.explode(F.filter(cfgs, keeps)).alias("cfg"))
+    codes = F.col("cfg.codes")
+    off_list = F.coalesce(~F.array_contains(codes, F.col("responseCode")), F.lit(False))
+    kept = url_status.select("*", F.explode(cfgs).alias("cfg")).filter(
+        (F.size(codes) == 0) | off_list
+    )
     groups = ["config_id", "n", "date"]
     url_counts = kept.groupBy(
         F.col("cfg.config_id").alias("config_id"), F.col("cfg.n").alias("n"), "url", "date"

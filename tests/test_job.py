@@ -108,3 +108,13 @@ def test_per_config_runs_write_only_accepted_configurations(spark, tmp_dir):
     urls_1 = {(r.key, r["count"]) for r in rows if r.config_id == 1 and r.report == "urls"}
     urls_2 = {(r.key, r["count"]) for r in rows if r.config_id == 2 and r.report == "urls"}
     assert ("/x", 1) in urls_1 and ("/x", 2) in urls_2
+
+
+def test_repeated_corrupt_lines_are_each_written(spark, tmp_dir):
+    # Made-up short lines, the same text several times.
+    lines = spark.createDataFrame([("x y",)] * 5 + [("",)] * 3 + [(v,) for v in LINES], "value string")
+    out = os.path.join(tmp_dir, "rep")
+    counts = run_daily_reports(spark, lines.repartition(4), out, n=1, run_id="r")
+    body = _read(os.path.join(out, "top_1_corrupt_lines_r"))
+    assert sorted(body[1:]) == sorted(["2 - x y"] * 5 + ["1 -"] * 4)
+    assert {r.line_class: r.lines for r in counts.collect()}["short"] == 9

@@ -142,3 +142,30 @@ def test_config_validation_matches_the_model(spark, rows):
     got = {r.config_id: (r.accepted, r.n, r.write_corrupt, r.codes)
            for r in validate_job_configs(spark.createDataFrame(data, schema)).collect()}
     assert got == {i: model_config(n, f, c, loc) for i, (n, f, c, loc) in enumerate(rows)}
+
+
+COUNTS = st.lists(
+    st.tuples(st.sampled_from(["a", "b", "c", "d", "e", None]),
+              st.sampled_from(["d1", "d2", "d3", None]),
+              st.integers(1, 6)),
+    min_size=1, max_size=40,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=COUNTS, n=st.integers(1, 4))
+def test_rank_by_levels_equals_the_window_rank(spark, rows, n):
+    from loglens.operators.reports import daily_dense_rank, default_window, top_n_per_day
+
+    # Made-up (key, date) counts; keys repeat within a day only once.
+    seen, unique = set(), []
+    for key, date, count in rows:
+        if (key, date) not in seen:
+            seen.add((key, date))
+            unique.append((key, date, count))
+    counts = spark.createDataFrame(unique, "visitor string, date string, count bigint")
+    by_levels = sorted(map(tuple, daily_dense_rank(counts).collect()), key=repr)
+    by_window = sorted(map(tuple, daily_dense_rank(counts, default_window()).collect()), key=repr)
+    assert by_levels == by_window
+    top = sorted(map(tuple, top_n_per_day(counts, "visitor", n).collect()), key=repr)
+    assert top == sorted((r for r in by_window if r[3] <= n), key=repr)

@@ -78,3 +78,13 @@ def test_file_names_with_spaces_plus_and_a_single_file_path(spark, tmp_dir):
         ("100%.log.gz", 1, "y"), ("a b+c.log", 1, "x")]
     single = read_logs(spark, os.path.join(tmp_dir, "d", "a b+c.log"))
     assert [(r.source_file, r.value) for r in single.collect()] == [("a b+c.log", "x")]
+
+
+def test_spread_lines_leaves_a_wide_scan_alone(spark):
+    from loglens.sources import spread_lines
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(1000).selectExpr("id AS line_no", "'f' AS source_file").repartition(cores + 2)
+    assert spread_lines(wide) is wide
+    narrow = wide.coalesce(1)
+    assert spread_lines(narrow).rdd.getNumPartitions() == cores

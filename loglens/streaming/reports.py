@@ -31,7 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.functions import date_of, status_of, url_of, visitor_of
 from loglens.operators.parsing import classify_lines, corrupt_lines, parse_records
 from loglens.operators.reports import (
-    check_top_n, daily_counts, exclude_statuses, normalize_codes, top_n_per_day,
+    check_top_n, count_levels, daily_counts, exclude_statuses, join_levels, normalize_codes,
+    top_n_per_day,
 )
 from loglens.schema import (
     DEFAULT_EXCLUDED_STATUSES, DEFAULT_TOP_N, LINE_CLASSES, LINES_SCHEMA, PARSED,
@@ -109,18 +110,20 @@ def start_line_class_counts(
 
 
 def fold_running_totals(
-    updates: DataFrame, key: str, state_dir: str, batch_id: int, buckets: int = DATE_BUCKETS
+    updates: DataFrame, key: str | list[str], state_dir: str, batch_id: int,
+    buckets: int = DATE_BUCKETS,
 ) -> tuple[DataFrame, str | None]:
     """Fold updated running totals into the bucketed counts table under `state_dir`.
 
-    `updates` holds the new total `count` of every (key, date) a micro-batch
-    changed. Rows of the touched buckets that were not updated are kept, the
+    `updates` holds the new total `count` of every (key..., date) a
+    micro-batch changed; `key` is one key column or several. Rows of the touched buckets that were not updated are kept, the
     updated ones are replaced. Returns the full counts of the touched buckets,
     to rank them, and the staging folder they were read from (None when the
     table was new and nothing had to be merged).
     """
     spark = updates.sparkSession
-    updates = updates.select(key, "date", "count").withColumn(
+    keys = [key] if isinstance(key, str) else list(key)
+    updates = updates.select(*keys, "date", "count").withColumn(
         "bucket", date_bucket(F.col("date"), buckets)
     )
     counts_path = join_path(state_dir, "counts")
@@ -132,10 +135,11 @@ def fold_running_totals(
     # partition column lets dynamic partition pruning skip untouched buckets.
     touched = F.broadcast(updates.select("bucket").distinct())
     old = existing.join(touched, "bucket", "left_semi")
-    changed = updates.select(F.col(key).alias("_key"), F.col("date").alias("_date"))
+    names = [*keys, "date"]
+    changed = updates.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(names)])
     kept = old.join(
         changed,
-        on=[old[key].eqNullSafe(changed["_key"]), old["date"].eqNullSafe(changed["_date"])],
+        on=[old[c].eqNullSafe(changed[f"_k{i}"]) for i, c in enumerate(names)],
         how="left_anti",
     )
     staged_path = join_path(state_dir, "staging", f"batch={batch_id}")
@@ -214,6 +218,25 @@ def _job_counts(lines: DataFrame, codes: list[str]) -> DataFrame:
     return hits.groupBy("h.kind", "h.key", "h.date").agg(F.count(F.lit(1)).alias("count"))
 
 
+def _publish_reports(updates: DataFrame, n: int, state_dir: str, reports_path: str,
+                     batch_id: int) -> None:
+    """Fold visitor and URL totals together and re-rank the touched days of both."""
+    folded, staged_path = fold_running_totals(updates, ["kind", "key"], state_dir, batch_id)
+    counts = folded.drop("bucket")
+    groups = ["kind", "date"]
+    levels = count_levels(counts, groups).filter(F.col("dense_rank") <= n)
+    ranked = join_levels(counts, levels, groups)
+    rows = ranked.select(
+        "kind", F.col("key"), "date", "count", "dense_rank",
+        date_bucket(F.col("date")).alias("bucket"),
+    )
+    rows.hint("rebalance", "kind", "bucket").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("kind", "bucket").parquet(reports_path)
+    if staged_path is not None:
+        remove_dir(updates.sparkSession, staged_path)
+
+
 def start_daily_report_job(
     lines: DataFrame,
     output_dir: str,
@@ -227,9 +250,12 @@ def start_daily_report_job(
 
     One appends corrupt lines to `<output_dir>/corrupt_lines`; the other
     keeps one state table of running counts per (kind, key, date) and after
-    every micro-batch updates `top_visitors` and `top_urls` (bucketed by day,
-    read with `loglens.sinks.read_bucketed`) and rewrites
-    `line_class_counts` under `output_dir`.
+    every micro-batch folds the visitor and URL totals into one table of
+    running counts, re-ranks the touched days of both in one plan, updates
+    the `reports` table (partitioned by kind and day bucket: `top_visitors`
+    and `top_urls` are its `kind=` folders, with rows key, date, count,
+    dense_rank, read with `loglens.sinks.read_bucketed`), and rewrites
+    `line_class_counts`.
     """
     check_top_n(n)
     codes = normalize_codes(exclude)
@@ -245,9 +271,6 @@ def start_daily_report_job(
         batch = batch.persist()
         try:
             kind = F.col("kind")
-            visitors = batch.filter(kind == _VISITOR).select(
-                F.col("key").alias("visitor"), "date", "count")
-            urls = batch.filter(kind == _URL).select(F.col("key").alias("url"), "date", "count")
             # At most four rows: the new totals of the classes that changed.
             changed = {r.key: r["count"] for r in batch.filter(kind == _CLASS).collect()}
             previous = read_or_none(batch.sparkSession, paths["line_class_counts"])
@@ -258,11 +281,9 @@ def start_daily_report_job(
             class_rows = batch.sparkSession.createDataFrame(
                 [(cls, int(totals[cls])) for cls in LINE_CLASSES], "line_class string, lines bigint"
             )
+            reports = batch.filter(kind.isin(_VISITOR, _URL))
             jobs = [
-                lambda: _publish_top_n(visitors, "visitor", n, join_path(state_dir, "visitors"),
-                                       paths["top_visitors"], batch_id),
-                lambda: _publish_top_n(urls, "url", n, join_path(state_dir, "urls"),
-                                       paths["top_urls"], batch_id),
+                lambda: _publish_reports(reports, n, state_dir, paths["reports"], batch_id),
                 lambda: _overwrite(class_rows, paths["line_class_counts"]),
             ]
             with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
@@ -279,8 +300,16 @@ def start_daily_report_job(
 
 
 def job_stream_paths(output_dir: str) -> dict[str, str]:
-    """Folders the streaming job keeps current under `output_dir`."""
+    """Folders the streaming job keeps current under `output_dir`.
+
+    Both reports live in one table partitioned by kind; `top_visitors` and
+    `top_urls` are its `kind=` folders, readable on their own.
+    """
+    reports = join_path(output_dir, "reports")
     return {
-        name: join_path(output_dir, name)
-        for name in ("corrupt_lines", "top_visitors", "top_urls", "line_class_counts")
+        "corrupt_lines": join_path(output_dir, "corrupt_lines"),
+        "reports": reports,
+        "top_visitors": join_path(reports, f"kind={_VISITOR}"),
+        "top_urls": join_path(reports, f"kind={_URL}"),
+        "line_class_counts": join_path(output_dir, "line_class_counts"),
     }

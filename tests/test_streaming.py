@@ -79,3 +79,19 @@ def test_streaming_daily_report_job(spark, tmp_dir):
     }
     for name, expected in checks.items():
         assert oracle.diff(oracle.rows(read_bucketed(spark, paths[name])), oracle.rows(expected)) == "", name
+
+
+def test_folding_totals_is_idempotent_and_replaces(spark, tmp_dir):
+    from loglens.streaming.reports import fold_running_totals
+
+    # Made-up running totals of two micro-batches.
+    schema = "visitor string, date string, count bigint"
+    first = spark.createDataFrame([("a", "d1", 2), ("b", "d1", 1), ("a", "d2", 5), (None, "d3", 1)], schema)
+    second = spark.createDataFrame([("b", "d1", 4), (None, "d3", 2)], schema)
+    state = os.path.join(tmp_dir, "state")
+    fold_running_totals(first, "visitor", state, 0)
+    fold_running_totals(first, "visitor", state, 0)  # a replayed micro-batch
+    fold_running_totals(second, "visitor", state, 1)
+    fold_running_totals(second, "visitor", state, 1)
+    got = sorted(map(tuple, read_bucketed(spark, os.path.join(state, "counts")).collect()), key=repr)
+    assert got == sorted([("a", "d1", 2), ("b", "d1", 4), ("a", "d2", 5), (None, "d3", 2)], key=repr)

@@ -11,7 +11,6 @@ from loglens.plans import entrypoints, sql
 # Reference query -> job computing the same rows.
 JOBS = {name: name for name in sql.names()}
 JOBS["invalid_lines"] = "invalid_lines_quarantine"
-JOBS.pop("scan_log_files")
 ALSO = {
     "write_records_table": "parse_access_log",
     "daily_report_job": "line_class_counts",

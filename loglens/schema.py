@@ -19,25 +19,12 @@ WITHOUT_PROTOCOL = 9
 DEFAULT_TOP_N = 10
 DEFAULT_EXCLUDED_STATUSES = ("304", "400")
 
-RECORD_FIELDS = ("visitor", "date", "method", "url", "responseCode")
-
 LINES_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("line_no", T.LongType()),
     T.StructField("value", T.StringType()),
 ])
 
-RECORDS_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in RECORD_FIELDS]
-)
-
-LOG_FILES_SCHEMA = T.StructType([
-    T.StructField("source_file", T.StringType()),
-    T.StructField("server", T.StringType()),
-    T.StructField("compression", T.StringType()),
-    T.StructField("received_at", T.TimestampNTZType()),
-])
-
 
 def report_schema(key: str) -> T.StructType:
     """Schema of a daily top-N report keyed by `key` (visitor or url)."""

@@ -7,9 +7,9 @@ are written and read again in between, so each starts from a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from loglens.llm import mixing, packing, quality, simhash
+from loglens.llm import mixing, packing, quality, simhash, substrings
 from loglens.llm.queries import DOMAIN_WEIGHTS, labelled_domains
 from loglens.llm.store import Scratch
 from loglens.sources.logs import read_table
@@ -25,6 +25,14 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     return simhash.drop_near_duplicates(docs, shingle_words=3)
 
 
+def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut out passages that occur more than once; every document stays, if only with what is left."""
+    cut = substrings.remove_repeats(docs)
+    text = F.when(F.col("text").isNotNull(), F.col("removal.kept").cast("string"))
+    changed = cut.withColumn("text", text).drop("removal")
+    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that the domains get their wanted shares of the tokens."""
     return mixing.mix_documents(docs, labelled_domains(spark, data_dir), DOMAIN_WEIGHTS)
@@ -38,6 +46,7 @@ def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 STAGES = [
     ("quality rules", good_quality),
     ("near duplicates", without_near_duplicates),
+    ("repeated passages", without_repeated_passages),
     ("domain mixing", mixed),
     ("sequence packing", packed),
 ]

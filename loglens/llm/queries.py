@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from loglens.llm import mixing, packing, quality, simhash
+from loglens.llm import (
+    archive, attribution, language_model, mixing, order_minhash, packing, quality, simhash, substrings,
+)
 from loglens.sources.logs import read_table
 
 #: Wanted shares of the tokens by domain: mostly good writing, some of low quality, none toxic.
@@ -47,3 +49,34 @@ def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens laid out in training sequences."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = substrings.remove_repeats(documents, whole_characters=False)
+    return cut.select(
+        "doc_id", "removal.n_bytes", "removal.n_removed", "removal.n_spans",
+        F.sha2("removal.kept", 256).alias("kept_sha256"),
+    )
+
+
+def edit_sensitive_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-MinHash fingerprints of every document, compared with an edited text and the next one."""
+    return order_minhash.compare_with_next(read_table(spark, data_dir, "documents"))
+
+
+def tokens_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of the title and every body paragraph of every document."""
+    return attribution.section_tokens(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of every document by a model of the others; a seventh of them are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.train_and_score(read_table(spark, data_dir, "documents"), held_out)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and read back through the capture index."""
+    return archive.archive_and_read_back(read_table(spark, data_dir, "pages"))

@@ -6,19 +6,19 @@ job. This operator shuffles sketches instead, in two passes:
 
 1. **Candidates.** `approx_top_k`, Spark's frequent-items sketch, runs per
    date as a partial aggregate: every task builds one small sketch per date,
-   and only the sketches cross the network. The `candidates` keys with the
-   highest estimates are kept per date.
+   and only the sketches cross the network. Every key that a day's sketch returns is
+   a candidate.
 2. **Exact counts for candidates.** Records are semi-joined to the candidates
-   and counted exactly, so the shuffle carries at most `candidates` keys per
+   and counted exactly, so the shuffle carries at most `tracked_items` keys per
    date. The candidate table is checkpointed and broadcast when its row
-   count, measured first, is within `max_broadcast_rows`; beyond that the
-   join is left to AQE.
+   count, measured first, is within `max_broadcast_rows`; beyond that hits are
+   counted first and the counts joined.
 
 The returned `est_count` is the exact count of a candidate, and keys are
 ranked with `dense_rank` among the candidates of their day. If the sketch
 error is e·T(d) for a day with T(d) counted records, every key missing from
-the candidates has at most T(d)/candidates + 2e·T(d) hits. With the defaults
-(200 candidates, 4096 tracked items, e <= 3.5/4096) that is below 0.01·T(d),
+the candidates has at most 2e·T(d) hits. With the default of 4096 tracked
+items (e <= 3.5/4096) that is below 0.01·T(d),
 so every key that the exact report ranks clearly inside the top N is a
 candidate, and the candidates' N-th distinct count never lies above the true
 one. Returned counts are therefore exact, keys with at least K(d) + 0.01·T(d)
@@ -38,7 +38,6 @@ from loglens.operators.reports import (
 from loglens.schema import DEFAULT_TOP_N
 from loglens.workdir import shared_dir
 
-DEFAULT_CANDIDATES = 200
 DEFAULT_TRACKED_ITEMS = 4096
 DEFAULT_MAX_BROADCAST_ROWS = 500_000  # about 50 MB of (key, date) pairs
 
@@ -46,15 +45,12 @@ DEFAULT_MAX_BROADCAST_ROWS = 500_000  # about 50 MB of (key, date) pairs
 def sketch_candidates(
     records: DataFrame,
     key: str,
-    candidates: int = DEFAULT_CANDIDATES,
     tracked_items: int = DEFAULT_TRACKED_ITEMS,
     date: str = "date",
 ) -> DataFrame:
-    """Per date, the `candidates` keys with the highest sketch estimates."""
-    if not 0 < candidates <= tracked_items:
-        raise ValueError("need 0 < candidates <= tracked_items")
+    """Per date, every key that the sketch returns."""
     sketched = records.groupBy(date).agg(
-        F.expr(f"approx_top_k(`{key}`, {int(candidates)}, {int(tracked_items)})").alias("top")
+        F.expr(f"approx_top_k(`{key}`, {int(tracked_items)}, {int(tracked_items)})").alias("top")
     )
     return sketched.select(date, F.explode("top").alias("hit")).select(
         F.col(date), F.col("hit.item").cast("string").alias(key)
@@ -66,7 +62,6 @@ def approx_top_n_per_day(
     key: str,
     n: int = DEFAULT_TOP_N,
     exclude: Iterable[object] | None = None,
-    candidates: int = DEFAULT_CANDIDATES,
     tracked_items: int = DEFAULT_TRACKED_ITEMS,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
@@ -79,14 +74,16 @@ def approx_top_n_per_day(
     # The candidates are checkpointed to the shared folder: counted once for
     # the broadcast decision, then read by the join without recomputing.
     shared_dir(records.sparkSession)
-    cands = sketch_candidates(kept, key, candidates, tracked_items).checkpoint(eager=True)
+    cands = sketch_candidates(kept, key, tracked_items).checkpoint(eager=True)
     small = cands.count() <= max_broadcast_rows
     cands = cands.select(F.col(key).alias("_cand_key"), F.col("date").alias("_cand_date"))
     side = F.broadcast(cands) if small else cands
-    matched = kept.join(
+    # Without a broadcast, hits are counted before the join: a hot key then is one row.
+    hits = kept if small else daily_counts(kept, key)
+    matched = hits.join(
         side,
-        on=[kept[key] == side["_cand_key"], kept["date"].eqNullSafe(side["_cand_date"])],
+        on=[hits[key] == side["_cand_key"], hits["date"].eqNullSafe(side["_cand_date"])],
         how="left_semi",
     )
-    top = top_n_per_day(daily_counts(matched, key), key, n)
+    top = top_n_per_day(daily_counts(matched, key) if small else matched, key, n)
     return top.select(key, "date", F.col("count").alias("est_count"))

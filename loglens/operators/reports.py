@@ -10,8 +10,8 @@ that stage would have a few dozen very uneven tasks. Instead the ranks are
 computed on the distinct (date, count) *levels*, which are few (a day with T
 hits has fewer than sqrt(2T) distinct counts), and joined back to the pairs on
 (date, count). For a top-N report only the levels ranked N or better are joined,
-at most N rows per day, so the join is a broadcast that AQE picks from the
-measured size; the pairs themselves are never shuffled by date or sorted.
+at most N rows per day, so AQE can turn the join into a broadcast once it has
+measured them.
 """
 
 from __future__ import annotations
@@ -168,13 +168,26 @@ def top_n_per_day(
     return ranked.orderBy(*report_order(key, date, chronological)) if ordered else ranked
 
 
+def folded_host(visitor: Column) -> Column:
+    """A host name without byte-order marks, and with A to Z in lower case."""
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    return F.translate(visitor, upper + "\ufeff", lower)
+
+
 def top_visitors(
     records: DataFrame,
     n: int = DEFAULT_TOP_N,
     window: WindowSpec | None = None,
     chronological: bool = False,
+    fold_case: bool = False,
 ) -> DataFrame:
-    """Top `n` visitors of each day by hits, over all statuses."""
+    """Top `n` visitors of each day by hits, over all statuses.
+
+    Visitors are exact text; with `fold_case` a host counts as one visitor
+    however it was logged (see `folded_host`).
+    """
+    if fold_case:
+        records = records.withColumn("visitor", folded_host(F.col("visitor")))
     return top_n_per_day(daily_visitor_hits(records), "visitor", n, window, chronological)
 
 

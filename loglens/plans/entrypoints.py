@@ -27,7 +27,7 @@ from loglens.plans.per_config import daily_reports_per_config
 from loglens.schema import DEFAULT_EXCLUDED_STATUSES, DEFAULT_TOP_N
 from loglens.sinks import csv as csv_sink
 from loglens.sinks import tables as table_sink
-from loglens.sources.logs import read_table, spread_lines
+from loglens.sources.logs import read_table
 from loglens.workdir import join_path, shared_dir
 
 N = DEFAULT_TOP_N
@@ -37,16 +37,11 @@ ID = ["source_file", "line_no"]
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log lines with their ids, for jobs that return or write per-line rows."""
-    lines = read_table(spark, data_dir, "log_lines").select("source_file", "line_no", "value")
-    return spread_lines(lines)
+    return read_table(spark, data_dir, "log_lines").select("source_file", "line_no", "value")
 
 
 def _values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line texts alone, for jobs that only count: the scan reads one column.
-
-    Counting aggregates within each task before any shuffle, so the scan is
-    used as it is, without spreading it first.
-    """
+    """The line texts alone, for jobs that only count: the scan reads one column."""
     return read_table(spark, data_dir, "log_lines").select("value")
 
 
@@ -59,8 +54,10 @@ def _caller_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_records")
 
 
-def _out(spark: SparkSession, name: str) -> str:
-    return join_path(shared_dir(spark), "loglens_outputs", name)
+def _out(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Output folder of a job, one for each data folder, so results of two don't mix."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return join_path(shared_dir(spark), "loglens_outputs", f"{name}_{tag}")
 
 
 # --- lines: tokens, classes, records and lines set aside -------------------
@@ -152,6 +149,18 @@ def top_urls_per_day_unfiltered(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.top_urls(_records(spark, data_dir), N, [])
 
 
+def top_visitors_per_day_case_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 visitors per day, host names compared without case or byte-order marks."""
+    return reports.top_visitors(_records(spark, data_dir), N, fold_case=True)
+
+
+def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per status per day: what each excluded status takes from the URL report."""
+    return reports.daily_counts(_records(spark, data_dir), "responseCode").select(
+        "date", "responseCode", "count"
+    )
+
+
 def approx_top_visitors_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate top 10 visitors per day."""
     return approx.approx_top_n_per_day(_records(spark, data_dir), "visitor", N)
@@ -197,7 +206,7 @@ def daily_report_per_config(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         read_table(spark, data_dir, "job_configs"),
         _values(spark, data_dir),
-        output_base=_out(spark, "daily_report_per_config"),
+        output_base=_out(spark, data_dir, "daily_report_per_config"),
         run_id="latest",
     )
 
@@ -206,28 +215,28 @@ def daily_report_per_config(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_visitors_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 10 visitors report written as one CSV file and read back."""
-    path = _out(spark, "top_visitors_report_csv")
+    path = _out(spark, data_dir, "top_visitors_report_csv")
     csv_sink.write_report(reports.top_visitors(_records(spark, data_dir), N), path)
     return csv_sink.read_report(spark, path, "visitor")
 
 
 def top_urls_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 10 URLs report written as one CSV file and read back."""
-    path = _out(spark, "top_urls_report_csv")
+    path = _out(spark, data_dir, "top_urls_report_csv")
     csv_sink.write_report(reports.top_urls(_records(spark, data_dir), N, EXCLUDED), path)
     return csv_sink.read_report(spark, path, "url")
 
 
 def corrupt_lines_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrupt-line texts written as one CSV file and read back."""
-    path = _out(spark, "corrupt_lines_csv")
+    path = _out(spark, data_dir, "corrupt_lines_csv")
     csv_sink.write_corrupt_lines(parsing.corrupt_lines(_values(spark, data_dir)), path)
     return csv_sink.read_corrupt_lines(spark, path)
 
 
 def write_records_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Access records written once as a Parquet table and read back."""
-    path = _out(spark, "access_records_table")
+    path = _out(spark, data_dir, "access_records_table")
     table_sink.write_records_table(_lines(spark, data_dir), path)
     return table_sink.read_records_table(spark, path).select(
         *ID, "visitor", "date", "method", "url", "responseCode"
@@ -239,20 +248,19 @@ def write_records_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report job over all log lines; returns lines per class."""
     return run_daily_reports(
-        spark, _values(spark, data_dir), _out(spark, "daily_report_job"),
+        spark, _values(spark, data_dir), _out(spark, data_dir, "daily_report_job"),
         n=N, exclude=EXCLUDED, write_corrupt=True, run_id="latest",
     )
 
 
-def daily_report_job_outputs(spark: SparkSession) -> OutputPaths:
+def daily_report_job_outputs(spark: SparkSession, data_dir: str) -> OutputPaths:
     """Where `daily_report_job` writes its three outputs."""
-    return OutputPaths.under(_out(spark, "daily_report_job"), N, "latest")
+    return OutputPaths.under(_out(spark, data_dir, "daily_report_job"), N, "latest")
 
 
 def incremental_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 10 visitors report kept current batch by batch of arriving files."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    state = _out(spark, f"incremental_daily_report_{tag}")
+    state = _out(spark, data_dir, "incremental_daily_report")
     return run_incremental_report(
         spark,
         read_table(spark, data_dir, "log_files").select("source_file", "received_at"),

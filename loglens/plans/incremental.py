@@ -57,7 +57,7 @@ def arrival_batches(manifest: DataFrame, interval_seconds: int = 3600) -> DataFr
 def run_incremental_report(
     spark: SparkSession,
     manifest: DataFrame,
-    lines_for: Callable[[list[str]], DataFrame],
+    lines_for: Callable[[DataFrame], DataFrame],
     state_dir: str,
     n: int = DEFAULT_TOP_N,
     interval_seconds: int = 3600,
@@ -67,7 +67,7 @@ def run_incremental_report(
     """Process every arrival batch not yet processed; return the current report.
 
     `manifest` lists files (`source_file`, `received_at`); `lines_for` returns
-    the lines (`value`) of the given file names. State lives under
+    the lines (`value`) of the files named in a table (`source_file`). State lives under
     `state_dir`: `processed` (file names by batch), `counts`, `report` (the
     current top-N visitors per day) and `staging`. `max_batches` stops after
     that many new batches, as an interrupted run would.
@@ -80,13 +80,15 @@ def run_incremental_report(
     def staging(batch_id: int, part: str) -> str:
         return join_path(state_dir, "staging", f"batch={batch_id}", part)
 
-    def apply_and_commit(batch_id: int, names: list[str]) -> None:
+    def apply_and_commit(batch_id: int) -> None:
         staged = spark.read.parquet(staging(batch_id, "counts"))
         replace_buckets(staged, counts_path)
         ranked = top_n_per_day(staged, "visitor", n, ordered=False)
         replace_buckets(ranked.withColumn("bucket", date_bucket(F.col("date"), buckets)), report_path)
-        spark.createDataFrame(
-            [(name, batch_id) for name in names], "source_file string, batch_id bigint"
+        # One file, so that one rename commits all names of the batch or none.
+        names = spark.read.parquet(staging(batch_id, "files"))
+        names.select("source_file", F.lit(batch_id).cast("bigint").alias("batch_id")).coalesce(
+            1
         ).write.mode("append").parquet(processed_path)
 
     def last_committed() -> tuple[DataFrame | None, int]:
@@ -100,8 +102,7 @@ def run_incremental_report(
     pending_id = last_id + 1
     if path_exists(spark, join_path(staging(pending_id, "counts"), "_SUCCESS")):
         # Staged before a stop but not committed: finish it as recorded.
-        files = spark.read.parquet(staging(pending_id, "files"))
-        apply_and_commit(pending_id, [r.source_file for r in files.collect()])
+        apply_and_commit(pending_id)
         done, last_id = last_committed()
 
     pending = arrival_batches(manifest, interval_seconds)
@@ -114,16 +115,16 @@ def run_incremental_report(
 
     for start in starts:
         batch_id = last_id + 1
-        # File names of one arrival interval.
-        names = [r.source_file for r in pending.filter(F.col("batch_start") == F.lit(start))
-                 .select("source_file").collect()]
-        spark.createDataFrame([(name,) for name in names], "source_file string").write.mode(
+        pending.filter(F.col("batch_start") == F.lit(start)).select("source_file").write.mode(
             "overwrite"
         ).parquet(staging(batch_id, "files"))
+        names = spark.read.parquet(staging(batch_id, "files"))
 
-        batch = daily_counts(parse_records(lines_for(names)), "visitor").withColumn(
+        # Lines are tokenised once; what follows reads the batch's own counts.
+        daily_counts(parse_records(lines_for(names)), "visitor").withColumn(
             "bucket", date_bucket(F.col("date"), buckets)
-        )
+        ).write.mode("overwrite").parquet(staging(batch_id, "batch"))
+        batch = spark.read.parquet(staging(batch_id, "batch"))
         # At most `buckets` values: which buckets this batch touches.
         touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
         merged = batch
@@ -134,7 +135,7 @@ def run_incremental_report(
             "overwrite"
         ).parquet(staging(batch_id, "counts"))
 
-        apply_and_commit(batch_id, names)
+        apply_and_commit(batch_id)
         # Committed: the staged copy this run made is no longer needed.
         remove_dir(spark, join_path(state_dir, "staging", f"batch={batch_id}"))
         last_id = batch_id
@@ -147,9 +148,6 @@ def run_incremental_report(
     return report.select("visitor", "date", "count", "dense_rank")
 
 
-def table_lines(lines: DataFrame) -> Callable[[list[str]], DataFrame]:
-    """`lines_for` over a table of lines with a `source_file` column.
-
-    The file names become an `IN` filter that Parquet scans push down.
-    """
-    return lambda names: lines.filter(F.col("source_file").isin(names))
+def table_lines(lines: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """`lines_for` over lines with a `source_file` column: a table, or the scan of a log folder."""
+    return lambda names: lines.join(names, "source_file", "left_semi")

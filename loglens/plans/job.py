@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -28,7 +29,7 @@ from loglens.schema import (
 )
 from loglens.sinks.csv import write_corrupt_lines, write_report
 from loglens.sources.logs import read_logs
-from loglens.workdir import join_path, new_run_id, remove_dir, shared_dir
+from loglens.workdir import join_path, new_run_id, remove_dir
 
 
 @dataclass(frozen=True)
@@ -163,7 +164,7 @@ def run_daily_reports(
     codes = normalize_codes(exclude)
     run_id = run_id or new_run_id()
     paths = OutputPaths.under(output_dir, n, run_id)
-    run_scratch = join_path(work_dir or shared_dir(spark), f"loglens_job_{run_id}")
+    run_scratch = join_path(work_dir or output_dir, f"_work_{run_id}_{uuid4().hex}")
     scratch = join_path(run_scratch, "aggregates")
 
     daily_aggregates(_as_lines(spark, source), column).write.mode("overwrite").parquet(scratch)

@@ -12,6 +12,7 @@ starts and get nothing.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -23,7 +24,7 @@ from loglens.plans.job import (
     OutputPaths, corrupt_texts, daily_aggregates, url_status_counts, visitor_counts,
 )
 from loglens.sinks.csv import write_corrupt_lines, write_report
-from loglens.workdir import join_path, new_run_id, shared_dir
+from loglens.workdir import join_path, new_run_id, remove_dir, shared_dir
 
 RESULT_SCHEMA = (
     "config_id bigint, report string, key string, date string, count bigint, dense_rank int"
@@ -115,7 +116,7 @@ def daily_reports_per_config(
         return spark.createDataFrame([], RESULT_SCHEMA)
 
     run_id = run_id or new_run_id()
-    scratch = join_path(work_dir or shared_dir(spark), f"loglens_configs_{run_id}")
+    scratch = join_path(work_dir or shared_dir(spark), f"loglens_configs_{run_id}_{uuid4().hex}")
     daily_aggregates(lines, column).write.mode("overwrite").parquet(join_path(scratch, "aggregates"))
     table = spark.read.parquet(join_path(scratch, "aggregates"))
 
@@ -147,4 +148,5 @@ def daily_reports_per_config(
     with ThreadPoolExecutor(max_workers=min(parallel_writes, len(accepted))) as pool:
         for done in [pool.submit(write_outputs, cfg) for cfg in accepted]:
             done.result()
+    remove_dir(spark, join_path(scratch, "aggregates"))
     return combined

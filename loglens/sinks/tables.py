@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
 from loglens.operators.parsing import parse_records
+from loglens.workdir import path_exists
 
 
 def write_records_table(lines: DataFrame, path: str, column: str = "value") -> None:
@@ -35,11 +36,18 @@ def date_bucket(date: Column, buckets: int = DATE_BUCKETS) -> Column:
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at `path`, or None when nothing has been written there."""
+    """The Parquet table at `path`, or None when nothing has been written there.
+
+    A folder without files counts as nothing; any other error is raised.
+    """
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
 
 
 def replace_buckets(df: DataFrame, path: str) -> None:

@@ -1,5 +1,5 @@
 """Inputs: log files and tables of log lines or records."""
 
-from loglens.sources.logs import LINE_BREAK, read_log_lines, read_logs, read_table, spread_lines
+from loglens.sources.logs import read_log_lines, read_logs, read_table
 
-__all__ = ["LINE_BREAK", "read_log_lines", "read_logs", "read_table", "spread_lines"]
+__all__ = ["read_log_lines", "read_logs", "read_table"]

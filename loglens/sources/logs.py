@@ -1,11 +1,9 @@
 """Reading access logs: raw log files on any Hadoop-compatible file system, or tables.
 
-Log files are read whole (`wholetext`) and cut into lines with native
-expressions. Reading whole files keeps a leading UTF-8 byte-order mark as part
-of the first line, as the log holds it, where Spark's line reader would drop
-it. It costs no parallelism for gzip, which cannot be split anyway: each
-file is one task, so a large input should arrive as many files, as rotated
-logs do. The codec follows the file extension.
+Files are read line by line, so memory doesn't depend on their size and plain
+files are split among tasks. Gzip can't be split: each file is one task, so a
+large input should arrive as many files, as rotated logs do. The codec follows
+the file extension.
 """
 
 from __future__ import annotations
@@ -17,9 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from loglens.schema import LINES_SCHEMA
 
-# A line ends at "\r\n", "\n" or "\r", as in Hadoop's line reader.
-LINE_BREAK = r"\r\n|\r|\n"
-
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
@@ -56,23 +51,17 @@ def read_logs(
     paths: str | Iterable[str],
     recursive: bool = True,
     repair_utf8: bool = True,
-    whole_files: bool = True,
     glob: str | None = None,
 ) -> DataFrame:
     """One row per line of every plain or gzip log file under `paths`.
 
     Returns `source_file` (the file's path relative to the given folder it
-    lies under), `line_no` (1-based within the file) and `value` (the line
-    without its line break). Nothing is trimmed; empty files give no rows.
-    With `repair_utf8` an invalid UTF-8 byte sequence becomes U+FFFD, as a
-    JVM string reader would decode it.
-
-    A whole file is held as one string while it is cut into lines, so a file
-    must stay below 2 GB once decompressed. For larger files pass
-    `whole_files=False`: Spark's line reader then streams each file (and
-    splits plain ones), but it drops a leading byte-order mark and gives no
-    line numbers (`line_no` is null). `glob` keeps only files whose name
-    matches it, such as `access*.log*`.
+    lies under) and `value` (the line without its line break: `\\r\\n`, `\\n` or
+    `\\r`). A UTF-8 byte-order mark at the very start of a file is dropped;
+    nothing else is trimmed, and empty files give no rows. With `repair_utf8`
+    an invalid UTF-8 byte sequence becomes U+FFFD, as a JVM string reader would
+    decode it. `glob` keeps only files whose name matches it, such as
+    `access*.log*`.
     """
     roots = [paths] if isinstance(paths, str) else list(paths)
     reader = spark.read
@@ -80,45 +69,11 @@ def read_logs(
         reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if not whole_files:
-        value = F.make_valid_utf8("value") if repair_utf8 else F.col("value")
-        return reader.text(roots).select(
-            _relative_to(_path_part(F.col("_metadata.file_path")), roots).alias("source_file"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            value.alias("value"),
-        )
-    files = reader.text(roots, wholetext=True).select(
+    value = F.make_valid_utf8("value") if repair_utf8 else F.col("value")
+    return reader.text(roots).select(
         _relative_to(_path_part(F.col("_metadata.file_path")), roots).alias("source_file"),
-        F.col("value").alias("content"),
-    ).filter(F.col("content") != F.lit(""))
-    content = F.col("content")
-    if repair_utf8:
-        content = F.make_valid_utf8(content)
-    # One terminator at the very end closes the last line instead of opening a new one.
-    body = F.regexp_replace(content, r"(\r\n|\r|\n)\z", "")
-    lines = files.select(
-        "source_file", F.posexplode(F.split(body, LINE_BREAK)).alias("pos", "value")
+        value.alias("value"),
     )
-    return lines.select(
-        "source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"
-    )
-
-
-def spread_lines(lines: DataFrame, keys: Iterable[str] = ("source_file", "line_no")) -> DataFrame:
-    """Spread a scan of fewer splits than cores over every core.
-
-    A small table stored in a few large row groups is read by as few tasks,
-    and tokenising is CPU work, so the lines are hash-partitioned by `keys`
-    (round-robin when there are none, which keeps the scan down to the
-    columns used) across the session's default parallelism. A scan that
-    already has at least that many splits, as any large input does, is
-    returned unchanged: raw lines are never shuffled at scale.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    keys = list(keys)
-    return lines.repartition(cores, *keys) if keys else lines.repartition(cores)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -38,7 +38,7 @@ from loglens.schema import (
     DEFAULT_EXCLUDED_STATUSES, DEFAULT_TOP_N, LINE_CLASSES, LINES_SCHEMA, PARSED,
 )
 from loglens.sinks.tables import DATE_BUCKETS, date_bucket, read_or_none, replace_buckets
-from loglens.workdir import join_path, remove_dir
+from loglens.workdir import join_path, path_exists, remove_dir
 
 
 def read_line_stream(
@@ -112,14 +112,17 @@ def start_line_class_counts(
 def fold_running_totals(
     updates: DataFrame, key: str | list[str], state_dir: str, batch_id: int,
     buckets: int = DATE_BUCKETS,
-) -> tuple[DataFrame, str | None]:
+) -> tuple[DataFrame, str]:
     """Fold updated running totals into the bucketed counts table under `state_dir`.
 
     `updates` holds the new total `count` of every (key..., date) a
     micro-batch changed; `key` is one key column or several. Rows of the touched buckets that were not updated are kept, the
     updated ones are replaced. Returns the full counts of the touched buckets,
-    to rank them, and the staging folder they were read from (None when the
-    table was new and nothing had to be merged).
+    to rank them, and the staging folder they were read from.
+
+    The merged buckets are staged in full before the table is touched. When a
+    stopped micro-batch runs again, what it had staged is applied as it is: the
+    table itself may have lost a bucket half-way.
     """
     spark = updates.sparkSession
     keys = [key] if isinstance(key, str) else list(key)
@@ -127,26 +130,31 @@ def fold_running_totals(
         "bucket", date_bucket(F.col("date"), buckets)
     )
     counts_path = join_path(state_dir, "counts")
-    existing = read_or_none(spark, counts_path)
-    if existing is None:
-        replace_buckets(updates, counts_path)
-        return updates, None
+    staged_path = join_path(state_dir, "staging", f"batch={batch_id}")
+    if not path_exists(spark, join_path(staged_path, "_SUCCESS")):
+        existing = read_or_none(spark, counts_path)
+        merged = updates if existing is None else _merge_totals(existing, updates, [*keys, "date"])
+        merged.write.mode("overwrite").parquet(staged_path)
+    else:
+        updates.count()  # the query's own state only moves on when its micro-batch has run
+    staged = spark.read.schema(updates.schema).parquet(staged_path)
+    replace_buckets(staged, counts_path)
+    return staged, staged_path
+
+
+def _merge_totals(existing: DataFrame, updates: DataFrame, names: list[str]) -> DataFrame:
+    """The touched buckets of `existing`, with updated totals in place of the old ones."""
     # At most `buckets` rows, so the broadcast is bounded; the semi-join on the
     # partition column lets dynamic partition pruning skip untouched buckets.
     touched = F.broadcast(updates.select("bucket").distinct())
     old = existing.join(touched, "bucket", "left_semi")
-    names = [*keys, "date"]
     changed = updates.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(names)])
     kept = old.join(
         changed,
         on=[old[c].eqNullSafe(changed[f"_k{i}"]) for i, c in enumerate(names)],
         how="left_anti",
     )
-    staged_path = join_path(state_dir, "staging", f"batch={batch_id}")
-    kept.unionByName(updates).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    replace_buckets(staged, counts_path)
-    return staged, staged_path
+    return kept.unionByName(updates)
 
 
 def _publish_top_n(updates: DataFrame, key: str, n: int, state_dir: str, report_path: str,
@@ -155,8 +163,7 @@ def _publish_top_n(updates: DataFrame, key: str, n: int, state_dir: str, report_
     folded, staged_path = fold_running_totals(updates, key, state_dir, batch_id)
     ranked = top_n_per_day(folded.drop("bucket"), key, n, ordered=False)
     replace_buckets(ranked.withColumn("bucket", date_bucket(F.col("date"))), report_path)
-    if staged_path is not None:
-        remove_dir(updates.sparkSession, staged_path)
+    remove_dir(updates.sparkSession, staged_path)
 
 
 def start_top_n(
@@ -218,11 +225,8 @@ def _job_counts(lines: DataFrame, codes: list[str]) -> DataFrame:
     return hits.groupBy("h.kind", "h.key", "h.date").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _publish_reports(updates: DataFrame, n: int, state_dir: str, reports_path: str,
-                     batch_id: int) -> None:
-    """Fold visitor and URL totals together and re-rank the touched days of both."""
-    folded, staged_path = fold_running_totals(updates, ["kind", "key"], state_dir, batch_id)
-    counts = folded.drop("bucket")
+def _publish_reports(counts: DataFrame, n: int, reports_path: str) -> None:
+    """Rank the touched days of both reports and replace them."""
     groups = ["kind", "date"]
     levels = count_levels(counts, groups).filter(F.col("dense_rank") <= n)
     ranked = join_levels(counts, levels, groups)
@@ -233,8 +237,6 @@ def _publish_reports(updates: DataFrame, n: int, state_dir: str, reports_path: s
     rows.hint("rebalance", "kind", "bucket").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("kind", "bucket").parquet(reports_path)
-    if staged_path is not None:
-        remove_dir(updates.sparkSession, staged_path)
 
 
 def start_daily_report_job(
@@ -270,25 +272,23 @@ def start_daily_report_job(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            kind = F.col("kind")
-            # At most four rows: the new totals of the classes that changed.
-            changed = {r.key: r["count"] for r in batch.filter(kind == _CLASS).collect()}
-            previous = read_or_none(batch.sparkSession, paths["line_class_counts"])
-            totals = {cls: 0 for cls in LINE_CLASSES}
-            if previous is not None:
-                totals.update({r.line_class: r.lines for r in previous.collect()})
-            totals.update(changed)
+            folded, staged_path = fold_running_totals(batch, ["kind", "key"], state_dir, batch_id)
+            counts, kind = folded.drop("bucket"), F.col("kind")
+            # At most four rows. Every micro-batch changes a class, so all of them are here.
+            totals = {r.key: r["count"] for r in counts.filter(kind == _CLASS).collect()}
             class_rows = batch.sparkSession.createDataFrame(
-                [(cls, int(totals[cls])) for cls in LINE_CLASSES], "line_class string, lines bigint"
+                [(cls, int(totals.get(cls, 0))) for cls in LINE_CLASSES],
+                "line_class string, lines bigint",
             )
-            reports = batch.filter(kind.isin(_VISITOR, _URL))
+            reports = counts.filter(kind.isin(_VISITOR, _URL))
             jobs = [
-                lambda: _publish_reports(reports, n, state_dir, paths["reports"], batch_id),
+                lambda: _publish_reports(reports, n, paths["reports"]),
                 lambda: _overwrite(class_rows, paths["line_class_counts"]),
             ]
             with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
                 for done in [pool.submit(job) for job in jobs]:
                     done.result()
+            remove_dir(batch.sparkSession, staged_path)
         finally:
             batch.unpersist()
 

@@ -58,5 +58,4 @@ def test_hot_key_and_long_tail(spark):
     df = spark.createDataFrame([(k, d, "GET", "/", "200") for k, d in rows],
                                "visitor string, date string, method string, url string, responseCode string")
     exact = _exact(df.collect(), "visitor", None)
-    _check(approx_top_n_per_day(df.repartition(8), "visitor", 10, candidates=50,
-                                tracked_items=512).collect(), exact)
+    _check(approx_top_n_per_day(df.repartition(8), "visitor", 10, tracked_items=512).collect(), exact)

@@ -53,3 +53,31 @@ def test_stop_between_staging_and_commit_counts_nothing_twice(spark, tmp_dir, mo
     monkeypatch.setattr(DataFrameWriter, "parquet", real_parquet)
     done = run_incremental_report(spark, files, table_lines(lines), state)
     assert oracle.diff(oracle.rows(done), expected) == ""
+
+
+def test_stop_in_the_middle_of_a_commit_counts_no_file_twice(spark, tmp_dir, monkeypatch):
+    import pytest
+    from loglens.plans import incremental
+
+    line = 'h{} - - [03/Mar/2025:01:02:03 -0500] "GET / HTTP/1.0" 200 1'
+    lines = spark.createDataFrame([(f"f{i}", line.format(i % 2)) for i in range(6)], "source_file string, value string")
+    files = spark.createDataFrame([(f"f{i}", None) for i in range(6)], "source_file string, received_at timestamp")
+    state = f"{tmp_dir}/state"
+    good, calls = incremental.replace_buckets, []
+
+    def failing(df, path):
+        calls.append(path)
+        if len(calls) == 2:  # counts are replaced, the report isn't, no name is committed
+            raise OSError("made-up stop")
+        good(df, path)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "replace_buckets", failing)
+        with pytest.raises(OSError):
+            incremental.run_incremental_report(spark, files, table_lines(lines), state)
+    for _ in range(2):
+        done = incremental.run_incremental_report(spark, files, table_lines(lines), state)
+        assert sorted(tuple(r)[:3] for r in done.collect()) == [
+            ("h0", "03/Mar/2025", 3), ("h1", "03/Mar/2025", 3)]
+    names = spark.read.parquet(f"{state}/processed")
+    assert names.count() == 6 and len(names.inputFiles()) == 1

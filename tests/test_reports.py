@@ -9,24 +9,15 @@ import pytest
 
 from loglens.operators import parsing, reports
 
-DAY = "28/Jul/1995"
+def hit(visitor, url, status="200", protocol=" HTTP/1.0"):
+    return f'{visitor} - - [03/Mar/2025:06:07:08 -0500] "GET {url}{protocol}" {status} 77'
 
 
-def line(host, time, url, status, size, protocol=True):
-    request = f'"GET {url} HTTP/1.0"' if protocol else f'"GET {url}"'
-    return f"{host} - - [{DAY}:{time} -0400] {request} {status} {size}"
-
-
-FIVE = [
-    line("129.48.125.52", "11:38:24", "/history/test/images/test-small.gif", 200, 9630),
-    line("129.48.125.52", "11:38:24", "/images/newll.gif", 200, 1204),
-    line("n1123209.new.example", "11:38:29", "/images/newlogo-medium.gif", 200, 5866),
-    line("129.48.125.52", "11:38:24", "/history/test/images/test-small.gif", 200, 9630, protocol=False),
-    line("129.48.125.52", "11:38:24", "/images/newll.gif", 404, 1204, protocol=False),
-]
-TWO_MORE = [
-    line("n1123209.new.example", "11:38:30", "/images/newlogo-medium.gif", 200, 5866),
-    line("third.example", "11:38:31", "/index.html", 200, 100),
+# Two visitors tie on the second day place; /menu falls behind /map once 404 is left out.
+MORNING = [
+    hit("kiosk.test", "/map"), hit("kiosk.test", "/menu"), hit("kiosk.test", "/menu", "404"),
+    hit("tablet.test", "/map", protocol=""), hit("tablet.test", "/menu", "404", protocol=""),
+    hit("wall.test", "/map"), hit("wall.test", "/hours", "304"),
 ]
 
 
@@ -39,29 +30,26 @@ def triples(df, key):
     return [(r[key], r["count"], r["dense_rank"]) for r in df.collect()]
 
 
-def test_five_lines(spark):
-    recs = records(spark, FIVE)
+def test_both_line_layouts_count_together_and_ties_share_a_rank(spark):
+    recs = records(spark, MORNING)
+    assert triples(reports.top_visitors(recs, 1), "visitor") == [("kiosk.test", 3, 1)]
     assert triples(reports.top_visitors(recs, 2), "visitor") == [
-        ("129.48.125.52", 4, 1), ("n1123209.new.example", 1, 2)]
-    assert triples(reports.top_urls(recs, 2, ["404", "400"]), "url") == [
-        ("/history/test/images/test-small.gif", 2, 1),
-        ("/images/newll.gif", 1, 2),
-        ("/images/newlogo-medium.gif", 1, 2)]
-    assert triples(reports.top_urls(recs, 2, []), "url") == [
-        ("/history/test/images/test-small.gif", 2, 1),
-        ("/images/newll.gif", 2, 1),
-        ("/images/newlogo-medium.gif", 1, 2)]
-
-
-def test_seven_lines(spark):
-    recs = records(spark, FIVE + TWO_MORE)
-    assert [c for _k, c, _r in triples(reports.top_visitors(recs, 2), "visitor")] == [4, 2]
-    filtered = triples(reports.top_urls(recs, 2, ["404", "400"]), "url")
-    assert [c for _k, c, _r in filtered] == [2, 2, 1, 1]
-    assert filtered[0][0] == "/history/test/images/test-small.gif"
-    unfiltered = triples(reports.top_urls(recs, 2, []), "url")
-    assert [c for _k, c, _r in unfiltered] == [2, 2, 2, 1]
-    assert unfiltered[0][0] == "/history/test/images/test-small.gif"
+        ("kiosk.test", 3, 1), ("tablet.test", 2, 2), ("wall.test", 2, 2)]
+
+
+def test_excluded_statuses_change_the_url_ranking(spark):
+    recs = records(spark, MORNING)
+    assert triples(reports.top_urls(recs, 3, []), "url") == [
+        ("/map", 3, 1), ("/menu", 3, 1), ("/hours", 1, 2)]
+    assert triples(reports.top_urls(recs, 3, ["404"]), "url") == [
+        ("/map", 3, 1), ("/hours", 1, 2), ("/menu", 1, 2)]
+
+
+def test_folded_hosts_are_one_visitor(spark):
+    recs = records(spark, [hit("Kiosk.TEST", "/"), hit("\ufeffkiosk.test", "/"), hit("ÄB.test", "/")])
+    assert triples(reports.top_visitors(recs, 5, fold_case=True), "visitor") == [
+        ("kiosk.test", 2, 1), ("Äb.test", 1, 2)]
+    assert len(triples(reports.top_visitors(recs, 5), "visitor")) == 3
 
 
 def _hits(spark, spec):

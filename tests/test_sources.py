@@ -19,7 +19,7 @@ def _write(root, name, data: bytes, gz=False):
 
 
 def _lines(spark, root):
-    return sorted((r.source_file, r.line_no, r.value) for r in read_logs(spark, root).collect())
+    return sorted((r.source_file, r.value) for r in read_logs(spark, root).collect())
 
 
 def test_plain_and_gzip_files_with_any_line_ending(spark, tmp_dir):
@@ -27,23 +27,27 @@ def test_plain_and_gzip_files_with_any_line_ending(spark, tmp_dir):
     _write(tmp_dir, "www2/b.log.gz", b"five\nsix\n", gz=True)
     _write(tmp_dir, "c.log", b"\n\nlast  \n")
     assert _lines(spark, tmp_dir) == [
-        ("c.log", 1, ""), ("c.log", 2, ""), ("c.log", 3, "last  "),
-        ("www1/a.log", 1, "one"), ("www1/a.log", 2, "two"), ("www1/a.log", 3, "three"),
-        ("www1/a.log", 4, "four"),
-        ("www2/b.log.gz", 1, "five"), ("www2/b.log.gz", 2, "six"),
+        ("c.log", ""), ("c.log", ""), ("c.log", "last  "),
+        ("www1/a.log", "one"), ("www1/a.log", "two"), ("www1/a.log", "three"),
+        ("www1/a.log", "four"),
+        ("www2/b.log.gz", "five"), ("www2/b.log.gz", "six"),
     ]
 
 
-def test_byte_order_mark_stays_and_empty_files_give_nothing(spark, tmp_dir):
-    _write(tmp_dir, "bom.log.gz", "﻿h - -\nx\n".encode(), gz=True)
+def test_first_byte_order_mark_goes_and_empty_files_give_nothing(spark, tmp_dir):
+    _write(tmp_dir, "bom.log.gz", "﻿h - -\n﻿x\n".encode(), gz=True)
+    _write(tmp_dir, "two.log", "﻿﻿y\n".encode())
+    _write(tmp_dir, "only.log", "﻿\nz\n".encode())
     _write(tmp_dir, "empty.log", b"")
     _write(tmp_dir, "empty.log.gz", b"", gz=True)
-    assert _lines(spark, tmp_dir) == [("bom.log.gz", 1, "﻿h - -"), ("bom.log.gz", 2, "x")]
+    assert _lines(spark, tmp_dir) == [
+        ("bom.log.gz", "h - -"), ("bom.log.gz", "﻿x"),
+        ("only.log", ""), ("only.log", "z"), ("two.log", "﻿y")]
 
 
 def test_invalid_utf8_becomes_replacement_character(spark, tmp_dir):
     _write(tmp_dir, "bad.log", b"a\xffb\n")
-    assert _lines(spark, tmp_dir) == [("bad.log", 1, "a�b")]
+    assert _lines(spark, tmp_dir) == [("bad.log", "a�b")]
 
 
 def test_several_folders_and_uri_paths(spark, tmp_dir):
@@ -55,14 +59,7 @@ def test_several_folders_and_uri_paths(spark, tmp_dir):
 
 def test_tabs_and_control_characters_are_kept(spark, tmp_dir):
     _write(tmp_dir, "t.log", b" a\tb \x01\n")
-    assert _lines(spark, tmp_dir) == [("t.log", 1, " a\tb \x01")]
-
-
-def test_line_reader_mode_streams_lines(spark, tmp_dir):
-    _write(tmp_dir, "big.log.gz", b"one\ntwo\n", gz=True)
-    df = read_logs(spark, tmp_dir, whole_files=False)
-    assert sorted((r.source_file, r.line_no, r.value) for r in df.collect()) == [
-        ("big.log.gz", None, "one"), ("big.log.gz", None, "two")]
+    assert _lines(spark, tmp_dir) == [("t.log", " a\tb \x01")]
 
 
 def test_glob_keeps_matching_files_only(spark, tmp_dir):
@@ -75,16 +72,6 @@ def test_file_names_with_spaces_plus_and_a_single_file_path(spark, tmp_dir):
     _write(tmp_dir, "d/a b+c.log", b"x\n")
     _write(tmp_dir, "d/100%.log.gz", b"y\n", gz=True)
     assert _lines(spark, os.path.join(tmp_dir, "d")) == [
-        ("100%.log.gz", 1, "y"), ("a b+c.log", 1, "x")]
+        ("100%.log.gz", "y"), ("a b+c.log", "x")]
     single = read_logs(spark, os.path.join(tmp_dir, "d", "a b+c.log"))
     assert [(r.source_file, r.value) for r in single.collect()] == [("a b+c.log", "x")]
-
-
-def test_spread_lines_leaves_a_wide_scan_alone(spark):
-    from loglens.sources import spread_lines
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(1000).selectExpr("id AS line_no", "'f' AS source_file").repartition(cores + 2)
-    assert spread_lines(wide) is wide
-    narrow = wide.coalesce(1)
-    assert spread_lines(narrow).rdd.getNumPartitions() == cores

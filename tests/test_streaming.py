@@ -95,3 +95,55 @@ def test_folding_totals_is_idempotent_and_replaces(spark, tmp_dir):
     fold_running_totals(second, "visitor", state, 1)
     got = sorted(map(tuple, read_bucketed(spark, os.path.join(state, "counts")).collect()), key=repr)
     assert got == sorted([("a", "d1", 2), ("b", "d1", 4), ("a", "d2", 5), (None, "d3", 2)], key=repr)
+
+
+def test_replay_after_a_lost_bucket_applies_what_was_staged(spark, tmp_dir):
+    from loglens.sinks.tables import replace_buckets
+    from loglens.streaming import reports as streaming
+
+    schema = "visitor string, date string, count bigint"
+    state = f"{tmp_dir}/state"
+    first = spark.createDataFrame([("a", "d1", 5), ("b", "d1", 2)], schema)
+    streaming.fold_running_totals(first, "visitor", state, 0)
+    second = spark.createDataFrame([("a", "d1", 7)], schema)
+    streaming.fold_running_totals(second, "visitor", state, 1)
+    # A stop between deleting a bucket and writing it anew leaves the table without it.
+    other = spark.createDataFrame([("x", "d1", 1)], schema).withColumn(
+        "bucket", streaming.date_bucket(streaming.F.col("date")))
+    replace_buckets(other, f"{state}/counts")
+    streaming.fold_running_totals(second, "visitor", state, 1)
+    rows = spark.read.parquet(f"{state}/counts").select("visitor", "count").collect()
+    assert sorted(map(tuple, rows)) == [("a", 7), ("b", 2)]
+
+
+def test_class_counts_survive_a_failed_write(spark, tmp_dir, monkeypatch):
+    import pytest
+    from loglens.streaming import reports as streaming
+
+    lines = f"{tmp_dir}/lines"
+    schema = "value string"
+    spark.createDataFrame([("too short",)] * 5, schema).write.mode("append").parquet(lines)
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(lines)
+        for query in streaming.start_daily_report_job(stream, f"{tmp_dir}/out", f"{tmp_dir}/cp", available_now=True):
+            query.awaitTermination()
+
+    def counts():
+        table = spark.read.parquet(f"{tmp_dir}/out/line_class_counts")
+        return {r.line_class: r.lines for r in table.collect()}
+
+    run()
+    spark.createDataFrame([("1 2 3 4 5 6 7 8 9 10 11",)] * 2, schema).write.mode("append").parquet(lines)
+    good = streaming._overwrite
+
+    def failing(df, path):
+        good(df.limit(0), path)
+        raise OSError("made-up failure in the middle of a write")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(streaming, "_overwrite", failing)
+        with pytest.raises(Exception):
+            run()
+    run()
+    assert counts() == {"short": 5, "overlong": 2, "invalid": 0, "parsed": 0}

@@ -153,8 +153,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     """
     groups = group_near_duplicates(docs, shingle_words)
     kept = groups.select(F.col("component_id").alias("kept_id")).distinct()
-    own = docs["doc_id"]
-    stays = docs.join(kept, own.eqNullSafe(kept["kept_id"]), "left_semi")
-    row = F.struct(*[stays[c] for c in docs.columns])
-    one = stays.groupBy(own).agg(F.min_by(row, F.xxhash64(stays["text"])).alias("row"))
-    return one.select("row.*")
+
+    def one_each(rows: DataFrame) -> DataFrame:
+        row = F.struct(*[rows[c] for c in docs.columns])
+        return rows.groupBy(rows["doc_id"]).agg(F.min_by(row, F.xxhash64(rows["text"])).alias("row"))
+
+    # An ordinary equality leaves rows where the grouping needs them: texts move once.
+    named = one_each(docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi"))
+    nameless = one_each(docs.filter(docs["doc_id"].isNull()))
+    alone = nameless.join(kept.filter("kept_id is null"), F.lit(True), "left_semi")
+    return named.union(alone).select("row.*")

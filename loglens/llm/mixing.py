@@ -24,7 +24,10 @@ from loglens.llm.hashing import mix, word_hashes
 from loglens.llm.store import Scratch
 
 #: Words are hashed to this many features.
-FEATURES = 1 << 16
+FEATURES = 1 << 18
+#: Only words so many times more or less common in a domain than overall tell domains apart.
+#: Weaker differences are mostly chance, and would add up over a long text.
+LEAST_RATIO = 2.0
 #: Weight of the corpus-wide word shares in each domain's own, in words.
 SMOOTHING = 2000.0
 #: No document is repeated more often than this.
@@ -46,18 +49,18 @@ class DomainClassifier:
 
     domains: list[str]
     log_prior: np.ndarray
-    log_share: np.ndarray  # domains x features
+    log_ratio: np.ndarray  # of a feature's share in the domain to its share overall
 
     def posteriors(self, text: bytes) -> tuple[int, np.ndarray]:
         """Words of a text, and its probability for each domain."""
         n, present = _features(text)
-        score = self.log_prior + self.log_share[:, present].sum(axis=1)
+        score = self.log_prior + self.log_ratio[:, present].sum(axis=1)
         weight = np.exp(score - score.max())
         return n, weight / weight.sum()
 
 
 def train_domain_classifier(labelled: DataFrame) -> DomainClassifier:
-    """Learn from all rows of `labelled` (text, domain); rows without a domain don't count.
+    """Learn from all distinct rows of `labelled` (text, domain); rows without a domain don't count.
 
     Tasks add up their texts per domain first. What reaches the driver is a
     count for each domain and feature, whatever the number of rows.
@@ -77,7 +80,11 @@ def train_domain_classifier(labelled: DataFrame) -> DomainClassifier:
                 names=["domain", "feature", "n"],
             )
 
-    rows = labelled.filter("domain is not null").select("domain", F.col("text").cast("binary"))
+    # Copies of a text count once, or their words would stand for their whole domain.
+    distinct = labelled.filter("domain is not null").groupBy("domain", F.xxhash64("text").alias("copy")).agg(
+        F.first("text").alias("text")
+    )
+    rows = distinct.select("domain", F.col("text").cast("binary"))
     found = (
         rows.mapInArrow(count, "domain string, feature bigint, n bigint")
         .groupBy("domain", "feature").agg(F.sum("n").alias("n")).toPandas()
@@ -90,7 +97,9 @@ def train_domain_classifier(labelled: DataFrame) -> DomainClassifier:
     texts, words = counts[:, FEATURES], counts[:, :FEATURES]
     overall = (words.sum(axis=0) + 0.5) / (words.sum() + 0.5 * FEATURES)
     share = (words + SMOOTHING * overall) / (words.sum(axis=1, keepdims=True) + SMOOTHING)
-    return DomainClassifier(domains, np.log(texts / texts.sum()), np.log(share).astype(np.float32))
+    ratio = np.log(share / overall)
+    ratio[np.abs(ratio) < np.log(LEAST_RATIO)] = 0
+    return DomainClassifier(domains, np.log(texts / texts.sum()), ratio.astype(np.float32))
 
 
 @dataclass
@@ -143,8 +152,8 @@ def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float])
 
     `weights` gives each domain's wanted share of the tokens; a domain it leaves
     out gets none. The total is set so that the domain of the largest weight
-    keeps all its tokens and 5% more. When rates between 0 and the maximum can't
-    reach the targets, the result comes as near as they allow.
+    keeps all its tokens and 5% more, and no domain gets more than the highest rate
+    gives. When rates can't reach the targets, the result comes as near as they allow.
     """
     rates = Rates()
     share = np.array([weights.get(d, 0.0) for d in domains])
@@ -154,7 +163,7 @@ def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float])
     if not everything:
         return rates
     main = int(np.argmax(share))
-    target = 1.05 * sums[0][main] / share[main] * share
+    target = np.minimum(1.05 * sums[0][main] / share[main] * share, rates.max_rate * sums[0])
     rates.step = 1.0 / max(np.linalg.eigvalsh(sums[2:] / everything)[-1], 1e-12)
     for _ in range(MAX_PASSES):
         if np.abs(sums[0] - target).max() <= TOLERANCE * everything:

@@ -36,6 +36,17 @@ PAIR_WEIGHT = 0.1
 END = np.uint64(0x0E0D)
 
 
+#: Texts handled at once, which bounds a worker's memory.
+TEXTS_AT_ONCE = 2_000
+
+
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches; empty ones are left out."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the tokens of all texts in a row, and where each text begins."""
     found = []
@@ -58,7 +69,7 @@ def _counted(keys: np.ndarray) -> pa.RecordBatch:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _few(batches):
         yield _counted(_tokens(batch[0])[0])
 
 
@@ -134,12 +145,11 @@ def _frequent_pairs(frequent):
     """Count pairs of two words that reach the unit: no other pair can reach it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             tokens, _ = _tokens(batch[0])
-            if len(tokens):
-                often = frequent.value.of(tokens) > 0
-                both = often & np.append(True, often[:-1])
-                yield _counted(_pairs(tokens)[both])
+            often = frequent.value.of(tokens) > 0
+            both = often & np.append(True, often[:-1])
+            yield _counted(_pairs(tokens)[both])
 
     return count
 
@@ -215,9 +225,7 @@ def _score(frequent, model):
     """Each text's score, and what the frequent words give to the other columns."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _few(batches):
             tokens, starts = _tokens(batch[0])
             counts = frequent.value.of(tokens)
             known = counts > 0

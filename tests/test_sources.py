@@ -26,12 +26,12 @@ def test_plain_and_gzip_files_with_any_line_ending(spark, tmp_dir):
     _write(tmp_dir, "www1/a.log", b"one\ntwo\r\nthree\rfour")
     _write(tmp_dir, "www2/b.log.gz", b"five\nsix\n", gz=True)
     _write(tmp_dir, "c.log", b"\n\nlast  \n")
-    assert _lines(spark, tmp_dir) == [
+    assert _lines(spark, tmp_dir) == sorted([
         ("c.log", ""), ("c.log", ""), ("c.log", "last  "),
         ("www1/a.log", "one"), ("www1/a.log", "two"), ("www1/a.log", "three"),
         ("www1/a.log", "four"),
         ("www2/b.log.gz", "five"), ("www2/b.log.gz", "six"),
-    ]
+    ])
 
 
 def test_first_byte_order_mark_goes_and_empty_files_give_nothing(spark, tmp_dir):

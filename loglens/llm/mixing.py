@@ -4,10 +4,11 @@ A classifier learned from a labelled table gives each document a probability
 for every domain. Each document then gets a rate, how often it should appear:
 0 leaves it out, 2 repeats it. The rates are fitted by least squares, so that
 the expected tokens of each domain (rate times tokens times probability, summed
-over all documents) match the targets. Every step of the projected gradient is
-one distributed pass that returns a few sums. A document's rate follows from its
-probabilities and the gradients so far, so nothing per document is kept between
-passes, and a lost task simply runs again.
+over all documents) match the targets. Each domain's error is divided by the
+tokens that can still move, so small domains settle as fast as large ones. Every
+step of the projected gradient is one distributed pass that returns a few sums.
+A document's rate follows from its probabilities and the gradients so far, so
+nothing per document is kept between passes, and a lost task simply runs again.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 
@@ -87,13 +89,14 @@ def train_domain_classifier(labelled: DataFrame) -> DomainClassifier:
     rows = distinct.select("domain", F.col("text").cast("binary"))
     found = (
         rows.mapInArrow(count, "domain string, feature bigint, n bigint")
-        .groupBy("domain", "feature").agg(F.sum("n").alias("n")).toPandas()
+        .groupBy("domain", "feature").agg(F.sum("n").alias("n")).toArrow()
     )
-    if found.empty:
+    if not found.num_rows:
         raise ValueError("no labelled rows to learn domains from")
-    domains = sorted(found["domain"].unique())
+    domains = sorted(pc.unique(found["domain"]).to_pylist())
     counts = np.zeros((len(domains), FEATURES + 1))
-    counts[found["domain"].map(domains.index), found["feature"]] = found["n"]
+    row = pc.index_in(found["domain"], pa.array(domains, found["domain"].type)).to_numpy()
+    counts[row, found["feature"].to_numpy()] = found["n"].to_numpy()
     texts, words = counts[:, FEATURES], counts[:, :FEATURES]
     overall = (words.sum(axis=0) + 0.5) / (words.sum() + 0.5 * FEATURES)
     share = (words + SMOOTHING * overall) / (words.sum(axis=1, keepdims=True) + SMOOTHING)
@@ -104,47 +107,42 @@ def train_domain_classifier(labelled: DataFrame) -> DomainClassifier:
 
 @dataclass
 class Rates:
-    """How rates follow from probabilities: the gradients of all passes, and their step size."""
+    """How rates follow from probabilities: the gradients of all passes."""
 
-    step: float = 1.0
     gradients: list[np.ndarray] = field(default_factory=list)
     max_rate: float = MAX_RATE
 
-    def of(self, posteriors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rates of documents (rows), and the points from which the next step starts."""
-        rate = ahead = np.ones(len(posteriors))
-        momentum = 1.0
+    def of(self, posteriors: np.ndarray) -> np.ndarray:
+        """Rates of documents (rows)."""
+        rate = np.ones(len(posteriors))
         for gradient in self.gradients:
-            moved = np.clip(ahead - self.step * (posteriors @ gradient), 0.0, self.max_rate)
-            after = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
-            ahead = moved + (momentum - 1) / after * (moved - rate)
-            rate, momentum = moved, after
-        return rate, ahead
+            rate = np.clip(rate - posteriors @ gradient, 0.0, self.max_rate)
+        return rate
 
 
 def _totals(members: DataFrame, rates: Rates, n_domains: int) -> np.ndarray:
-    """Sums over all documents: expected tokens by domain at the rates and at the points ahead,
-    and the products of probabilities, weighted by tokens."""
+    """Sums by domain over all documents: expected tokens at the rates, then tokens of documents
+    whose rate can still fall, and of those whose rate can still rise."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2 + n_domains, n_domains))
+        total = np.zeros((3, n_domains))
         for batch in batches:
             if not batch.num_rows:
                 continue
             p = np.asarray(batch[1].flatten()).reshape(-1, n_domains)
             weighted = p * np.asarray(batch[0])[:, None]
-            rate, ahead = rates.of(p)
+            rate = rates.of(p)
             total[0] += rate @ weighted
-            total[1] += ahead @ weighted
-            total[2:] += p.T @ weighted
+            total[1] += (rate > 0) @ weighted
+            total[2] += (rate < rates.max_rate) @ weighted
         yield pa.RecordBatch.from_arrays([pa.array([total.ravel().tolist()])], names=["total"])
 
     parts = members.select("n_tokens", "posteriors").mapInArrow(add_up, "total array<double>")
     sums = parts.select(F.posexplode("total").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x"))
-    flat = np.zeros((2 + n_domains) * n_domains)
+    flat = np.zeros(3 * n_domains)
     for row in sums.collect():
         flat[row["i"]] = row["x"]
-    return flat.reshape(2 + n_domains, n_domains)
+    return flat.reshape(3, n_domains)
 
 
 def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float]) -> Rates:
@@ -159,18 +157,19 @@ def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float])
     share = np.array([weights.get(d, 0.0) for d in domains])
     share = share / share.sum()
     sums = _totals(members, rates, len(domains))
-    everything = sums[0].sum()
+    tokens = sums[0]
+    everything = tokens.sum()
     if not everything:
         return rates
     main = int(np.argmax(share))
-    target = np.minimum(1.05 * sums[0][main] / share[main] * share, rates.max_rate * sums[0])
-    rates.step = 1.0 / max(np.linalg.eigvalsh(sums[2:] / everything)[-1], 1e-12)
+    target = np.minimum(1.05 * tokens[main] / share[main] * share, rates.max_rate * tokens)
     for _ in range(MAX_PASSES):
-        if np.abs(sums[0] - target).max() <= TOLERANCE * everything:
+        error = sums[0] - target
+        if np.abs(error).max() <= TOLERANCE * everything:
             break
-        rates.gradients.append((sums[1] - target) / everything)
+        rates.gradients.append(error / np.maximum(np.where(error > 0, sums[1], sums[2]), 1e-9))
         before, sums = sums, _totals(members, rates, len(domains))
-        if np.abs(sums[:2] - before[:2]).max() <= 1e-7 * everything:
+        if np.abs(sums[0] - before[0]).max() <= 1e-7 * everything:
             break  # the limits on rates keep it from coming nearer
     return rates
 
@@ -192,7 +191,7 @@ def rate(posteriors: Column, rates: Rates) -> Column:
 
     def compute(lists: pa.Array) -> pa.Array:
         p = np.array(lists.to_pylist(), dtype=np.float64)
-        return pa.array(rates.of(p)[0]) if len(p) else pa.array([], pa.float64())
+        return pa.array(rates.of(p)) if len(p) else pa.array([], pa.float64())
 
     return arrow_udf(compute, "double")(posteriors)
 

@@ -60,15 +60,22 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.count_nonzero((a == b) & (a != 0)) / either) if either else 1.0
 
 
-def _as_text(signed: np.ndarray) -> str:
-    return signed.astype(">u2").tobytes().hex()
+def _as_bytes(signed: np.ndarray) -> bytes:
+    return signed.astype(">u2").tobytes()
 
 
 _COLUMNS = (
-    "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
-    "edited_fingerprint string, near_edited double, near_next double"
+    "doc_id bigint, n_chars bigint, edited_sha256 binary, fingerprint binary, "
+    "edited_fingerprint binary, near_edited double, near_next double"
 )
-_NAMES = [c.split()[0] for c in _COLUMNS.split(", ")]
+_ARROW = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(), "double": pa.float64()}
+
+
+def _arrow_schema(columns: str) -> pa.Schema:
+    return pa.schema([(name, _ARROW[kind]) for name, kind in map(str.split, columns.split(", "))])
+
+
+_NAMES = _arrow_schema(_COLUMNS).names
 
 
 def _compare(doc_id: int | None, text: str, own: np.ndarray, following: str, next_one: np.ndarray) -> tuple:
@@ -77,7 +84,7 @@ def _compare(doc_id: int | None, text: str, own: np.ndarray, following: str, nex
     edited = (text[: len(text) - third] + following[:third]).encode()
     changed = signature(edited)
     return (
-        doc_id, len(text), hashlib.sha256(edited).hexdigest(), _as_text(own), _as_text(changed),
+        doc_id, len(text), hashlib.sha256(edited).digest(), _as_bytes(own), _as_bytes(changed),
         likeness(own, changed), likeness(own, next_one),
     )
 
@@ -87,11 +94,7 @@ _ENDS = "part bigint, first_text string, last_id bigint, last_text string"
 
 def _fingerprint_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Results of all rows of a sorted range but the last; then one row with the range's ends."""
-    schema = pa.schema(
-        [(n, pa.int64() if n in ("doc_id", "n_chars") else pa.float64() if n[:4] == "near" else pa.string())
-         for n in _NAMES]
-        + [("part", pa.int64()), ("first_text", pa.string()), ("last_id", pa.int64()), ("last_text", pa.string())]
-    )
+    schema = _arrow_schema(f"{_COLUMNS}, {_ENDS}")
     first: str | None = None
     held: tuple | None = None
     for batch in batches:
@@ -114,13 +117,16 @@ def _fingerprint_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _fingerprint_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = _arrow_schema(_COLUMNS)
     for batch in batches:
         rows = [
             _compare(doc_id, text, signature(text.encode()), following, signature(following.encode()))
             for doc_id, text, following in zip(*(c.to_pylist() for c in batch.columns))
         ]
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=_NAMES)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema
+            )
 
 
 def compare_with_next(docs: DataFrame) -> DataFrame:
@@ -151,4 +157,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     firsts = ends.select(F.col("part").alias("next_part"), "first_text")
     lasts = ends.select("part", "last_id", "last_text").join(following, "part")
     pairs = lasts.join(firsts, "next_part").select("last_id", "last_text", "first_text")
-    return found.filter("part is null").select(*_NAMES).union(pairs.mapInArrow(_fingerprint_pairs, _COLUMNS))
+    rows = found.filter("part is null").select(*_NAMES).union(pairs.mapInArrow(_fingerprint_pairs, _COLUMNS))
+    # Kept as bytes until here: half the size in the shared folder.
+    in_hex = {c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")}
+    return rows.withColumns(in_hex)

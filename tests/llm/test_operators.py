@@ -245,7 +245,7 @@ def test_rates_reach_the_targets(spark):
                                     "n_tokens long, posteriors array<double>")
     rates = mixing.fit_rates(members, ["a", "b", "c"], {"a": 0.6, "b": 0.3, "c": 0.1})
     rows = members.toPandas()
-    rate = rates.of(p)[0]
+    rate = rates.of(p)
     totals = (rate * rows["n_tokens"].to_numpy()) @ p
     assert rate.min() >= 0 and totals / totals.sum() == pytest.approx([0.6, 0.3, 0.1], abs=1e-3)
 

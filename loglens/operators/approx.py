@@ -2,7 +2,8 @@
 
 The exact reports shuffle one row per distinct (key, date) pair of every task.
 On very large inputs with a long tail of keys that shuffle is the cost of the
-job. This operator shuffles sketches instead, in two passes:
+job. This operator shuffles sketches instead. Keys and dates are written to the
+shared folder once, so lines are parsed once, and two passes read them there:
 
 1. **Candidates.** `approx_top_k`, Spark's frequent-items sketch, runs per
    date as a partial aggregate: every task builds one small sketch per date,
@@ -10,7 +11,7 @@ job. This operator shuffles sketches instead, in two passes:
    a candidate.
 2. **Exact counts for candidates.** Records are semi-joined to the candidates
    and counted exactly, so the shuffle carries at most `tracked_items` keys per
-   date. The candidate table is checkpointed and broadcast when its row
+   date. The candidate table is stored too, and broadcast when its row
    count, measured first, is within `max_broadcast_rows`; beyond that hits are
    counted first and the counts joined.
 
@@ -36,7 +37,7 @@ from loglens.operators.reports import (
     check_top_n, daily_counts, exclude_statuses, top_n_per_day,
 )
 from loglens.schema import DEFAULT_TOP_N
-from loglens.workdir import shared_dir
+from loglens.workdir import stored
 
 DEFAULT_TRACKED_ITEMS = 4096
 DEFAULT_MAX_BROADCAST_ROWS = 500_000  # about 50 MB of (key, date) pairs
@@ -71,10 +72,8 @@ def approx_top_n_per_day(
     """
     check_top_n(n)
     kept = exclude_statuses(records, exclude) if exclude else records
-    # The candidates are checkpointed to the shared folder: counted once for
-    # the broadcast decision, then read by the join without recomputing.
-    shared_dir(records.sparkSession)
-    cands = sketch_candidates(kept, key, tracked_items).checkpoint(eager=True)
+    kept = stored(kept.select(key, "date"), "approx-hits")
+    cands = stored(sketch_candidates(kept, key, tracked_items), "approx-candidates")
     small = cands.count() <= max_broadcast_rows
     cands = cands.select(F.col(key).alias("_cand_key"), F.col("date").alias("_cand_date"))
     side = F.broadcast(cands) if small else cands

@@ -4,14 +4,16 @@ Ranking is per day: `dense_rank` is 1 plus the number of distinct counts above
 a row's count among rows of the same date, so ties share a rank, no rank is
 skipped, and a top-N report can hold more than N rows per day.
 
-How the ranking is planned. A window partitioned by date would send every
-(key, date) pair of a day to one task, and a log has only a few dozen days, so
-that stage would have a few dozen very uneven tasks. Instead the ranks are
-computed on the distinct (date, count) *levels*, which are few (a day with T
-hits has fewer than sqrt(2T) distinct counts), and joined back to the pairs on
-(date, count). For a top-N report only the levels ranked N or better are joined,
-at most N rows per day, so AQE can turn the join into a broadcast once it has
-measured them.
+How the ranking is planned. A top-N report ranks in a window over the day.
+Spark first cuts each task's pairs to the N highest counts of every day it
+holds, so a handful of rows per task and day are shuffled, not all (key, date)
+pairs. That holds for N up to `spark.sql.optimizer.windowGroupLimitThreshold`
+(1000 unless set).
+
+Ranking every pair has no such cut, and the window would send a whole day to one
+task. So those ranks are computed on the distinct (date, count) *levels*, which
+are few (a day with T hits has fewer than sqrt(2T) distinct counts), and joined
+back to the pairs on (date, count).
 """
 
 from __future__ import annotations
@@ -123,6 +125,14 @@ def daily_dense_rank(
     return join_levels(counts, count_levels(counts, date, count), date, count)
 
 
+def top_levels(
+    counts: DataFrame, n: int, by: str | Iterable[str] = "date", count: str = "count"
+) -> DataFrame:
+    """Rows of `counts` with the `n` highest distinct counts within `by`, and their `dense_rank`."""
+    window = Window.partitionBy(*_as_list(by)).orderBy(F.desc(count))
+    return counts.withColumn("dense_rank", F.dense_rank().over(window)).filter(F.col("dense_rank") <= n)
+
+
 def check_top_n(n: int) -> int:
     """`n` itself when it is a positive integer; otherwise `ValueError`."""
     if isinstance(n, bool) or not isinstance(n, int) or n < 1:
@@ -162,8 +172,7 @@ def top_n_per_day(
     if window is not None:
         ranked = daily_dense_rank(counts, window).filter(F.col("dense_rank") <= n)
     else:
-        levels = count_levels(counts, date).filter(F.col("dense_rank") <= n)
-        ranked = join_levels(counts, levels, date)
+        ranked = top_levels(counts, n, date)
     ranked = ranked.select(key, date, "count", "dense_rank")
     return ranked.orderBy(*report_order(key, date, chronological)) if ordered else ranked
 

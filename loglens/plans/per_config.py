@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from loglens.operators.configs import validate_job_configs
 from loglens.operators.reports import (
-    count_levels, join_levels, report_order, top_n_per_day,
+    report_order, top_levels, top_n_per_day,
 )
 from loglens.plans.job import (
     OutputPaths, corrupt_texts, daily_aggregates, url_status_counts, visitor_counts,
@@ -47,44 +47,45 @@ def per_config_reports(
 
     `settings` holds (config_id, n, codes) per configuration. Visitor counts
     are ranked once, up to the largest N, and each row goes to every
-    configuration whose N reaches its rank. URL counts per status are kept
-    once per configuration whose list does not hold the status, summed per
-    (configuration, url, date), and ranked within (configuration, date).
+    configuration whose N reaches its rank. URL counts are summed and ranked
+    once per distinct list of excluded codes, and handed on the same way.
     """
+    lists = sorted({tuple(sorted(set(map(str, codes)))) for _cid, _n, codes in settings})
     cfgs = F.array(*[
         F.struct(
             F.lit(cid).cast("bigint").alias("config_id"),
             F.lit(n).cast("int").alias("n"),
-            _codes_literal(codes).alias("codes"),
+            F.lit(lists.index(tuple(sorted(set(map(str, codes)))))).alias("list_id"),
         )
         for cid, n, codes in settings
     ])
     largest = max(n for _cid, n, _codes in settings)
 
-    top = top_n_per_day(visitor_counts, "visitor", largest, ordered=False)
-    # One row per (count row, configuration), kept where the configuration's N
-    # reaches the rank; a plain explode and filter stay in generated code.
-    visitors = top.select("*", F.explode(cfgs).alias("cfg")).filter(
-        F.col("cfg.n") >= F.col("dense_rank")
-    ).select(
-        F.col("cfg.config_id").alias("config_id"), F.lit("visitors").alias("report"),
-        F.col("visitor").alias("key"), "date", "count", "dense_rank",
-    )
+    def hand_out(top: DataFrame, report: str, key: str, same_list: Column) -> DataFrame:
+        # A plain explode and filter stay in generated code.
+        rows = top.select("*", F.explode(cfgs).alias("cfg"))
+        return rows.filter(same_list & (F.col("cfg.n") >= F.col("dense_rank"))).select(
+            F.col("cfg.config_id").alias("config_id"), F.lit(report).alias("report"),
+            F.col(key).alias("key"), "date", "count", "dense_rank",
+        )
+
+    top_visitors = top_n_per_day(visitor_counts, "visitor", largest, ordered=False)
+    visitors = hand_out(top_visitors, "visitors", "visitor", F.lit(True))
 
-    codes = F.col("cfg.codes")
+    exclusions = F.array(*[
+        F.struct(F.lit(i).alias("list_id"), _codes_literal(codes).alias("codes"))
+        for i, codes in enumerate(lists)
+    ])
+    codes = F.col("excluded.codes")
     off_list = F.coalesce(~F.array_contains(codes, F.col("responseCode")), F.lit(False))
-    kept = url_status.select("*", F.explode(cfgs).alias("cfg")).filter(
-        (F.size(codes) == 0) | off_list
-    )
-    groups = ["config_id", "n", "date"]
-    url_counts = kept.groupBy(
-        F.col("cfg.config_id").alias("config_id"), F.col("cfg.n").alias("n"), "url", "date"
-    ).agg(F.sum("count").alias("count"))
-    levels = count_levels(url_counts, groups).filter(F.col("dense_rank") <= F.col("n"))
-    urls = join_levels(url_counts, levels, groups).select(
-        "config_id", F.lit("urls").alias("report"), F.col("url").alias("key"),
-        "date", "count", "dense_rank",
+    url_counts = (
+        url_status.select("*", F.explode(exclusions).alias("excluded"))
+        .filter((F.size(codes) == 0) | off_list)
+        .groupBy(F.col("excluded.list_id").alias("list_id"), "url", "date")
+        .agg(F.sum("count").alias("count"))
     )
+    top_urls = top_levels(url_counts, largest, ["list_id", "date"])
+    urls = hand_out(top_urls, "urls", "url", F.col("cfg.list_id") == F.col("list_id"))
     return visitors.unionByName(urls)
 
 

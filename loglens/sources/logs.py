@@ -69,8 +69,31 @@ def read_logs(
         reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    return _named_lines(reader.text(roots), roots, repair_utf8)
+
+
+def read_log_stream(
+    spark: SparkSession,
+    folder: str,
+    files_per_trigger: int | None = None,
+    repair_utf8: bool = True,
+    glob: str | None = None,
+) -> DataFrame:
+    """The lines of plain or gzip log files as they arrive under `folder`, as `read_logs` gives them.
+
+    A file should appear in the folder whole, by a move: lines added to it later aren't read.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return _named_lines(reader.text(folder), [folder], repair_utf8)
+
+
+def _named_lines(text: DataFrame, roots: list[str], repair_utf8: bool) -> DataFrame:
     value = F.make_valid_utf8("value") if repair_utf8 else F.col("value")
-    return reader.text(roots).select(
+    return text.select(
         _relative_to(_path_part(F.col("_metadata.file_path")), roots).alias("source_file"),
         value.alias("value"),
     )

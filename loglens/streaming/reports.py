@@ -31,8 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.functions import date_of, status_of, url_of, visitor_of
 from loglens.operators.parsing import classify_lines, corrupt_lines, parse_records
 from loglens.operators.reports import (
-    check_top_n, count_levels, daily_counts, exclude_statuses, join_levels, normalize_codes,
-    top_n_per_day,
+    check_top_n, daily_counts, exclude_statuses, normalize_codes, top_levels, top_n_per_day,
 )
 from loglens.schema import (
     DEFAULT_EXCLUDED_STATUSES, DEFAULT_TOP_N, LINE_CLASSES, LINES_SCHEMA, PARSED,
@@ -227,10 +226,7 @@ def _job_counts(lines: DataFrame, codes: list[str]) -> DataFrame:
 
 def _publish_reports(counts: DataFrame, n: int, reports_path: str) -> None:
     """Rank the touched days of both reports and replace them."""
-    groups = ["kind", "date"]
-    levels = count_levels(counts, groups).filter(F.col("dense_rank") <= n)
-    ranked = join_levels(counts, levels, groups)
-    rows = ranked.select(
+    rows = top_levels(counts, n, ["kind", "date"]).select(
         "kind", F.col("key"), "date", "count", "dense_rank",
         date_bucket(F.col("date")).alias("bucket"),
     )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from datetime import datetime, timezone
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -47,6 +49,23 @@ def remove_dir(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written once to a new table in the shared folder, and read from there.
+
+    The table is removed when the program ends.
+    """
+    spark = df.sparkSession
+    path = join_path(shared_dir(spark), f"{purpose}-{uuid4().hex}")
+    df.write.parquet(path)
+
+    def clean() -> None:
+        if spark.sparkContext._jsc is not None:
+            remove_dir(spark, path)
+
+    atexit.register(clean)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system API."""
     jvm = spark.sparkContext._jvm

@@ -44,3 +44,16 @@ def test_the_tokens_are_computed_once_per_line(spark):
     lines = spark.read.parquet(f"{data_dir('sf0.001')}/log_lines.parquet")
     optimized = parse_records(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("split(") == 1
+
+
+def test_only_each_days_highest_counts_are_shuffled_for_a_report(spark):
+    lines = spark.read.parquet(f"{data_dir('sf0.1')}/log_lines.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    try:
+        plan = _plan(top_visitors(parse_records(lines), 10))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    by_day = next(i for i, line in enumerate(plan.splitlines()) if "hashpartitioning(date" in line)
+    assert "WindowGroupLimit" in "".join(plan.splitlines()[by_day + 1 : by_day + 3])
+    assert "Join" not in plan and plan.count("hashpartitioning") == 2

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import oracle
 from tables import data_dir
 from loglens.operators import corrupt_lines, line_class_counts, parse_records, top_urls, top_visitors
 from loglens.sinks import read_bucketed
+from loglens.sources import read_log_stream, read_logs
 from loglens.streaming import (
     job_stream_paths, read_line_stream, start_corrupt_lines, start_daily_report_job,
     start_line_class_counts, start_top_n,
@@ -147,3 +149,20 @@ def test_class_counts_survive_a_failed_write(spark, tmp_dir, monkeypatch):
             run()
     run()
     assert counts() == {"short": 5, "overlong": 2, "invalid": 0, "parsed": 0}
+
+
+def test_log_files_stream_like_their_batch_scan(spark, tmp_dir):
+    lines = [r.value for r in spark.read.parquet(f"{data_dir('sf0.001')}/log_lines.parquet")
+             .filter("value is not null and not value rlike '[\\r\\n]'").select("value").limit(400).collect()]
+    inbox, out = os.path.join(tmp_dir, "inbox"), os.path.join(tmp_dir, "out")
+    os.makedirs(os.path.join(inbox, "july"))
+    with open(os.path.join(inbox, "july", "a b.log"), "w", encoding="utf-8") as plain:
+        plain.write("\n".join(lines[:200]))
+    with gzip.open(os.path.join(inbox, "august.log.gz"), "wt", encoding="utf-8") as packed:
+        packed.write("\n".join(lines[200:]))
+    start_top_n(read_log_stream(spark, inbox, 1), "visitor", out, os.path.join(tmp_dir, "chk"),
+                available_now=True).awaitTermination()
+    got = read_bucketed(spark, out)
+    expected = top_visitors(parse_records(read_logs(spark, inbox)))
+    assert expected.count() > 0
+    assert oracle.diff(oracle.rows(got.select(*expected.columns)), oracle.rows(expected)) == ""

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 
 from loglens.llm.hashing import mix, running_sums, slice_hashes, word_bounds, word_hashes
+from loglens.llm.store import limit_text_batches
 
 #: The most frequent words of each language, as they stand in running text.
 COMMON_WORDS = {
@@ -173,6 +174,7 @@ def language_references(
                 names=["language", "sums"],
             )
 
+    limit_text_batches(docs.sparkSession)
     chosen = docs.filter(F.col(lang).isin(list(COMMON_WORDS))).select(
         F.col(lang).alias("language"), F.col(text).cast("binary").alias("raw")
     )

@@ -9,6 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.workdir import join_path, remove_dir, shared_dir
 
+#: Text that goes to a Python worker at once. Spark's own limit is 64 MB, of which
+#: each of an executor's workers would hold several copies.
+TEXT_BATCH = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
+def limit_text_batches(spark: SparkSession) -> None:
+    """Keep batches of text small for the rest of the session, unless it has its own limit."""
+    if TEXT_BATCH[0] not in spark.conf.getAll:
+        spark.conf.set(*TEXT_BATCH)
+
 
 class Scratch:
     """A new folder of intermediate Parquet tables, removed when the program ends.
@@ -19,6 +29,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
+        limit_text_batches(spark)
         self._spark = spark
         self.path = join_path(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
         atexit.register(self._clean)

@@ -35,7 +35,7 @@ from loglens.llm.store import Scratch
 
 LENGTH = 400
 #: Texts are read in overlapping blocks of so many string starts.
-_BLOCK = 1 << 20
+_BLOCK = 1 << 17
 _PLACE = np.uint64(_BLOCK * 2 - 1)
 #: Size of the filters that keep documents without repeats from being moved.
 FILTER_BYTES = 8 << 20

@@ -2,6 +2,7 @@
 
 from loglens.operators.approx import approx_top_n_per_day, sketch_candidates
 from loglens.operators.configs import validate_job_configs
+from loglens.operators.deliveries import first_deliveries
 from loglens.operators.parsing import (
     classify_lines,
     corrupt_lines,
@@ -17,6 +18,7 @@ from loglens.operators.reports import (
     count_levels,
     daily_counts,
     daily_dense_rank,
+    daily_traffic,
     daily_url_hits,
     daily_visitor_hits,
     exclude_statuses,
@@ -32,9 +34,11 @@ __all__ = [
     "count_levels",
     "daily_counts",
     "daily_dense_rank",
+    "daily_traffic",
     "daily_url_hits",
     "daily_visitor_hits",
     "exclude_statuses",
+    "first_deliveries",
     "invalid_lines",
     "line_class_counts",
     "overlong_lines",

@@ -71,6 +71,19 @@ def daily_url_hits(
     return daily_counts(exclude_statuses(records, exclude), "url")
 
 
+def daily_traffic(records: DataFrame) -> DataFrame:
+    """Hits, distinct visitors and distinct URLs of each day.
+
+    Spark counts distinct values in two steps, first by (date, value), so a busy
+    day is spread over many tasks.
+    """
+    return records.groupBy("date").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_distinct("visitor").alias("visitors"),
+        F.count_distinct("url").alias("urls"),
+    )
+
+
 def default_window(date: str = "date", count: str = "count") -> WindowSpec:
     """Rank within a day, highest count first."""
     return Window.partitionBy(date).orderBy(F.desc(count))

@@ -20,7 +20,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import approx, configs, parsing, reports
+from loglens.operators import approx, configs, deliveries, parsing, reports
 from loglens.plans.incremental import run_incremental_report, table_lines
 from loglens.plans.job import OutputPaths, run_daily_reports
 from loglens.plans.per_config import daily_reports_per_config
@@ -161,6 +161,18 @@ def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, distinct visitors and distinct URLs of each day."""
+    return reports.daily_traffic(_records(spark, data_dir))
+
+
+def redelivered_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every log file, the first delivery of the same lines; copies name another file."""
+    return deliveries.first_deliveries(
+        read_table(spark, data_dir, "log_files"), _lines(spark, data_dir)
+    )
+
+
 def approx_top_visitors_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate top 10 visitors per day."""
     return approx.approx_top_n_per_day(_records(spark, data_dir), "visitor", N)

@@ -47,6 +47,14 @@ class BloomFilter:
         return found
 
 
+def filter_of(keys: np.ndarray, n_bytes: int) -> BloomFilter:
+    """A filter of `n_bytes` of the given keys (uint64), made in place."""
+    words = np.zeros(max(1, n_bytes // 8), dtype=np.uint64)
+    for at, bits in _places(keys, len(words)):
+        np.bitwise_or.at(words, at, bits)
+    return BloomFilter(words)
+
+
 def build_filter(keys: DataFrame, max_bytes: int) -> BloomFilter:
     """A filter of `max_bytes` of all keys in the first column of `keys` (bigint; nulls don't count).
 

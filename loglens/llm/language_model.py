@@ -1,15 +1,16 @@
-"""Scoring texts with a bigram model kept in a log-frequency Bloom filter.
-
-The model counts all words and word pairs of the training texts. A count isn't
-stored as such but as a level, a whole number that grows with its logarithm: the
-filter holds one item for each level up to the n-gram's own. Asking for level
-1, 2, 3 and so on until one is missing gives the count back, to within a step.
-The filter has a fixed size and goes to every worker.
-
-Levels start at a unit that grows with the corpus: counts below it are level
-zero. At most `MAX_FREQUENT` words, and as many pairs, can reach the unit, so
-the filter is never overfull. Words below the unit take part in no such pair; their
-own counts are looked up in the table of all words, by an ordinary join.
+"""Scoring texts with a bigram model kept in log-frequency Bloom filters.
+
+The model counts all words and word pairs of the training texts. Pairs are dealt
+by their hash to as many parts as the corpus needs, so a part has a bounded
+number of them however large the corpus is. Each part has a filter that stores a
+count as a level, a whole number that grows with its logarithm: it holds one item
+for each level up to the pair's own. Asking for level 1, 2, 3 and so on until one
+is missing gives the count back, to within a step.
+
+A text's score is the sum of what its words and its pairs give. Words come first:
+counts of frequent ones go to every worker, and those of others are looked up in
+the table of all words, by an ordinary join. Then each pair goes to its part
+together with the counts of its words, and the part returns sums by text.
 """
 
 from __future__ import annotations
@@ -19,22 +20,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
-from loglens.llm.bloom import BloomFilter, build_filter
+from loglens.llm.bloom import filter_of
 from loglens.llm.hashing import mix, word_hashes
 from loglens.llm.store import Scratch
 
-#: The unit of counts is the number of training tokens divided by this.
+#: At most so many words are frequent: those that make up at least this part of the training tokens.
 MAX_FREQUENT = 1 << 22
-FILTER_BYTES = 32 << 20
+#: Tokens whose pairs make up a part of the model, and the size of its filter.
+PART_TOKENS = 1 << 22
+FILTER_BYTES = 8 << 20
 #: Each level stands for so many times the count of the one before.
 STEP = 1.5
 #: Share of the pair's probability in the mixture with the word's own.
 PAIR_WEIGHT = 0.1
 #: The token that ends every text; it also stands before the first word.
 END = np.uint64(0x0E0D)
-
+#: A pair is sent as 48 bits of its hash and 16 for the logarithm of its words' counts, in such steps.
+_LOG_BITS = np.uint64(0xFFFF)
+_LOG_STEPS = 3000
 
 #: Texts handled at once, which bounds a worker's memory.
 TEXTS_AT_ONCE = 2_000
@@ -60,7 +66,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _pairs(tokens: np.ndarray) -> np.ndarray:
     """Hash of each token with the one before; texts are in a row, so END precedes each."""
-    return mix(np.append(END, tokens[:-1]), 21) * np.uint64(3) + tokens
+    return mix(mix(np.append(END, tokens[:-1]), 21) * np.uint64(3) + tokens)
 
 
 def _counted(keys: np.ndarray) -> pa.RecordBatch:
@@ -73,85 +79,105 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _counted(_tokens(batch[0])[0])
 
 
-def _level_items(unit: int):
-    """The filter's items for counted n-grams: one for each level up to theirs."""
-
-    def items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.asarray(batch[0]).view(np.uint64)
-            counts = np.asarray(batch[1])
-            level = 1
-            while len(keys):
-                yield pa.RecordBatch.from_arrays([pa.array(mix(keys, level).view(np.int64))], names=["item"])
-                more = counts >= unit * STEP**level
-                keys, counts, level = keys[more], counts[more], level + 1
-
-    return items
-
-
 @dataclass
 class WordCounts:
-    """Exact counts of the words that reach the unit; at most MAX_FREQUENT of them."""
+    """Exact counts of some words, by ascending hash."""
 
     keys: np.ndarray
     counts: np.ndarray
 
     def of(self, words: np.ndarray) -> np.ndarray:
-        """Count of each word, 0 for those below the unit."""
+        """Count of each word, 0 for those not among them."""
         if not len(self.keys):
             return np.zeros(len(words), dtype=np.int64)
         at = np.minimum(np.searchsorted(self.keys, words), len(self.keys) - 1)
         return np.where(self.keys[at] == words, self.counts[at], 0)
 
 
-@dataclass
-class LanguageModel:
-    """The filter and the totals that turn levels into probabilities."""
-
-    ngrams: BloomFilter
-    unit: int
-    n_tokens: int
-    n_types: int
-    level_scale: float
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Approximate count of each n-gram, 0 for those below the unit."""
-        values, back = np.unique(keys, return_inverse=True)
-        level, open_ones = np.zeros(len(values)), np.arange(len(values))
-        turn = 1
-        while len(open_ones) and turn < 200:
-            open_ones = open_ones[self.ngrams.contains(mix(values[open_ones], turn))]
+class PairCounts:
+    """Counts of word pairs in a log-frequency Bloom filter."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        """Store distinct pairs with their counts, all at least 1."""
+        items, self.means = [], [0.0]
+        while len(keys):
+            level = len(self.means)
+            items.append(mix(keys, level))
+            more = counts >= STEP**level
+            # A level stands for the mean count of its pairs; one without pairs is only passed through.
+            self.means.append(float(counts[~more].mean()) if not more.all() else STEP ** (level - 1))
+            keys, counts = keys[more], counts[more]
+        self.ngrams = filter_of(np.concatenate(items) if items else keys, FILTER_BYTES)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """Approximate count of each pair, 0 for those never seen."""
+        level, open_ones = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys))
+        for turn in range(1, len(self.means)):
+            open_ones = open_ones[self.ngrams.contains(mix(keys[open_ones], turn))]
             level[open_ones] = turn
-            turn += 1
-        return np.where(level > 0, self.level_scale * self.unit * STEP ** (level - 1), 0.0)[back]
+        return np.array(self.means)[level]
 
-    def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before.
 
-        Words below the unit are taken as unseen here. As no pair with them
-        counts, adding log10(count + 1) afterwards makes up for it.
-        """
-        word = self.counts(tokens)
-        alone = (word + 1) / (self.n_tokens + self.n_types + 1)
-        before = np.append(self.counts(np.array([END])), word[:-1])
-        pair = np.minimum(self.counts(_pairs(tokens)), np.minimum(word, before))
-        known = before > 0
-        after = np.divide(pair, before, out=np.zeros(len(tokens)), where=known)
-        weight = np.where(known, PAIR_WEIGHT, 0.0)
-        return np.log10(weight * after + (1 - weight) * alone)
+_SENT = "part bigint, pairs array<bigint>, rows array<bigint>, sizes array<bigint>, training array<boolean>"
 
 
-def _frequent_pairs(frequent):
-    """Count pairs of two words that reach the unit: no other pair can reach it."""
+def _send_pairs(frequent, n_parts: int):
+    """Every pair of two known words, dealt to the parts of the model.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _few(batches):
-            tokens, _ = _tokens(batch[0])
-            often = frequent.value.of(tokens) > 0
-            both = often & np.append(True, often[:-1])
-            yield _counted(_pairs(tokens)[both])
+    A row has what a batch of texts sends to one part: its pairs text by text,
+    and each text's row, number of pairs and whether it is a training text.
+    """
 
-    return count
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _few(batches):
+            tokens, starts = _tokens(batch["text"])
+            keys, at = np.unique(batch["keys"].flatten().to_numpy().view(np.uint64), return_index=True)
+            rare = WordCounts(keys, batch["counts"].flatten().to_numpy()[at])
+            word = frequent.value.of(tokens)
+            word = np.where(word > 0, word, rare.of(tokens))
+            before = np.roll(word, 1)  # the last token is END, which precedes the first
+            known = np.flatnonzero((word > 0) & (before > 0))
+            if not len(known):
+                continue
+            pairs = _pairs(tokens)[known]
+            logs = np.log10(before[known]) + np.log10(word[known] + 1.0)
+            part = (mix(pairs, 5) % np.uint64(n_parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            part, text = part[order], (np.searchsorted(starts, known, side="right") - 1)[order]
+            packed = (pairs & ~_LOG_BITS | np.rint(logs * _LOG_STEPS).astype(np.uint64))[order]
+            opens = np.flatnonzero(np.diff(part, prepend=-1))
+            runs = np.flatnonzero((np.diff(part, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
+            by_pair = pa.array(np.append(opens, len(part)), pa.int32())
+            by_text = pa.array(np.append(np.searchsorted(runs, opens), len(runs)), pa.int32())
+            of_text = pa.array(text[runs])
+            columns = [
+                pa.array(part[opens]),
+                pa.ListArray.from_arrays(by_pair, pa.array(packed.view(np.int64))),
+                pa.ListArray.from_arrays(by_text, batch["row"].take(of_text)),
+                pa.ListArray.from_arrays(by_text, pa.array(np.diff(np.append(runs, len(part))))),
+                pa.ListArray.from_arrays(by_text, pc.invert(batch["held_out"]).take(of_text)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in _SENT.split(", ")])
+
+    return send
+
+
+def _gains(scale: float):
+    """What the pairs of one part add to the score of each text that has some."""
+
+    def gains(sent: pa.Table) -> pa.Table:
+        pairs, rows, sizes, training = (
+            pc.list_flatten(sent[c]).to_numpy() for c in ("pairs", "rows", "sizes", "training")
+        )
+        pairs = pairs.view(np.uint64)
+        keys, back = np.unique(pairs & ~_LOG_BITS, return_inverse=True)
+        counts = np.bincount(back[np.repeat(training.astype(bool), sizes)], minlength=len(keys))
+        found = PairCounts(keys[counts > 0], counts[counts > 0]).of(keys)[back]
+        gain = np.log10(1 + scale * found / 10 ** ((pairs & _LOG_BITS) / _LOG_STEPS))
+        sums = np.add.reduceat(gain, np.cumsum(sizes) - sizes)
+        return pa.table({"row": rows, "gain": sums})
+
+    return gains
 
 
 def train_and_score(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -169,6 +195,7 @@ def train_and_score(docs: DataFrame, held_out: Column) -> DataFrame:
         F.col("text").cast("binary").alias("text"), "doc_id",
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     )
+    rows = rows.withColumn("row", F.xxhash64("doc_id", "text", "held_out"))
     training = rows.filter(~F.col("held_out")).select("text")
     words = scratch.keep(
         training.mapInArrow(_count_words, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")),
@@ -181,48 +208,55 @@ def train_and_score(docs: DataFrame, held_out: Column) -> DataFrame:
     often = words.filter(F.col("n") >= unit).toArrow()
     keys, counts = (often[c].to_numpy() for c in ("key", "n"))
     order = np.argsort(keys.view(np.uint64))
-    frequent = WordCounts(keys.view(np.uint64)[order], counts[order])
-    shared = spark.sparkContext.broadcast(frequent)
-    pairs = (
-        training.mapInArrow(_frequent_pairs(shared), "key bigint, n bigint")
-        .groupBy("key").agg(F.sum("n").alias("n"))
-    )
-    counted = words.union(pairs).filter(F.col("n") >= unit)
-    ngrams = build_filter(counted.mapInArrow(_level_items(unit), "item bigint"), FILTER_BYTES)
-    level = np.floor(np.log(np.maximum(counts / unit, 1)) / np.log(STEP) + 1e-9)
-    stored = float((unit * STEP**level).sum())
-    model = spark.sparkContext.broadcast(LanguageModel(
-        ngrams, unit, n_tokens, n_types, float(counts.sum()) / stored if stored else 1.0
-    ))
+    shared = spark.sparkContext.broadcast(WordCounts(keys.view(np.uint64)[order], counts[order]))
     scored = scratch.keep(
-        rows.select("text", "doc_id", "held_out", F.monotonically_increasing_id().alias("row"))
-        .mapInArrow(_score(shared, model), _SCORED),
-        "scored",
+        rows.select("text", "row", "doc_id", "held_out").mapInArrow(_score_words(shared), _SCORED), "scored"
     )
     # Exact counts of the words below the unit are looked up in the table of all words.
-    rare = (
-        scored.select("row", F.explode("rare").alias("key")).join(words, "key")
-        .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_log"), F.count("*").alias("rare_known"))
+    rare = scratch.keep(
+        scored.select("row", F.explode("rare").alias("key")).join(words, "key").groupBy("row").agg(
+            F.collect_list("key").alias("keys"), F.collect_list("n").alias("counts"),
+            F.sum(F.log10(F.col("n") + 1)).alias("rare_log"), F.count("*").alias("rare_known"),
+        ),
+        "rare",
+    )
+    # The mixture's logarithm is that of its single-word part, plus a gain for pairs seen in training.
+    everything = n_tokens + n_types + 1
+    n_parts = max(1, -(-(scored.agg(F.sum("n_tokens")).first()[0] or 0) // PART_TOKENS))
+    gains = (
+        rows.select("row", "text", "held_out").join(rare.select("row", "keys", "counts"), "row", "left")
+        .mapInArrow(_send_pairs(shared, n_parts), _SENT)
+        .groupBy("part").applyInArrow(_gains(PAIR_WEIGHT / (1 - PAIR_WEIGHT) * everything), "row bigint, gain double")
+    )
+    # Equal rows share a number, so each gets its part of what they have together.
+    none = F.lit(0)
+    together = (
+        scored.select("row", F.lit(1).alias("copies"), none.alias("known"), F.lit(0.0).alias("log"), F.lit(0.0).alias("gain"))
+        .union(rare.select("row", none, "rare_known", "rare_log", F.lit(0.0)))
+        .union(gains.select("row", none, none, F.lit(0.0), "gain"))
+        .groupBy("row").agg(
+            (F.sum("known") / F.sum("copies")).cast("bigint").alias("rare_known"),
+            (F.sum("log") / F.sum("copies")).alias("rare_log"), (F.sum("gain") / F.sum("copies")).alias("gain"),
+        )
     )
-    rare_log = F.coalesce("rare_log", F.lit(0.0))
-    spread = float(np.log10(n_tokens + n_types + 1))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(n_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("log_sum") + rare_log - F.col("n_tokens") * F.lit(spread)).alias("base_score"),
-        (F.col("score") + rare_log).alias("score"),
+    n_known = F.col("known") + F.col("rare_known")
+    base = F.col("log_sum") + F.col("rare_log") - F.col("n_tokens") * F.lit(float(np.log10(everything)))
+    return scored.join(together, "row").select(
+        "doc_id", "held_out", "n_tokens", n_known.alias("n_known"),
+        F.lit(n_tokens).cast("bigint").alias("train_tokens"), base.alias("base_score"),
+        # Tokens after a known one are as many as known tokens: the end stands before the first.
+        (base + n_known * F.lit(float(np.log10(1 - PAIR_WEIGHT))) + F.col("gain")).alias("score"),
     )
 
 
 _SCORED = (
     "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, known bigint, log_sum double, "
-    "score double, rare array<bigint>"
+    "rare array<bigint>"
 )
 
 
-def _score(frequent, model):
-    """Each text's score, and what the frequent words give to the other columns."""
+def _score_words(frequent):
+    """What the frequent words give to each text's columns, and the other words."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _few(batches):
@@ -234,14 +268,12 @@ def _score(frequent, model):
             rare = pa.ListArray.from_arrays(
                 pa.array(offsets, pa.int32()), pa.array(tokens[~known].view(np.int64))
             )
-            likely = model.value.log_probabilities(tokens)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["row"], batch["doc_id"].cast(pa.int64()), batch["held_out"],
                     pa.array(np.diff(np.append(starts, len(tokens)))),
                     pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-                    pa.array(np.add.reduceat(np.log10(counts + 1.0), starts)),
-                    pa.array(np.add.reduceat(likely, starts)), rare,
+                    pa.array(np.add.reduceat(np.log10(counts + 1.0), starts)), rare,
                 ],
                 names=[c.split()[0] for c in _SCORED.split(", ")],
             )

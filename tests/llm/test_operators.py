@@ -149,6 +149,26 @@ def test_language_model_counts_and_base_score(spark):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+@pytest.mark.parametrize("most_frequent", [1 << 22, 40])
+def test_rare_pairs_count_in_the_language_model(spark, monkeypatch, most_frequent):
+    monkeypatch.setattr(language_model, "MAX_FREQUENT", most_frequent)
+    monkeypatch.setattr(language_model, "PART_TOKENS", 100)
+    rows = [(i, words(12, i, [f"w{j}" for j in range(60)])) for i in range(60)] + [(7, words(12, 7, ["w1", "w2"]))] * 2
+    held = F.col("doc_id") >= 50
+    split = [(i, [None, *t.split(), None]) for i, t in rows]
+    single = Counter(w for i, found in split if i < 50 for w in found[1:])
+    pairs = Counter(p for i, found in split if i < 50 for p in zip(found, found[1:]))
+    total = sum(single.values()) + len(single) + 1
+    expected = sorted(
+        (i, sum(math.log10(0.1 * pairs[a, b] / single[a] + 0.9 * (single[b] + 1) / total) for a, b in zip(found, found[1:])))
+        for i, found in split
+    )
+    scored = language_model.train_and_score(spark.createDataFrame(rows, "doc_id long, text string"), held)
+    got = sorted((r.doc_id, r.score) for r in scored.collect())
+    assert [i for i, _ in got] == [i for i, _ in expected]
+    assert [x for _, x in got] == pytest.approx([x for _, x in expected], rel=0.01)
+
+
 def test_archived_pages_come_back(spark):
     rows = [(1, None, None), (2, "http://a.b/x y", "<p>é"), (3, "http://a.b/x y", ""), (4, "u\nrl://x\ty", "<p>é"),
             (7, "http://é.fr/" + "z" * 5000, "q\r\n\r\nq"), (7, "http://é.fr/", "other"), (None, "http://n", "<p>é")]

@@ -27,11 +27,12 @@ from loglens.llm.store import Scratch
 
 #: Words are hashed to this many features.
 FEATURES = 1 << 18
-#: Only words so many times more or less common in a domain than overall tell domains apart.
-#: Weaker differences are mostly chance, and would add up over a long text.
-LEAST_RATIO = 2.0
-#: Weight of the corpus-wide word shares in each domain's own, in words.
-SMOOTHING = 2000.0
+#: Only words whose uneven spread over the domains is this unlikely to be chance tell domains apart:
+#: the least log-likelihood ratio (G) of texts with and without the word, inside and outside the domain.
+#: Weaker differences would add up over a long text.
+LEAST_SUPPORT = 15.0
+#: Weight of the share of all texts that have a word in each domain's own share, in texts.
+SMOOTHING = 2.0
 #: No document is repeated more often than this.
 MAX_RATE = 4.0
 #: The fit ends when no domain is further off than this share of all tokens.
@@ -51,16 +52,31 @@ class DomainClassifier:
 
     domains: list[str]
     log_prior: np.ndarray
-    log_ratio: np.ndarray  # of a feature's share in the domain to its share overall
+    log_ratio: np.ndarray  # of the share of texts with a feature in the domain to that overall
+    signs: np.ndarray  # for each domain, the feature whose absence speaks most against it
+    log_absent: np.ndarray  # the same ratio for texts without each of these
 
     def posteriors(self, text: bytes) -> tuple[int, np.ndarray]:
         """Words of a text, and its probability for each domain."""
         n, present = _features(text)
         score = self.log_prior + self.log_ratio[:, present].sum(axis=1)
+        # One absent word a domain: more would count the same evidence again and again.
+        score += self.log_absent[:, ~np.isin(self.signs, present)].sum(axis=1)
         weight = np.exp(score - score.max())
         return n, weight / weight.sum()
 
 
+def _support(inside: np.ndarray, n_inside: np.ndarray, everywhere: np.ndarray, n: float) -> np.ndarray:
+    """Log-likelihood ratio of texts with a feature being spread unevenly between a domain and the rest."""
+    total = np.zeros(inside.shape)
+    for found, size in ((inside, n_inside), (everywhere - inside, n - n_inside)):
+        for seen, share in ((found, everywhere / n), (size - found, 1 - everywhere / n)):
+            expected = size * share
+            some = seen > 0
+            total[some] += 2 * seen[some] * np.log(seen[some] / expected[some])
+    return total
+
+
 def train_domain_classifier(labelled: DataFrame) -> DomainClassifier:
     """Learn from all distinct rows of `labelled` (text, domain); rows without a domain don't count.
 
@@ -97,12 +113,17 @@ def train_domain_classifier(labelled: DataFrame) -> DomainClassifier:
     counts = np.zeros((len(domains), FEATURES + 1))
     row = pc.index_in(found["domain"], pa.array(domains, found["domain"].type)).to_numpy()
     counts[row, found["feature"].to_numpy()] = found["n"].to_numpy()
-    texts, words = counts[:, FEATURES], counts[:, :FEATURES]
-    overall = (words.sum(axis=0) + 0.5) / (words.sum() + 0.5 * FEATURES)
-    share = (words + SMOOTHING * overall) / (words.sum(axis=1, keepdims=True) + SMOOTHING)
-    ratio = np.log(share / overall)
-    ratio[np.abs(ratio) < np.log(LEAST_RATIO)] = 0
-    return DomainClassifier(domains, np.log(texts / texts.sum()), ratio.astype(np.float32))
+    texts, having = counts[:, FEATURES:], counts[:, :FEATURES]
+    everywhere, n_texts = having.sum(axis=0), texts.sum()
+    overall = (everywhere + 0.5) / (n_texts + 1)
+    share = (having + SMOOTHING * overall) / (texts + SMOOTHING)
+    ratio, absent = np.log(share / overall), np.log((1 - share) / (1 - overall))
+    chance = _support(having, texts, everywhere, n_texts) < LEAST_SUPPORT
+    ratio[chance] = absent[chance] = 0
+    signs = np.unique(absent.argmin(axis=1))
+    return DomainClassifier(
+        domains, np.log(texts[:, 0] / n_texts), ratio.astype(np.float32), signs, absent[:, signs]
+    )
 
 
 @dataclass

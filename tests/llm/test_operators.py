@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+import os
 import random
 import re
 import zlib
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm import (
     archive, attribution, language_model, mixing, order_minhash, packing, quality, simhash, substrings,
-    tokens, url_filter,
+    queries, tokens, url_filter,
 )
 from loglens.llm.golay import codeword_keys
 
@@ -280,6 +281,17 @@ def test_mixing_drops_an_unwanted_domain(spark):
     assert mixing.mix_documents(odd, docs, {"good": 1.0}).columns == odd.columns
 
 
+def test_domains_of_held_out_texts_are_recognised(spark):
+    labelled = queries.labelled_domains(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    held = F.pmod(F.xxhash64("text"), F.lit(5)) == 0  # copies of a text stay on one side
+    classifier = mixing.train_domain_classifier(labelled.filter(~held))
+    toxic = classifier.domains.index("toxic")
+    taken = {"good": [], "low": [], "toxic": []}
+    for row in labelled.filter(held).collect():
+        taken[row.domain].append(classifier.posteriors((row.text or "").encode())[1].argmax() == toxic)
+    assert np.mean(taken["toxic"]) > 0.8 and np.mean(taken["good"]) < 0.03
+
+
 def test_url_rules_and_list(spark):
     rules = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1")]
     pages = spark.createDataFrame([

@@ -3,8 +3,11 @@
 Two histograms describe a text: the share of each character class, and the
 share of each common word of a language. Both are compared with references
 built from the whole corpus, one per language, by Jensen-Shannon distance (0:
-alike, 1: nothing in common). A text is kept when it is close enough to some
-language in both. Texts under a minimum length have too few words to compare
+alike, 1: nothing in common). A text is kept when it is close enough to the
+nearest language in both. How far a text without any common word lies depends on
+how many of them a language has in the corpus, so the limit for words is a share
+of that distance. Texts in a language without a reference are compared by
+characters only, letters of all scripts taken together. Texts under a minimum length have too few words to compare
 and aren't judged this way; plain rules on length and repetition cover them.
 """
 
@@ -63,14 +66,15 @@ class QualityRules:
     min_words: texts with fewer words fail. max_repeat_percent: texts fail when
     more than this share of their words stands in repeated three-word runs.
     min_compared_words: shorter texts aren't compared with the references.
-    max_char_distance, max_word_distance: largest distance to the nearest language.
+    max_char_distance: largest distance to the nearest language. max_word_share: the
+    same for words, as a share of the distance of a text without common words.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     min_compared_words: int = 50
     max_char_distance: float = 0.3
-    max_word_distance: float = 0.335
+    max_word_share: float = 0.8
 
 
 @dataclass
@@ -149,6 +153,16 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> float:
     return float(np.sqrt(max(total / 2, 0.0)))
 
 
+def _without_common_words(reference: np.ndarray) -> float:
+    """Word distance of a text that has none of the language's common words."""
+    return js_distance(np.append(np.zeros(len(reference) - 1), 1.0), reference)
+
+
+def _any_script(chars: np.ndarray) -> np.ndarray:
+    """Character-class shares with all letters in one class."""
+    return np.append(chars[[LOWER, UPPER, BEYOND_ASCII]].sum(), chars[DIGIT:])
+
+
 def language_references(
     docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text", lang: str = "lang"
 ) -> dict[str, list[float]]:
@@ -196,31 +210,38 @@ _RESULT = (
 
 
 def quality(
-    text: Column, references: dict[str, list[float]], rules: QualityRules = QualityRules()
+    text: Column, lang: Column, references: dict[str, list[float]], rules: QualityRules = QualityRules()
 ) -> Column:
     """Measures and verdict of each text, as a struct.
 
+    `lang` is the text's language; a text of unknown (null) language is compared
+    with all references. The word distance is null for a language without one.
+
     A null text counts as empty: it has no words and fails. Distances are null
     for texts too short to compare, or when there is no reference; such texts
     are kept if they pass the plain rules.
     """
     known = {lang: _shares(np.array(sums), lang) for lang, sums in references.items()}
+    farthest = {lang: rules.max_word_share * _without_common_words(words) for lang, (_, words) in known.items()}
 
-    def judge(texts: pa.Array) -> pa.Array:
+    def judge(texts: pa.Array, languages: pa.Array) -> pa.Array:
         rows = []
-        for raw in texts.to_pylist():
+        for raw, language in zip(texts.to_pylist(), languages.to_pylist()):
             m = measure(raw or b"")
             failed = m.fails(rules)
-            near = (None, None)
+            near, alike = (None, None), True
             if known and m.n_words >= rules.min_compared_words:
-                distances = []
-                for lang, (ref_chars, ref_words) in known.items():
-                    chars, words = _shares(m.features, lang)
-                    distances.append((js_distance(words, ref_words), js_distance(chars, ref_chars)))
-                near = min(distances)
-            alike = near[0] is None or (
-                near[0] <= rules.max_word_distance and near[1] <= rules.max_char_distance
-            )
+                if language is None or language in known:
+                    distances = []
+                    for lang, (ref_chars, ref_words) in known.items():
+                        chars, words = _shares(m.features, lang)
+                        distances.append((js_distance(words, ref_words), js_distance(chars, ref_chars), lang))
+                    *near, nearest = min(distances)
+                    alike = near[0] <= farthest[nearest]
+                else:
+                    chars = _any_script(m.features[:CONTINUATION] / m.features[:CONTINUATION].sum())
+                    near = (None, min(js_distance(chars, _any_script(ref)) for ref, _ in known.values()))
+                alike = alike and near[1] <= rules.max_char_distance
             rows.append({
                 "n_words": m.n_words, "word_chars": m.word_chars, "n_symbols": m.n_symbols,
                 "n_dup_lines": m.n_dup_lines, "n_repeat_words": m.n_repeat_words,
@@ -230,7 +251,7 @@ def quality(
         return pa.array(rows, type=_RESULT_TYPE)
 
     # Marked so that a later filter on the verdict doesn't measure every text twice.
-    return arrow_udf(judge, _RESULT).asNondeterministic()(text.cast("binary"))
+    return arrow_udf(judge, _RESULT).asNondeterministic()(text.cast("binary"), lang.cast("string"))
 
 
 _LONGS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -247,7 +268,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Repeated rows are judged each; an empty table gives an empty result.
     """
     references = language_references(docs, rules)
-    judged = docs.select("doc_id", quality(F.col("text"), references, rules).alias("q"))
+    judged = docs.select("doc_id", quality(F.col("text"), F.col("lang"), references, rules).alias("q"))
     return judged.select("doc_id", "q.*")
 
 
@@ -255,5 +276,5 @@ def keep_good_quality(docs: DataFrame, rules: QualityRules = QualityRules()) ->
     """The rows of `docs` that pass the rules, with all their columns unchanged."""
     references = language_references(docs, rules)
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
-    judged = docs.select(row, quality(docs["text"], references, rules).alias("q"))
+    judged = docs.select(row, quality(docs["text"], docs["lang"], references, rules).alias("q"))
     return judged.filter("q.kept").select("row.*")

@@ -214,6 +214,25 @@ def test_unlike_make_up_is_dropped(spark):
     assert quality.keep_good_quality(odd_documents(spark)).columns == odd_documents(spark).columns
 
 
+def test_quality_verdicts_agree_with_labels(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
+    judged = queries.quality_verdicts(spark, folder).filter("not base_failed").join(labels, "doc_id")
+    kept = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] < 0.05 and kept[1] > 0.98
+
+
+def test_languages_without_reference_are_not_judged_by_words(spark):
+    common = quality.COMMON_WORDS["en"].split()
+    known = [(i, words(120, i, common + [f"word{chr(97 + j)}x" for j in range(20)]), "en") for i in range(30)]
+    letters = "абвгдежзиклмнопрст"
+    other = words(120, 5, [a + b + "ово" for a in letters for b in letters])
+    rows = known + [(50, other, "ru"), (51, " ".join(w + "&&&$$" for w in other.split()), "ru"),
+                    (52, words(120, 6, [f"{chr(97 + i)}{chr(97 + j)}ord" for i in range(20) for j in range(20)]), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in quality.keep_good_quality(docs).collect()) == [*range(30), 50]
+
+
 def test_order_minhash_follows_edit_distance(spark):
     text = words(400, 8, [f"w{i}" for i in range(90)])
     near = text.replace("w7 ", "w8 ")

@@ -26,8 +26,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out passages that occur more than once; every document stays, if only with what is left."""
-    cut = substrings.remove_repeats(docs)
+    """Cut out passages of over 50 words that occur more than once; every document stays, if only with what is left."""
+    cut = substrings.remove_repeats(docs, length=51, by_words=True)
     text = F.when(F.col("text").isNotNull(), F.col("removal.kept").cast("string"))
     changed = cut.withColumn("text", text).drop("removal")
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

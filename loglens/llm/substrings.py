@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 
 from loglens.llm.bloom import BloomFilter, build_filter
-from loglens.llm.hashing import mix, running_sums, slice_hashes, window_hashes
+from loglens.llm.hashing import mix, running_sums, slice_hashes, window_hashes, word_bounds, word_hashes
 from loglens.llm.store import Scratch
 
 LENGTH = 400
@@ -251,15 +251,33 @@ def cut(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
     return b"".join([*kept, text[at:]])
 
 
+#: Bytes that stand for a word when passages are measured in words.
+_WORD_BYTES = 4
+
+
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """Each text with every word replaced by a few bytes of its hash, without blanks."""
+    codes = [(word_hashes(t) >> np.uint64(32)).astype("<u4").tobytes() for t in texts.to_pylist()]
+    return pa.array(codes, pa.binary())
+
+
+def _spans_of_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Byte ranges of the whole words, with the blanks after them, in ranges of word codes."""
+    bounds = np.append(word_bounds(np.frombuffer(text, np.uint8))[0], len(text))
+    return bounds[-(-starts // _WORD_BYTES)], bounds[ends // _WORD_BYTES]
+
+
 def remove_repeats(
-    docs: DataFrame, length: int = LENGTH, text: str = "text", whole_characters: bool = True
+    docs: DataFrame, length: int = LENGTH, text: str = "text", whole_characters: bool = True,
+    by_words: bool = False,
 ) -> DataFrame:
     """All rows and columns of `docs`, with a struct `removal` beside them.
 
     `removal` has n_bytes, n_removed, n_spans (maximal removed ranges) and kept:
     the bytes that are left. With `whole_characters`, what is left of a character
     that a cut went through is left out too. Null and short texts lose nothing;
-    a null text counts as empty. Equal rows lose all that they share, so copies
+    a null text counts as empty. With `by_words`, `length` is a number of words, and
+    blanks between them don't matter. Equal rows lose all that they share, so copies
     of a long text end up empty. Rows are told apart by a 64-bit hash of all
     their columns. A column of the name `removal` is replaced.
     """
@@ -270,7 +288,11 @@ def remove_repeats(
     rows = docs.select(
         F.xxhash64(*[docs[c] for c in others]).alias("row"), raw.alias("text"), whole.alias("whole")
     )
-    spans = repeated_spans(rows.select("row", "text"), scratch, length)
+    searched = rows.select("row", "text")
+    if by_words:
+        length *= _WORD_BYTES
+        searched = rows.select("row", arrow_udf(_word_codes, "binary")("text").alias("text"))
+    spans = repeated_spans(searched, scratch, length)
     listed = spans.groupBy("row").agg(
         F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts")
     )
@@ -282,6 +304,8 @@ def remove_repeats(
         found = []
         for value, first, last in zip(texts.to_pylist(), firsts.to_pylist(), lasts.to_pylist()):
             starts, ends = merged_spans(np.array(first), np.array(last), length)
+            if by_words:
+                starts, ends = _spans_of_words(value, starts, ends)
             kept = cut(value, starts, ends)
             removed = len(value) - len(kept)
             if whole_characters:

@@ -16,6 +16,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loglens.llm import (
     archive, attribution, language_model, mixing, order_minhash, packing, quality, simhash, substrings,
     queries, tokens, url_filter,
@@ -135,6 +136,14 @@ def test_cut_texts_keep_their_columns_and_whole_characters(spark):
         bytes(row.removal.kept).decode()
 
 
+def test_passages_of_over_fifty_words_are_cut(spark):
+    long, short = (" ".join(f"{x}{i}" for i in range(n)) for x, n in (("p", 51), ("s", 50)))
+    rows = [(1, f"one  {long} two"), (2, f"{long.replace(' ', chr(10))}"), (3, f"three {short} x"), (4, f"four {short} y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text"))
+    left = {r.doc_id: r.text for r in corpus_pipeline.without_repeated_passages(spark, docs, "").collect()}
+    assert left == {1: "one  two", 2: "", 3: rows[2][1], 4: rows[3][1]}
+
+
 def test_language_model_counts_and_base_score(spark):
     rows = [(i, words(i % 40, i)) for i in range(120)] + [(200, None), (201, "unseen words here")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

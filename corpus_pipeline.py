@@ -39,8 +39,8 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lay the documents out in training sequences."""
-    return packing.pack_documents(docs)
+    """Lay the documents out in training sequences, with the text of every piece."""
+    return packing.pack_texts(docs)
 
 
 STAGES = [

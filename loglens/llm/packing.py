@@ -143,3 +143,47 @@ def pack_documents(
     """
     sizes = docs.select("doc_id", count_tokens(docs["text"], folder).alias("n_tokens"))
     return pack(Scratch(docs.sparkSession, "packing").keep(sizes, "sizes"), permitted)
+
+
+def pack_texts(
+    docs: DataFrame, permitted: Sequence[int] = SEQUENCE_LENGTHS, folder: str | None = None
+) -> DataFrame:
+    """Like `pack_documents`, with the contents of each sequence: `pieces` has the UTF-8 bytes of every part.
+
+    A piece that holds a document's end has one token more than its bytes: the end token.
+    """
+    folder = folder or default_folder()
+    longest = max(permitted)
+
+    def cut(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
+        pieces = []
+        for text, start, length in zip(texts.to_pylist(), starts.to_pylist(), lengths.to_pylist()):
+            raw = (text or "").encode()
+            if start or length == longest:  # else it's a whole document
+                sizes = token_lengths(folder).of(text or "")
+                first = sum(sizes[:start])
+                raw = raw[first : first + sum(sizes[start : start + length])]
+            pieces.append(raw)
+        return pa.array(pieces, pa.binary())
+
+    # Documents of the same number may differ in text, so rows are told apart by both.
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
+    sequences = pack_documents(rows.select(F.col("row").alias("doc_id"), "text"), permitted, folder)
+    parts = sequences.select(
+        "sequence_id", "sequence_length", "n_tokens",
+        F.posexplode(F.arrays_zip("doc_ids", "starts", "lengths")).alias("at", "part"),
+    ).select("*", F.col("part.doc_ids").alias("row"))
+    piece = arrow_udf(cut, "binary")("text", "part.starts", "part.lengths")
+    placed = parts.join(rows.dropDuplicates(["row"]), "row").select(
+        "sequence_id", "sequence_length", "n_tokens",
+        F.struct("at", "doc_id", "part.starts", "part.lengths", piece.alias("piece")).alias("part"),
+    )
+    return (
+        placed.groupBy("sequence_id", "sequence_length", "n_tokens")
+        .agg(F.array_sort(F.collect_list("part")).alias("parts"))
+        .select(
+            "sequence_id", "sequence_length", "n_tokens", F.col("parts.doc_id").alias("doc_ids"),
+            F.col("parts.starts").alias("starts"), F.col("parts.lengths").alias("lengths"),
+            F.col("parts.piece").alias("pieces"),
+        )
+    )

@@ -287,6 +287,17 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_documents(odd_documents(spark).limit(0)).count() == 0
 
 
+def test_packed_texts_can_be_rebuilt(spark):
+    texts = {1: words(3000, 1), 2: "short é", 3: None, 4: words(90, 2)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = sorted(
+        (i, start, bytes(piece)) for r in packing.pack_texts(docs, (512, 1024)).collect()
+        for i, start, piece in zip(r.doc_ids, r.starts, r.pieces)
+    )
+    for i, text in texts.items():
+        assert b"".join(piece for j, _, piece in found if i == j) == (text or "").encode()
+
+
 def test_rates_reach_the_targets(spark):
     pick = np.random.default_rng(1)
     p = pick.dirichlet([0.3, 0.2, 0.1], 3000)

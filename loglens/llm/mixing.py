@@ -33,6 +33,9 @@ FEATURES = 1 << 18
 LEAST_SUPPORT = 15.0
 #: Weight of the share of all texts that have a word in each domain's own share, in texts.
 SMOOTHING = 2.0
+#: Odds between domains are raised to this power. Otherwise the small doubt that every text leaves
+#: would add up over the corpus, and good texts would be dropped to be rid of an unwanted domain.
+SHARPNESS = 4.0
 #: No document is repeated more often than this.
 MAX_RATE = 4.0
 #: The fit ends when no domain is further off than this share of all tokens.
@@ -62,7 +65,7 @@ class DomainClassifier:
         score = self.log_prior + self.log_ratio[:, present].sum(axis=1)
         # One absent word a domain: more would count the same evidence again and again.
         score += self.log_absent[:, ~np.isin(self.signs, present)].sum(axis=1)
-        weight = np.exp(score - score.max())
+        weight = np.exp(SHARPNESS * (score - score.max()))
         return n, weight / weight.sum()
 
 

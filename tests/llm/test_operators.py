@@ -331,6 +331,13 @@ def test_domains_of_held_out_texts_are_recognised(spark):
     assert np.mean(taken["toxic"]) > 0.8 and np.mean(taken["good"]) < 0.03
 
 
+def test_mixing_keeps_good_texts(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    good = queries.labelled_domains(spark, folder).filter("domain = 'good'").select("doc_id")
+    rates = queries.document_rates(spark, folder).join(good, "doc_id")
+    assert rates.agg(F.avg((F.col("rate") > 0.9).cast("int"))).first()[0] > 0.95
+
+
 def test_url_rules_and_list(spark):
     rules = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1")]
     pages = spark.createDataFrame([

@@ -27,6 +27,7 @@ from loglens.llm.store import Scratch
 #: Turns of different conversations in a range, which bounds a task's memory.
 TURNS_PER_RANGE = 1 << 20
 _PARTITION_BITS = 33  # monotonically_increasing_id puts the partition's number above these
+_NO_ID = (1 << 63) - 1  # stands for a null conv_id, after all others
 _SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 _NODE = (
     "conv_id bigint, depth bigint, parent_conv_id bigint, n_convs bigint, n_children bigint, n_leaves bigint, "
@@ -186,7 +187,9 @@ def _sequences(turns: DataFrame, conversations: DataFrame | None, scratch: Scrat
         "conversations",
     )
     ids = convs.select("key", F.col("conv_id").alias("place"), F.col("conv_id").cast("string").alias("value"))
-    distinct = convs.groupBy("key", "keys", "words").agg(F.count("*").alias("n"), F.min("conv_id").alias("least"))
+    distinct = convs.groupBy("key", "keys", "words").agg(
+        F.count("*").alias("n"), F.min(F.coalesce("conv_id", F.lit(_NO_ID))).alias("least")
+    )
     digests = joined_sha256(ids, b",").withColumnRenamed("sha256", "ends_sha256")
     return distinct.join(digests, "key").drop("key")
 
@@ -206,7 +209,8 @@ def prefix_nodes(
     Turns are taken in order of `turn`, null first, then by role and text. Null roles and
     texts count as empty. `conversations` (conv_id) names conversations that may have no
     turns; they end at the root. Without any conversation there are no nodes, not even a
-    root. Other columns are ignored.
+    root. Rows with a null conv_id form one conversation, which names only nodes it's
+    alone in. Other columns are ignored.
 
     A conversation's turns meet in one task, at about 100 bytes each; texts don't.
     """
@@ -244,4 +248,5 @@ def prefix_nodes(
     root = across.filter("depth = 0").withColumn("parent_conv_id", F.lit(None).cast("bigint")).select(*columns)
     everything = whole.filter("parent_id is null").select(*columns).union(adopted).union(root)
     nobody = hashlib.sha256(b"").hexdigest()
-    return everything.withColumn("ends_sha256", F.coalesce("ends_sha256", F.lit(nobody)))
+    named = {c: F.nullif(c, F.lit(_NO_ID)) for c in ("conv_id", "parent_conv_id")}
+    return everything.withColumns(named | {"ends_sha256": F.coalesce("ends_sha256", F.lit(nobody))})

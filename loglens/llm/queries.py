@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loglens.llm import (
     archive, attribution, language_model, mixing, order_minhash, packing, quality, simhash, substrings,
+    toxicity,
 )
 from loglens.sources.logs import read_table
 
@@ -80,3 +81,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to web archives and read back through the capture index."""
     return archive.archive_and_read_back(read_table(spark, data_dir, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of three quarters of them."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    labels = read_table(spark, data_dir, "labels").filter(~held_out)
+    model = toxicity.train_on(documents, labels)
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(documents["text"], model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -13,8 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, functions as F
 
 from loglens.functions import (
-    corrupt_text, date_of, line_class, method_of, split_tokens, status_of,
-    url_of, visitor_of,
+    calendar_day, corrupt_text, date_of, line_class, method_of, requested_at, response_bytes,
+    split_tokens, status_of, url_of, visitor_of,
 )
 from loglens.schema import (
     INVALID, LINE_CLASSES, OVERLONG, PARSED, SHORT, WITH_PROTOCOL,
@@ -56,9 +56,13 @@ def parse_records(
     lines: DataFrame,
     column: str = "value",
     token_counts: Iterable[int] = (WITHOUT_PROTOCOL, WITH_PROTOCOL),
+    timed: bool = False,
 ) -> DataFrame:
     """One access record per parsed line: visitor, date, method, url, responseCode.
 
+    With `timed`, records also have requested_at (UTC), bytes and day (the date as a
+    calendar day), each null where it can't be read.
+
     `token_counts` picks the layouts: 10 tokens carry the protocol, 9 do not.
     With both (the default) this is the union of the two layouts, produced in
     one pass.
@@ -68,6 +72,12 @@ def parse_records(
     cond = F.col("line_class") == PARSED
     if keep != [WITHOUT_PROTOCOL, WITH_PROTOCOL]:
         cond = cond & F.col("token_count").isin(keep)
+    more = {}
+    if timed:
+        more = {
+            "requested_at": requested_at("tokens"), "bytes": response_bytes("tokens"),
+            "day": calendar_day(date_of("tokens")),
+        }
     return df.filter(cond).select(
         *_carried(df, column),
         visitor_of("tokens").alias("visitor"),
@@ -75,6 +85,7 @@ def parse_records(
         method_of("tokens").alias("method"),
         url_of("token_count", "tokens").alias("url"),
         status_of("token_count", "tokens").alias("responseCode"),
+        *[column.alias(name) for name, column in more.items()],
     )
 
 

@@ -25,6 +25,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 from loglens.schema import DEFAULT_EXCLUDED_STATUSES, DEFAULT_TOP_N
 
 
+#: Tasks that the keys of one day with equally many hits are spread over when every key is ranked.
+LEVEL_SHARES = 32
+
+
 def normalize_codes(codes: Iterable[object] | None) -> list[str]:
     """Status codes as the text they are compared with; None means no codes."""
     return [] if codes is None else [str(c) for c in codes]
@@ -112,15 +116,19 @@ def join_levels(
 ) -> DataFrame:
     """Rows of `counts` at the given levels, with the level's `dense_rank`.
 
-    Keys are compared null-safely, so a null date is a day of its own.
+    Keys are compared null-safely, so a null date is a day of its own. Most keys of a
+    day may have the same count, such as one hit. So each level is repeated for
+    `LEVEL_SHARES` shares, and its rows are dealt to them by a hash.
     """
     by = _as_list(by)
     renamed = {c: f"_lv_{i}" for i, c in enumerate([*by, count])}
-    lv = levels.select(*[F.col(c).alias(a) for c, a in renamed.items()], "dense_rank")
-    cond = [counts[c].eqNullSafe(lv[renamed[c]]) for c in by]
-    cond.append(counts[count] == lv[renamed[count]])
-    joined = counts.join(lv, on=cond, how="inner")
-    return joined.select(*[counts[c] for c in counts.columns], lv["dense_rank"])
+    shares = F.explode(F.sequence(F.lit(0), F.lit(LEVEL_SHARES - 1))).alias("_lv_share")
+    lv = levels.select(*[F.col(c).alias(a) for c, a in renamed.items()], "dense_rank", shares)
+    dealt = counts.withColumn("_share", F.pmod(F.xxhash64(*counts.columns), F.lit(LEVEL_SHARES)).cast("int"))
+    cond = [dealt[c].eqNullSafe(lv[renamed[c]]) for c in by]
+    cond += [dealt[count] == lv[renamed[count]], dealt["_share"] == lv["_lv_share"]]
+    joined = dealt.join(lv, on=cond, how="inner")
+    return joined.select(*[dealt[c] for c in counts.columns], lv["dense_rank"])
 
 
 def daily_dense_rank(

@@ -20,19 +20,22 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import approx, configs, deliveries, parsing, reports
+from loglens.operators import approx, configs, deliveries, parsing, reports, site, summaries, visits
 from loglens.plans.incremental import run_incremental_report, table_lines
 from loglens.plans.job import OutputPaths, run_daily_reports
 from loglens.plans.per_config import daily_reports_per_config
+from loglens.plans.visits import run_visit_report
 from loglens.schema import DEFAULT_EXCLUDED_STATUSES, DEFAULT_TOP_N
 from loglens.sinks import csv as csv_sink
 from loglens.sinks import tables as table_sink
-from loglens.sources.logs import read_table
-from loglens.workdir import join_path, shared_dir
+from loglens.sources.logs import read_table, without_opening_marks
+from loglens.workdir import join_path, new_run_id, shared_dir
 
 N = DEFAULT_TOP_N
 EXCLUDED = list(DEFAULT_EXCLUDED_STATUSES)
 ID = ["source_file", "line_no"]
+#: From the front page to the news and on to the catalogue.
+STEPS = ("/index.html", "/news/index.html", "/catalog/index.html")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +53,17 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.parse_records(_values(spark, data_dir))
 
 
+def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access records with their ids, times and sizes."""
+    return parsing.parse_records(_lines(spark, data_dir), timed=True)
+
+
+def _server_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access records of listed files with the server that wrote them."""
+    files = read_table(spark, data_dir, "log_files").select("source_file", "server")
+    return _timed(spark, data_dir).join(files, "source_file")
+
+
 def _caller_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_records")
 
@@ -183,6 +197,63 @@ def approx_top_urls_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_n_per_day(_records(spark, data_dir), "url", N, EXCLUDED)
 
 
+# --- visits, and the site as visitors find it ------------------------------
+
+def request_times_and_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each request came in, in UTC, and the size of its response."""
+    return _timed(spark, data_dir).select(*ID, "requested_at", "bytes")
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's sessions, which end after 30 idle minutes."""
+    return visits.visitor_sessions(_timed(spark, data_dir)).select("visitor", "started_at", "ended_at", "hits")
+
+
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most sessions each server had open at once on each day, and when first."""
+    sessions = visits.visitor_sessions(_server_records(spark, data_dir), by=("server", "visitor"))
+    return visits.peak_sessions(sessions)
+
+
+def log_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of over an hour for which a server's log has no request."""
+    return visits.coverage_gaps(_server_records(spark, data_dir), read_table(spark, data_dir, "log_files"))
+
+
+def visits_through_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far visitors get along a path of pages within half an hour."""
+    return visits.visits_through_steps(_timed(spark, data_dir), STEPS)
+
+
+def last_full_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each 304 answer, the visitor's last full download of that URL."""
+    return site.last_full_responses(_timed(spark, data_dir))
+
+
+def broken_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """URLs that answered 404 and haven't worked since."""
+    return site.broken_urls(_timed(spark, data_dir))
+
+
+def busy_url_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deepest folders with at least 5% of a day's hits, statuses 304 and 400 left out."""
+    return site.busy_folders(_records(spark, data_dir), exclude=EXCLUDED)
+
+
+def returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's visitors had come in the 7 or 28 days before, from stored daily sketches."""
+    path = join_path(_out(spark, data_dir, "visitor_days"), new_run_id())
+    summaries.add_visitor_days(spark, _timed(spark, data_dir), path)
+    return summaries.returning_visitors(spark.read.parquet(path))
+
+
+def response_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response sizes of each URL by day and week, weeks put together from stored days."""
+    path = _out(spark, data_dir, "response_size_days")
+    summaries.size_days(_timed(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return summaries.size_percentiles(spark.read.parquet(path))
+
+
 # --- records that callers built ---------------------------------------------
 
 def exclude_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +331,7 @@ def write_records_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report job over all log lines; returns lines per class."""
     return run_daily_reports(
-        spark, _values(spark, data_dir), _out(spark, data_dir, "daily_report_job"),
+        spark, without_opening_marks(_lines(spark, data_dir)), _out(spark, data_dir, "daily_report_job"),
         n=N, exclude=EXCLUDED, write_corrupt=True, run_id="latest",
     )
 
@@ -280,3 +351,9 @@ def incremental_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
         state,
         n=N,
     )
+
+
+def visit_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sessions written as a table, and each day's visits as CSV."""
+    lines = without_opening_marks(_lines(spark, data_dir))
+    return run_visit_report(spark, lines, _out(spark, data_dir, "visit_report_job"))

@@ -34,7 +34,7 @@ from loglens.workdir import join_path, new_run_id, remove_dir
 
 @dataclass(frozen=True)
 class OutputPaths:
-    """Folders the job writes, each named by N and the run id."""
+    """Folders the job writes, named by the run id; those of the reports also by N."""
 
     visitors: str
     urls: str
@@ -45,7 +45,7 @@ class OutputPaths:
         return cls(
             visitors=join_path(output_dir, f"top_{n}_visitors_{run_id}"),
             urls=join_path(output_dir, f"top_{n}_urls_{run_id}"),
-            corrupt=join_path(output_dir, f"top_{n}_corrupt_lines_{run_id}"),
+            corrupt=join_path(output_dir, f"corrupt_lines_{run_id}"),
         )
 
 
@@ -149,7 +149,7 @@ def run_daily_reports(
     `source` is a folder (or list of folders) of plain and gzip log files, or
     a DataFrame of lines with a `value` column. Outputs go to
     `<output_dir>/top_<n>_visitors_<run_id>`, `top_<n>_urls_<run_id>` and,
-    when `write_corrupt` is on, `top_<n>_corrupt_lines_<run_id>`; running again with
+    when `write_corrupt` is on, `corrupt_lines_<run_id>`; running again with
     the same run id replaces them. Invalid and overlong lines are counted and
     reach no output. Bad arguments raise `ValueError` before any work starts.
 
@@ -167,31 +167,32 @@ def run_daily_reports(
     run_scratch = join_path(work_dir or output_dir, f"_work_{run_id}_{uuid4().hex}")
     scratch = join_path(run_scratch, "aggregates")
 
-    daily_aggregates(_as_lines(spark, source), column).write.mode("overwrite").parquet(scratch)
-    table = spark.read.parquet(scratch)
+    try:
+        daily_aggregates(_as_lines(spark, source), column).write.mode("overwrite").parquet(scratch)
+        table = spark.read.parquet(scratch)
 
-    url_counts = exclude_statuses(url_status_counts(table), codes).groupBy("url", "date").agg(
-        F.sum("count").alias("count")
-    )
-    writes = [
-        lambda: write_report(
-            top_n_per_day(visitor_counts(table), "visitor", n, chronological=chronological),
-            paths.visitors, single_file,
-        ),
-        lambda: write_report(
-            top_n_per_day(url_counts, "url", n, chronological=chronological),
-            paths.urls, single_file,
-        ),
-    ]
-    if write_corrupt:
-        writes.append(
-            lambda: write_corrupt_lines(corrupt_texts(table), paths.corrupt, corrupt_single_file)
+        url_counts = exclude_statuses(url_status_counts(table), codes).groupBy("url", "date").agg(
+            F.sum("count").alias("count")
         )
-    # The outputs only read the table, so their jobs can run side by side.
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for done in [pool.submit(w) for w in writes]:
-            done.result()
-
-    counts = class_totals(table)
-    remove_dir(spark, run_scratch)
+        writes = [
+            lambda: write_report(
+                top_n_per_day(visitor_counts(table), "visitor", n, chronological=chronological),
+                paths.visitors, single_file,
+            ),
+            lambda: write_report(
+                top_n_per_day(url_counts, "url", n, chronological=chronological),
+                paths.urls, single_file,
+            ),
+        ]
+        if write_corrupt:
+            writes.append(
+                lambda: write_corrupt_lines(corrupt_texts(table), paths.corrupt, corrupt_single_file)
+            )
+        # The outputs only read the table, so their jobs can run side by side.
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for done in [pool.submit(w) for w in writes]:
+                done.result()
+        counts = class_totals(table)
+    finally:
+        remove_dir(spark, run_scratch)
     return spark.createDataFrame(counts, "line_class string, lines bigint")

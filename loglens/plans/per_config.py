@@ -106,7 +106,7 @@ def daily_reports_per_config(
     `count`, `dense_rank`. Each configuration writes under its `output_dir`
     (placed under `output_base` when one is given) the folders
     `top_<n>_visitors_<run_id>_<config_id>`, `top_<n>_urls_...` and, only where
-    its flag is on, `top_<n>_corrupt_lines_...`.
+    its flag is on, `corrupt_lines_...`.
     """
     checked = validate_job_configs(configs).join(
         configs.select(F.col("config_id").cast("bigint"), "output_dir"), "config_id"

@@ -8,6 +8,7 @@ and the Spark job on the same tables and compare the rows.
 from __future__ import annotations
 
 from pathlib import Path
+from string import Template
 
 _HERE = Path(__file__).parent
 
@@ -18,5 +19,7 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    """The text of reference query `name`."""
-    return (_HERE / f"{name}.sql").read_text()
+    """The text of reference query `name`, with the shared parts it names as `${part}` filled in."""
+    text = (_HERE / f"{name}.sql").read_text()
+    parts = {p.stem: p.read_text() for p in (_HERE / "parts").glob("*.sql")}
+    return Template(text).safe_substitute(parts) if "${" in text else text

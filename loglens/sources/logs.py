@@ -91,6 +91,47 @@ def read_log_stream(
     return _named_lines(reader.text(folder), [folder], repair_utf8)
 
 
+def empty_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+    """`source_file` of every file under `folder` that has no bytes; Spark's readers skip those.
+
+    The names of all files pass through the driver, as in any listing of a folder.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(folder)
+    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
+
+    def names(uris: DataFrame, uri: str) -> DataFrame:
+        return uris.select(_relative_to(_path_part(F.col(uri)), [folder]).alias("source_file"))
+
+    return names(listed, "uri").join(names(files, "_metadata.file_path"), "source_file", "left_anti")
+
+
+def read_arriving_files(
+    spark: SparkSession, folder: str, files_per_trigger: int | None = None, glob: str | None = None
+) -> DataFrame:
+    """Log files as they arrive under `folder`, unless they have no bytes: `path`, and `source_file` relative to the folder.
+
+    Contents aren't read; `read_log_files` does that for chosen paths.
+    """
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length bigint, content binary"
+    ).option("recursiveFileLookup", "true")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    name = _relative_to(_path_part(F.col("_metadata.file_path")), [folder])
+    return reader.load(folder).select("path", name.alias("source_file"))
+
+
+def read_log_files(spark: SparkSession, folder: str, paths: Iterable[str]) -> DataFrame:
+    """The lines of some files under `folder`, as `read_logs` gives them."""
+    exact = [re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for path in paths]  # file names aren't patterns
+    return _named_lines(spark.read.text(exact), [folder], repair_utf8=True)
+
+
 def _named_lines(text: DataFrame, roots: list[str], repair_utf8: bool) -> DataFrame:
     value = F.make_valid_utf8("value") if repair_utf8 else F.col("value")
     return text.select(
@@ -107,3 +148,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """Log lines kept as a Parquet table of `source_file`, `line_no`, `value`."""
     return spark.read.schema(LINES_SCHEMA).parquet(path)
+
+
+def without_opening_marks(lines: DataFrame) -> DataFrame:
+    """Log lines of a table (line_no, value, ...) as the file reader gives them.
+
+    It drops one byte-order mark that opens a file's first line.
+    """
+    value = F.col("value")
+    marked = (F.col("line_no") == 1) & value.startswith("\ufeff")
+    return lines.withColumn("value", F.when(marked, F.substr(value, F.lit(2))).otherwise(value))

@@ -12,6 +12,7 @@ import os
 import pytest
 
 from loglens.plans import run_daily_reports
+from loglens.sources.logs import without_opening_marks
 
 LINES = [
     'a.example - - [01/Mar/2025:10:00:00 -0500] "GET /x HTTP/1.0" 200 10',
@@ -47,7 +48,7 @@ def test_job_writes_three_outputs_and_counts_classes(spark, tmp_dir, log_dir):
                                work_dir=os.path.join(tmp_dir, "work"))
     assert {r.line_class: r.lines for r in counts.collect()} == {
         "short": 1, "overlong": 1, "invalid": 1, "parsed": 4}
-    assert _read(os.path.join(out, "top_2_corrupt_lines_r1")) == ["value", "1 -"]
+    assert _read(os.path.join(out, "corrupt_lines_r1")) == ["value", "1 -"]
     assert _read(os.path.join(out, "top_2_visitors_r1")) == [
         "visitor,date,count,dense_rank",
         "a.example,01/Mar/2025,2,1", "b.example,01/Mar/2025,1,2",
@@ -103,7 +104,7 @@ def test_per_config_runs_write_only_accepted_configurations(spark, tmp_dir):
     assert {r.config_id for r in rows} == {1, 2}
     assert sorted(os.listdir(base)) == ["same"]
     assert sorted(os.listdir(os.path.join(base, "same"))) == [
-        "top_2_corrupt_lines_r_1", "top_2_urls_r_1", "top_2_urls_r_2",
+        "corrupt_lines_r_1", "top_2_urls_r_1", "top_2_urls_r_2",
         "top_2_visitors_r_1", "top_2_visitors_r_2"]
     urls_1 = {(r.key, r["count"]) for r in rows if r.config_id == 1 and r.report == "urls"}
     urls_2 = {(r.key, r["count"]) for r in rows if r.config_id == 2 and r.report == "urls"}
@@ -115,6 +116,20 @@ def test_repeated_corrupt_lines_are_each_written(spark, tmp_dir):
     lines = spark.createDataFrame([("x y",)] * 5 + [("",)] * 3 + [(v,) for v in LINES], "value string")
     out = os.path.join(tmp_dir, "rep")
     counts = run_daily_reports(spark, lines.repartition(4), out, n=1, run_id="r")
-    body = _read(os.path.join(out, "top_1_corrupt_lines_r"))
+    body = _read(os.path.join(out, "corrupt_lines_r"))
     assert sorted(body[1:]) == sorted(["2 - x y"] * 5 + ["1 -"] * 4)
     assert {r.line_class: r.lines for r in counts.collect()}["short"] == 9
+
+
+def test_mark_that_opens_a_file_makes_no_second_visitor(spark, tmp_dir):
+    rows = [("f", 1, "﻿" + LINES[0]), ("f", 2, LINES[0]), ("f", 3, "﻿" + LINES[2])]
+    lines = without_opening_marks(spark.createDataFrame(rows, "source_file string, line_no long, value string"))
+    run_daily_reports(spark, lines, tmp_dir, n=5, run_id="m")
+    assert _read(os.path.join(tmp_dir, "top_5_visitors_m"))[1:] == [
+        "a.example,01/Mar/2025,2,1", "﻿b.example,01/Mar/2025,1,2"]
+
+
+def test_failed_job_leaves_no_work_folder(spark, tmp_dir):
+    with pytest.raises(Exception):
+        run_daily_reports(spark, spark.createDataFrame([(1,)], "line int"), tmp_dir, run_id="f")
+    assert not [name for name in os.listdir(tmp_dir) if name.startswith("_work")]

@@ -62,6 +62,8 @@ class DomainClassifier:
     def posteriors(self, text: bytes) -> tuple[int, np.ndarray]:
         """Words of a text, and its probability for each domain."""
         n, present = _features(text)
+        if not self.domains:
+            return n, np.empty(0)
         score = self.log_prior + self.log_ratio[:, present].sum(axis=1)
         # One absent word a domain: more would count the same evidence again and again.
         score += self.log_absent[:, ~np.isin(self.signs, present)].sum(axis=1)
@@ -84,7 +86,8 @@ def train_domain_classifier(labelled: DataFrame) -> DomainClassifier:
     """Learn from all distinct rows of `labelled` (text, domain); rows without a domain don't count.
 
     Tasks add up their texts per domain first. What reaches the driver is a
-    count for each domain and feature, whatever the number of rows.
+    count for each domain and feature, whatever the number of rows. Without labelled
+    rows there are no domains.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +114,8 @@ def train_domain_classifier(labelled: DataFrame) -> DomainClassifier:
         .groupBy("domain", "feature").agg(F.sum("n").alias("n")).toArrow()
     )
     if not found.num_rows:
-        raise ValueError("no labelled rows to learn domains from")
+        none = np.empty((0, FEATURES), dtype=np.float32)
+        return DomainClassifier([], none[:, 0], none, np.empty(0, dtype=np.int64), none[:, :0])
     domains = sorted(pc.unique(found["domain"]).to_pylist())
     counts = np.zeros((len(domains), FEATURES + 1))
     row = pc.index_in(found["domain"], pa.array(domains, found["domain"].type)).to_numpy()
@@ -178,6 +182,8 @@ def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float])
     gives. When rates can't reach the targets, the result comes as near as they allow.
     """
     rates = Rates()
+    if not domains:
+        return rates
     share = np.array([weights.get(d, 0.0) for d in domains])
     share = share / share.sum()
     sums = _totals(members, rates, len(domains))
@@ -221,12 +227,16 @@ def rate(posteriors: Column, rates: Rates) -> Column:
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """`doc_id`, `n_tokens`, `posteriors` by domain, and `rate` for every row of `docs`."""
+    """`doc_id`, `n_tokens`, `posteriors` by domain, and `rate` for every row of `docs`.
+
+    Null texts count as empty. An empty `docs` gives no rows; without labelled rows there
+    are no domains to balance, and every rate is 1.
+    """
     classifier = train_domain_classifier(labelled)
     member = docs.select("doc_id", membership(docs["text"], classifier).alias("m"))
     members = Scratch(docs.sparkSession, "mixing").keep(member.select("doc_id", "m.*"), "members")
     rates = fit_rates(members, classifier.domains, weights)
-    by_domain = F.map_from_arrays(F.array(*map(F.lit, classifier.domains)), "posteriors")
+    by_domain = F.map_from_arrays(F.array(*map(F.lit, classifier.domains)).cast("array<string>"), "posteriors")
     return members.select(
         "doc_id", "n_tokens", by_domain.alias("posteriors"), rate(F.col("posteriors"), rates).alias("rate")
     )

@@ -18,15 +18,23 @@ from loglens.sources.logs import read_table
 DOMAIN_WEIGHTS = {"good": 0.97, "low": 0.03}
 
 
-def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts of labelled documents with their domain: toxic, low (quality) or good."""
+#: Most labelled documents to learn domains from, chosen by a hash of their ids.
+LABELLED_ROWS = 20_000
+
+
+def labelled_domains(spark: SparkSession, data_dir: str, rows: int = LABELLED_ROWS) -> DataFrame:
+    """Texts of at most `rows` labelled documents with their domain: toxic, low (quality) or good.
+
+    Labels are chosen first, so only the chosen texts are moved.
+    """
     labels = read_table(spark, data_dir, "labels")
     domain = (
         F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low")
         .when(F.col("quality") == 1, "good")
     )
     named = labels.select("doc_id", domain.alias("domain")).filter("domain is not null")
-    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(named, "doc_id")
+    chosen = named.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

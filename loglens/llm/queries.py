@@ -67,6 +67,8 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "removal.n_bytes", "removal.n_removed", "removal.n_spans",
         F.sha2("removal.kept", 256).alias("kept_sha256"),
+        # Passages are cut by bytes, so what is left may have parts of characters.
+        F.make_valid_utf8(F.col("removal.kept").cast("string")).alias("kept_text"),
     )
 
 

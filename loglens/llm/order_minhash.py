@@ -135,7 +135,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     One is the text after an edit: its last third gives way to the beginning of
     the next document's. The other is the next document, in descending order of
     `doc_id`; the first follows the last. Null texts count as empty. Rows of one
-    `doc_id` are ordered by text, and those with a null one come last.
+    `doc_id` are ordered by a hash of the text, and those with a null one come last.
 
     Documents are dealt to sorted ranges once. Only the last document of each
     range needs a neighbour from another one: the ends of the ranges, two texts
@@ -143,7 +143,8 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("doc_id").desc_nulls_last(), F.col("text")]
+    # Spark samples the columns it deals rows by into the driver, so texts mustn't be among them.
+    order = [F.col("doc_id").desc_nulls_last(), F.xxhash64("text")]
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     dealt = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     found = Scratch(spark, "order-minhash").keep(

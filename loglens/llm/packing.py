@@ -155,16 +155,17 @@ def pack_texts(
     folder = folder or default_folder()
     longest = max(permitted)
 
-    def cut(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
-        pieces = []
-        for text, start, length in zip(texts.to_pylist(), starts.to_pylist(), lengths.to_pylist()):
-            raw = (text or "").encode()
-            if start or length == longest:  # else it's a whole document
-                sizes = token_lengths(folder).of(text or "")
-                first = sum(sizes[:start])
-                raw = raw[first : first + sum(sizes[start : start + length])]
-            pieces.append(raw)
-        return pa.array(pieces, pa.binary())
+    def cut(texts: pa.Array) -> pa.Array:
+        found = []
+        for text in texts.to_pylist():
+            raw, pieces = (text or "").encode(), []
+            if len(raw) >= longest:  # else it has fewer tokens than fit in a piece
+                ends = np.cumsum(np.frombuffer(token_lengths(folder).of(text), np.uint8), dtype=np.int64)
+                bounds = [0, *ends[longest - 1 :: longest].tolist()]
+                pieces = [raw[a:b] for a, b in zip(bounds, bounds[1:])]
+                raw = raw[bounds[-1] :]
+            found.append([*pieces, raw])
+        return pa.array(found, pa.list_(pa.binary()))
 
     # Documents of the same number may differ in text, so rows are told apart by both.
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
@@ -172,11 +173,13 @@ def pack_texts(
     parts = sequences.select(
         "sequence_id", "sequence_length", "n_tokens",
         F.posexplode(F.arrays_zip("doc_ids", "starts", "lengths")).alias("at", "part"),
-    ).select("*", F.col("part.doc_ids").alias("row"))
-    piece = arrow_udf(cut, "binary")("text", "part.starts", "part.lengths")
-    placed = parts.join(rows.dropDuplicates(["row"]), "row").select(
+    ).select("*", F.col("part.doc_ids").alias("row"), F.col("part.starts").alias("start"))
+    # Each text is cut once, wherever packing cuts it: after every `longest` tokens.
+    pieces = rows.select("row", "doc_id", F.posexplode(arrow_udf(cut, "array<binary>")("text")).alias("nth", "piece"))
+    pieces = pieces.select("row", "doc_id", (F.col("nth") * F.lit(longest)).cast("bigint").alias("start"), "piece")
+    placed = parts.join(pieces.dropDuplicates(["row", "start"]), ["row", "start"]).select(
         "sequence_id", "sequence_length", "n_tokens",
-        F.struct("at", "doc_id", "part.starts", "part.lengths", piece.alias("piece")).alias("part"),
+        F.struct("at", "doc_id", "part.starts", "part.lengths", "piece").alias("part"),
     )
     return (
         placed.groupBy("sequence_id", "sequence_length", "n_tokens")

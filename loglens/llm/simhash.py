@@ -125,41 +125,45 @@ def near_fingerprints(prints: DataFrame, scratch: Scratch) -> DataFrame:
     return pairs.union(through).distinct()
 
 
-def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """`doc_id`, `fp` (bigint) and `component_id` for every row of `docs` (doc_id, text).
-
-    `component_id` is the smallest `doc_id` that can be reached over links,
-    itself included. Null and blank texts have fingerprint 0 and link like any
-    other. Rows with a null `doc_id` get a group too, but never name it unless
-    they are alone in it.
-    """
+def _grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Every row's doc_id, `row` (a hash of it and the text), fp, and group: `root` and its smallest doc_id."""
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     prints = scratch.keep(
-        docs.select("doc_id", simhash(docs["text"], shingle_words).alias("fp")), "fingerprints"
+        docs.select("doc_id", _row(docs).alias("row"), simhash(docs["text"], shingle_words).alias("fp")),
+        "fingerprints",
     )
     first = scratch.keep(prints.groupBy("fp").agg(F.min("doc_id").alias("least")), "distinct")
     roots = connected_components(near_fingerprints(first, scratch), scratch)
     member = first.join(roots.select(F.col("a").alias("fp"), F.col("b").alias("root")), "fp", "left")
     member = member.select("fp", "least", F.coalesce("root", "fp").alias("root"))
     names = member.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = member.join(names, "root").select("fp", "component_id")
-    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
+    groups = member.join(names, "root").select("fp", "root", "component_id")
+    return prints.join(groups, "fp").select("doc_id", "row", "fp", "root", "component_id")
+
+
+def _row(docs: DataFrame) -> Column:
+    return F.xxhash64(docs["doc_id"], F.lit("|"), docs["text"])
+
+
+def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """`doc_id`, `fp` (bigint) and `component_id` for every row of `docs` (doc_id, text).
+
+    `component_id` is the smallest `doc_id` that can be reached over links,
+    itself included. Null and blank texts have fingerprint 0 and link like any
+    other. Rows with a null `doc_id` get a group too, but never name it unless
+    they are alone in it. An empty table gives no rows.
+    """
+    return _grouped(docs, shingle_words).select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row of each group of near duplicates: that of the smallest `doc_id`, all columns kept.
+    """One row of each group of near duplicates, all columns kept: that of the smallest `doc_id`.
 
-    Rows that share a `doc_id` count as one document, of which one row stays.
+    Rows with unlike texts all stay, even if they share a `doc_id` or have none.
     """
-    groups = group_near_duplicates(docs, shingle_words)
-    kept = groups.select(F.col("component_id").alias("kept_id")).distinct()
-
-    def one_each(rows: DataFrame) -> DataFrame:
-        row = F.struct(*[rows[c] for c in docs.columns])
-        return rows.groupBy(rows["doc_id"]).agg(F.min_by(row, F.xxhash64(rows["text"])).alias("row"))
-
-    # An ordinary equality leaves rows where the grouping needs them: texts move once.
-    named = one_each(docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi"))
-    nameless = one_each(docs.filter(docs["doc_id"].isNull()))
-    alone = nameless.join(kept.filter("kept_id is null"), F.lit(True), "left_semi")
-    return named.union(alone).select("row.*")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    chosen = _grouped(docs, shingle_words).groupBy("root").agg(F.min_by("row", order).alias("kept_row")).select("kept_row")
+    rows = docs.select(_row(docs).alias("row_id"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    # Repeated rows have the same number. They meet where the join needs them, so texts move once.
+    kept = rows.join(chosen, rows["row_id"] == chosen["kept_row"], "left_semi")
+    return kept.groupBy("row_id").agg(F.first("row").alias("row")).select("row.*")

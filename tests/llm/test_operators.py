@@ -99,8 +99,8 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     ids = [r.doc_id for r in kept.collect()]
-    # 1, 2 and 3 have no words; the rows of document 5 count as one.
-    assert sorted(ids, key=str) == [1, 4, 5, 9, None]
+    # 1, 2 and 3 have no words; document 5 has two unlike texts, one of them twice.
+    assert sorted(ids, key=str) == [1, 4, 5, 5, 9, None]
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
@@ -331,6 +331,25 @@ def test_domains_of_held_out_texts_are_recognised(spark):
     assert np.mean(taken["toxic"]) > 0.8 and np.mean(taken["good"]) < 0.03
 
 
+def test_mixing_without_labels_changes_nothing(spark):
+    docs = odd_documents(spark)
+    rates = mixing.mixing_rates(docs, docs.select("text", F.lit(None).cast("string").alias("domain")), {"good": 1.0})
+    assert [(r.rate, r.posteriors) for r in rates.collect()] == [(1.0, {})] * docs.count()
+
+
+def test_unlike_rows_without_or_with_one_id_all_stay(spark):
+    rows = [(None, words(90, 1)), (None, words(90, 2)), (None, words(90, 3)), (7, words(90, 4)), (7, words(90, 5))]
+    docs = spark.createDataFrame(rows + rows, "doc_id long, text string")
+    assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect()), key=str) == sorted(rows, key=str)
+
+
+def test_long_texts_are_packed_in_time_proportional_to_their_length(spark):
+    text = words(400_000, 3)
+    docs = spark.createDataFrame([(1, text), (2, "short")], "doc_id long, text string")
+    pieces = [(i, s, bytes(p)) for r in packing.pack_texts(docs).collect() for i, s, p in zip(r.doc_ids, r.starts, r.pieces)]
+    assert b"".join(p for i, _, p in sorted(pieces) if i == 1).decode() == text
+
+
 def test_mixing_keeps_good_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     good = queries.labelled_domains(spark, folder).filter("domain = 'good'").select("doc_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import re
 import tempfile
 from datetime import datetime, timezone
 from uuid import uuid4
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
 
-    On a cluster this is shared storage every executor can reach. Only when
-    the session names none (a local run or a test) is a fresh local folder
-    made and set as the checkpoint folder.
+    On a cluster this is shared storage every executor can reach, and a session
+    that names none is refused. Only for a local run or a test is a fresh local
+    folder made and set as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -23,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="loglens-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -269,7 +269,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """
     references = language_references(docs, rules)
     judged = docs.select("doc_id", quality(F.col("text"), F.col("lang"), references, rules).alias("q"))
-    return judged.select("doc_id", "q.*")
+    measures = [*_LONGS, "base_failed", "kept", "char_distance", "word_distance"]
+    return judged.select("doc_id", *[f"q.{name}" for name in measures])
 
 
 def keep_good_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

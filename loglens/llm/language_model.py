@@ -1,16 +1,20 @@
-"""Scoring texts with a bigram model kept in log-frequency Bloom filters.
+"""Scoring texts with a bigram model: frequent pairs in a broadcast filter, all others looked up exactly.
 
-The model counts all words and word pairs of the training texts. Pairs are dealt
-by their hash to as many parts as the corpus needs, so a part has a bounded
-number of them however large the corpus is. Each part has a filter that stores a
-count as a level, a whole number that grows with its logarithm: it holds one item
-for each level up to the pair's own. Asking for level 1, 2, 3 and so on until one
-is missing gives the count back, to within a step.
+The model counts all words and word pairs of the training texts. Pairs of two of
+the most frequent words go into a log-frequency Bloom filter that every worker
+gets. It stores a count as a level, a whole number that grows with its logarithm:
+it holds one item for each level up to the pair's own. Asking for level 1, 2, 3
+and so on until one is missing gives the count back, to within a step. There are
+at most TOP_WORDS squared such pairs, so the filter stays small for any corpus.
+
+All other pairs are dealt by their hash to as many parts as the corpus needs, and
+each part counts its own exactly.
 
 A text's score is the sum of what its words and its pairs give. Words come first:
 counts of frequent ones go to every worker, and those of others are looked up in
-the table of all words, by an ordinary join. Then each pair goes to its part
-together with the counts of its words, and the part returns sums by text.
+the table of all words, by an ordinary join. Then each pair that isn't in the
+filter goes to its part together with the counts of its words. The part returns
+one row of sums for each block of texts that sent it pairs.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from loglens.llm.bloom import filter_of
@@ -29,9 +34,12 @@ from loglens.llm.store import Scratch
 
 #: At most so many words are frequent: those that make up at least this part of the training tokens.
 MAX_FREQUENT = 1 << 22
-#: Tokens whose pairs make up a part of the model, and the size of its filter.
+#: Pairs of two of so many most frequent words are counted in the broadcast filter.
+TOP_WORDS = 1 << 10
+#: Size of the filter for each level of each pair; about one probe in a thousand errs.
+BYTES_PER_ITEM = 2
+#: Tokens whose other pairs make up a part of the model.
 PART_TOKENS = 1 << 22
-FILTER_BYTES = 8 << 20
 #: Each level stands for so many times the count of the one before.
 STEP = 1.5
 #: Share of the pair's probability in the mixture with the word's own.
@@ -86,6 +94,17 @@ class WordCounts:
     keys: np.ndarray
     counts: np.ndarray
 
+    def least_of_top(self, n: int) -> int:
+        """The least count that at most `n` of the words reach."""
+        if len(self.keys) <= n:
+            return int(self.counts.min()) if len(self.keys) else 1
+        return int(np.partition(self.counts, -n - 1)[-n - 1]) + 1
+
+    def from_count(self, least: int) -> WordCounts:
+        """The words that occur at least so often."""
+        some = self.counts >= least
+        return WordCounts(self.keys[some], self.counts[some])
+
     def of(self, words: np.ndarray) -> np.ndarray:
         """Count of each word, 0 for those not among them."""
         if not len(self.keys):
@@ -107,7 +126,8 @@ class PairCounts:
             # A level stands for the mean count of its pairs; one without pairs is only passed through.
             self.means.append(float(counts[~more].mean()) if not more.all() else STEP ** (level - 1))
             keys, counts = keys[more], counts[more]
-        self.ngrams = filter_of(np.concatenate(items) if items else keys, FILTER_BYTES)
+        stored = np.concatenate(items) if items else keys
+        self.ngrams = filter_of(stored, BYTES_PER_ITEM * len(stored))
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """Approximate count of each pair, 0 for those never seen."""
@@ -118,25 +138,42 @@ class PairCounts:
         return np.array(self.means)[level]
 
 
-_SENT = "part bigint, pairs array<bigint>, rows array<bigint>, sizes array<bigint>, training array<boolean>"
+def _count_top_pairs(top: WordCounts):
+    """Counts of the pairs of two top words, by batch."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _few(batches):
+            tokens = _tokens(batch[0])[0]
+            is_top = top.of(tokens) > 0
+            yield _counted(_pairs(tokens)[is_top & np.roll(is_top, 1)])  # the last token is END, which precedes the first
+
+    return count
 
-def _send_pairs(frequent, n_parts: int):
-    """Every pair of two known words, dealt to the parts of the model.
+
+_SENT = (
+    "part bigint, block bigint, pairs array<bigint>, rows array<bigint>, sizes array<bigint>, "
+    "training array<boolean>"
+)
+
+
+def _send_pairs(frequent, least_of_top: int, n_parts: int):
+    """Every pair of two known words that aren't both top words, dealt to the parts of the model.
 
     A row has what a batch of texts sends to one part: its pairs text by text,
     and each text's row, number of pairs and whether it is a training text.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _few(batches):
+        first = TaskContext.get().partitionId() << 32
+        for block, batch in enumerate(_few(batches), first):
             tokens, starts = _tokens(batch["text"])
             keys, at = np.unique(batch["keys"].flatten().to_numpy().view(np.uint64), return_index=True)
             rare = WordCounts(keys, batch["counts"].flatten().to_numpy()[at])
             word = frequent.value.of(tokens)
             word = np.where(word > 0, word, rare.of(tokens))
             before = np.roll(word, 1)  # the last token is END, which precedes the first
-            known = np.flatnonzero((word > 0) & (before > 0))
+            in_filter = np.minimum(word, before) >= least_of_top
+            known = np.flatnonzero((word > 0) & (before > 0) & ~in_filter)
             if not len(known):
                 continue
             pairs = _pairs(tokens)[known]
@@ -152,6 +189,7 @@ def _send_pairs(frequent, n_parts: int):
             of_text = pa.array(text[runs])
             columns = [
                 pa.array(part[opens]),
+                pa.array(np.full(len(opens), block)),
                 pa.ListArray.from_arrays(by_pair, pa.array(packed.view(np.int64))),
                 pa.ListArray.from_arrays(by_text, batch["row"].take(of_text)),
                 pa.ListArray.from_arrays(by_text, pa.array(np.diff(np.append(runs, len(part))))),
@@ -162,24 +200,37 @@ def _send_pairs(frequent, n_parts: int):
     return send
 
 
-def _gains(scale: float):
-    """What the pairs of one part add to the score of each text that has some."""
+def _gain(scale: float, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """What pairs of the given counts add to the score; `words` is n(first) * (n(second) + 1)."""
+    return np.log10(1 + scale * pairs / words)
+
+
+_SUMS = "block bigint, rows array<bigint>, gains array<double>"
+
+
+def _part_gains(scale: float):
+    """What the pairs of one part add to the score of each text, in one row for each block of texts."""
 
     def gains(sent: pa.Table) -> pa.Table:
-        pairs, rows, sizes, training = (
-            pc.list_flatten(sent[c]).to_numpy() for c in ("pairs", "rows", "sizes", "training")
-        )
+        pairs, sizes, training = (pc.list_flatten(sent[c]).to_numpy() for c in ("pairs", "sizes", "training"))
         pairs = pairs.view(np.uint64)
         keys, back = np.unique(pairs & ~_LOG_BITS, return_inverse=True)
         counts = np.bincount(back[np.repeat(training.astype(bool), sizes)], minlength=len(keys))
-        found = PairCounts(keys[counts > 0], counts[counts > 0]).of(keys)[back]
-        gain = np.log10(1 + scale * found / 10 ** ((pairs & _LOG_BITS) / _LOG_STEPS))
+        gain = _gain(scale, counts[back], 10 ** ((pairs & _LOG_BITS) / _LOG_STEPS))
         sums = np.add.reduceat(gain, np.cumsum(sizes) - sizes)
-        return pa.table({"row": rows, "gain": sums})
+        ends = np.cumsum(pc.list_value_length(sent["rows"]).to_numpy())
+        by_block = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(sums))
+        return pa.table({"block": sent["block"], "rows": sent["rows"], "gains": by_block})
 
     return gains
 
 
+def _add_up(sums: pa.Table) -> pa.Table:
+    """One row for each text of a block, from what all parts returned for it."""
+    rows, at = np.unique(pc.list_flatten(sums["rows"]).to_numpy(), return_inverse=True)
+    return pa.table({"row": rows, "gain": np.bincount(at, pc.list_flatten(sums["gains"]).to_numpy(), len(rows))})
+
+
 def train_and_score(docs: DataFrame, held_out: Column) -> DataFrame:
     """Learn from the rows of `docs` (doc_id, text) that aren't held out, and score all rows.
 
@@ -187,7 +238,7 @@ def train_and_score(docs: DataFrame, held_out: Column) -> DataFrame:
     in training), train_tokens, base_score (an add-one model of single words)
     and score (this model), both log10 probabilities of the whole text. Null
     texts count as empty, and rows with null `held_out` as training rows.
-    Repeated rows are counted and scored each.
+    Repeated rows are counted and scored each; no rows give no rows.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "language-model")
@@ -208,9 +259,23 @@ def train_and_score(docs: DataFrame, held_out: Column) -> DataFrame:
     often = words.filter(F.col("n") >= unit).toArrow()
     keys, counts = (often[c].to_numpy() for c in ("key", "n"))
     order = np.argsort(keys.view(np.uint64))
-    shared = spark.sparkContext.broadcast(WordCounts(keys.view(np.uint64)[order], counts[order]))
+    frequent = WordCounts(keys.view(np.uint64)[order], counts[order])
+    shared = spark.sparkContext.broadcast(frequent)
+    least_of_top = frequent.least_of_top(TOP_WORDS)
+    top = frequent.from_count(least_of_top)
+    pairs = (
+        training.mapInArrow(_count_top_pairs(top), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    ).toArrow()
+    top_pairs = spark.sparkContext.broadcast(
+        PairCounts(pairs["key"].to_numpy().view(np.uint64), pairs["n"].to_numpy())
+    )
+    # The mixture's logarithm is that of its single-word part, plus a gain for pairs seen in training.
+    everything = n_tokens + n_types + 1
+    scale = PAIR_WEIGHT / (1 - PAIR_WEIGHT) * everything
     scored = scratch.keep(
-        rows.select("text", "row", "doc_id", "held_out").mapInArrow(_score_words(shared), _SCORED), "scored"
+        rows.select("text", "row", "doc_id", "held_out")
+        .mapInArrow(_score_frequent(shared, top, top_pairs, scale), _SCORED),
+        "scored",
     )
     # Exact counts of the words below the unit are looked up in the table of all words.
     rare = scratch.keep(
@@ -220,13 +285,12 @@ def train_and_score(docs: DataFrame, held_out: Column) -> DataFrame:
         ),
         "rare",
     )
-    # The mixture's logarithm is that of its single-word part, plus a gain for pairs seen in training.
-    everything = n_tokens + n_types + 1
     n_parts = max(1, -(-(scored.agg(F.sum("n_tokens")).first()[0] or 0) // PART_TOKENS))
     gains = (
         rows.select("row", "text", "held_out").join(rare.select("row", "keys", "counts"), "row", "left")
-        .mapInArrow(_send_pairs(shared, n_parts), _SENT)
-        .groupBy("part").applyInArrow(_gains(PAIR_WEIGHT / (1 - PAIR_WEIGHT) * everything), "row bigint, gain double")
+        .mapInArrow(_send_pairs(shared, least_of_top, n_parts), _SENT)
+        .groupBy("part").applyInArrow(_part_gains(scale), _SUMS)
+        .groupBy("block").applyInArrow(_add_up, "row bigint, gain double")
     )
     # Equal rows share a number, so each gets its part of what they have together.
     none = F.lit(0)
@@ -245,24 +309,29 @@ def train_and_score(docs: DataFrame, held_out: Column) -> DataFrame:
         "doc_id", "held_out", "n_tokens", n_known.alias("n_known"),
         F.lit(n_tokens).cast("bigint").alias("train_tokens"), base.alias("base_score"),
         # Tokens after a known one are as many as known tokens: the end stands before the first.
-        (base + n_known * F.lit(float(np.log10(1 - PAIR_WEIGHT))) + F.col("gain")).alias("score"),
+        (base + n_known * F.lit(float(np.log10(1 - PAIR_WEIGHT))) + F.col("top_gain") + F.col("gain")).alias("score"),
     )
 
 
 _SCORED = (
     "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, known bigint, log_sum double, "
-    "rare array<bigint>"
+    "top_gain double, rare array<bigint>"
 )
 
 
-def _score_words(frequent):
-    """What the frequent words give to each text's columns, and the other words."""
+def _score_frequent(frequent, top: WordCounts, top_pairs, scale: float):
+    """What the frequent words and the pairs in the filter give to each text's columns, and the other words."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _few(batches):
             tokens, starts = _tokens(batch[0])
             counts = frequent.value.of(tokens)
             known = counts > 0
+            word = top.of(tokens)
+            before = np.roll(word, 1)
+            at = np.flatnonzero((word > 0) & (before > 0))
+            gain = np.zeros(len(tokens))
+            gain[at] = _gain(scale, top_pairs.value.of(_pairs(tokens)[at]), before[at] * (word[at] + 1.0))
             rare_before = np.append(0, np.cumsum(~known))
             offsets = rare_before[np.append(starts, len(tokens))]
             rare = pa.ListArray.from_arrays(
@@ -273,7 +342,8 @@ def _score_words(frequent):
                     batch["row"], batch["doc_id"].cast(pa.int64()), batch["held_out"],
                     pa.array(np.diff(np.append(starts, len(tokens)))),
                     pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-                    pa.array(np.add.reduceat(np.log10(counts + 1.0), starts)), rare,
+                    pa.array(np.add.reduceat(np.log10(counts + 1.0), starts)),
+                    pa.array(np.add.reduceat(gain, starts)), rare,
                 ],
                 names=[c.split()[0] for c in _SCORED.split(", ")],
             )

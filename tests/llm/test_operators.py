@@ -159,9 +159,10 @@ def test_language_model_counts_and_base_score(spark):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
-@pytest.mark.parametrize("most_frequent", [1 << 22, 40])
-def test_rare_pairs_count_in_the_language_model(spark, monkeypatch, most_frequent):
+@pytest.mark.parametrize("most_frequent, top_words", [(1 << 22, 1 << 10), (1 << 22, 20), (1 << 22, 0), (40, 5)])
+def test_all_pairs_count_in_the_language_model(spark, monkeypatch, most_frequent, top_words):
     monkeypatch.setattr(language_model, "MAX_FREQUENT", most_frequent)
+    monkeypatch.setattr(language_model, "TOP_WORDS", top_words)
     monkeypatch.setattr(language_model, "PART_TOKENS", 100)
     rows = [(i, words(12, i, [f"w{j}" for j in range(60)])) for i in range(60)] + [(7, words(12, 7, ["w1", "w2"]))] * 2
     held = F.col("doc_id") >= 50
@@ -179,6 +180,14 @@ def test_rare_pairs_count_in_the_language_model(spark, monkeypatch, most_frequen
     assert [x for _, x in got] == pytest.approx([x for _, x in expected], rel=0.01)
 
 
+def test_language_model_takes_odd_rows(spark):
+    docs = odd_documents(spark)
+    scored = language_model.train_and_score(docs, F.col("doc_id") == 9).collect()
+    assert sorted(str(r.doc_id) for r in scored) == sorted(str(r.doc_id) for r in docs.collect())
+    assert all(math.isfinite(r.score) for r in scored)
+    assert not language_model.train_and_score(docs.limit(0), F.lit(False)).collect()
+
+
 def test_archived_pages_come_back(spark):
     rows = [(1, None, None), (2, "http://a.b/x y", "<p>é"), (3, "http://a.b/x y", ""), (4, "u\nrl://x\ty", "<p>é"),
             (7, "http://é.fr/" + "z" * 5000, "q\r\n\r\nq"), (7, "http://é.fr/", "other"), (None, "http://n", "<p>é")]

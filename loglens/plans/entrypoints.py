@@ -17,6 +17,7 @@ left out of the URL report, corrupt-line output on.
 from __future__ import annotations
 
 import hashlib
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +29,12 @@ from loglens.plans.visits import run_visit_report
 from loglens.schema import DEFAULT_EXCLUDED_STATUSES, DEFAULT_TOP_N
 from loglens.sinks import csv as csv_sink
 from loglens.sinks import tables as table_sink
+from loglens.sinks.shareable import share_logs
 from loglens.sources.logs import read_table, without_opening_marks
 from loglens.workdir import join_path, new_run_id, shared_dir
 
+#: Setting with the secret text that pseudonyms are made with. Spark's logs hide settings of such names.
+PSEUDONYM_KEY = "spark.loglens.pseudonyms.secret"
 N = DEFAULT_TOP_N
 EXCLUDED = list(DEFAULT_EXCLUDED_STATUSES)
 ID = ["source_file", "line_no"]
@@ -357,3 +361,16 @@ def visit_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sessions written as a table, and each day's visits as CSV."""
     lines = without_opening_marks(_lines(spark, data_dir))
     return run_visit_report(spark, lines, _out(spark, data_dir, "visit_report_job"))
+
+
+def shareable_log_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the log folder with pseudonyms for visitors; returns the lines written.
+
+    Copies made with the same key (`spark.loglens.pseudonyms.secret`) share their
+    pseudonyms. Without one, a new key is drawn and forgotten.
+    """
+    secret = spark.conf.get(PSEUDONYM_KEY, None)
+    key = secret.encode() if secret else secrets.token_bytes(32)
+    files = read_table(spark, data_dir, "log_files").select("source_file", "compression")
+    folder = join_path(_out(spark, data_dir, "shareable_log_copy"), new_run_id())
+    return share_logs(files, _lines(spark, data_dir), key, folder)

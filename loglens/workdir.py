@@ -8,6 +8,7 @@ import tempfile
 from datetime import datetime, timezone
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,6 +40,18 @@ def join_path(base: str, *parts: str) -> str:
     return out
 
 
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder, for tasks that write files themselves, and the folder's path in it.
+
+    Takes local paths and URIs such as `file:/`, `hdfs://`, `gs://` and `s3://`; `s3a://` is read as `s3://`.
+    """
+    uri = re.sub(r"^s3[an]://", "s3://", folder)
+    if uri.startswith("file:/") and not uri.startswith("file://"):
+        uri = uri.removeprefix("file:")
+    system, path = fs.FileSystem.from_uri(uri)
+    return system, path.rstrip("/")
+
+
 def new_run_id() -> str:
     """A run id from the UTC clock, to the microsecond."""
     return datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")

@@ -2,10 +2,11 @@
 
 Documents are packed longest first into the open sequence that they fill best.
 When none has room, a new one is opened: of the permitted lengths, the one that
-costs least for each token expected to go into it, where a sequence costs its
-length plus a fixed overhead. Long sequences thus win while many short
-documents are left to fill them, and shorter ones towards the end. At last,
-each sequence shrinks to the shortest permitted length that holds its contents.
+costs least for each token expected to go into it. A sequence costs a fixed
+overhead, its length, and attention, which grows with the square of the length.
+Longer sequences lose less to padding, which is about half a document of those
+left, and to overhead; shorter ones save attention. At last, each sequence
+shrinks to the shortest permitted length that holds its contents.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from loglens.llm.tokens import default_folder, token_lengths
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 #: What opening a sequence costs besides its length, in tokens.
 SEQUENCE_OVERHEAD = 32
+#: Length at which attention costs as much as all other work on a sequence.
+ATTENTION_LENGTH = 16_384
 #: Documents packed together by one task; more would hardly fill sequences better.
 DOCUMENTS_PER_TASK = 200_000
 
@@ -44,6 +47,11 @@ def count_tokens(text: Column, folder: str | None = None) -> Column:
     return arrow_udf(count, "bigint")(text)
 
 
+def sequence_cost(length: int, overhead: int = SEQUENCE_OVERHEAD) -> float:
+    """What training on one sequence costs, in tokens of a short one."""
+    return overhead + length + length * length / ATTENTION_LENGTH
+
+
 def best_fit(
     lengths: Sequence[int], permitted: Sequence[int], overhead: int = SEQUENCE_OVERHEAD
 ) -> tuple[list[list[int]], list[int]]:
@@ -54,11 +62,12 @@ def best_fit(
     permitted = sorted(permitted)
     order = np.argsort(-np.asarray(lengths, dtype=np.int64), kind="stable").tolist()
     left = int(np.sum(lengths))
+    costs = {c: sequence_cost(c, overhead) for c in permitted}
     sequences: list[list[int]] = []
     used: list[int] = []
     with_room: list[list[int]] = [[] for _ in range(permitted[-1] + 1)]
     rooms = 0  # bit n is set when some open sequence has room for exactly n tokens
-    for piece in order:
+    for done, piece in enumerate(order):
         length = lengths[piece]
         fitting = rooms >> length
         if fitting:
@@ -69,8 +78,10 @@ def best_fit(
             sequences[at].append(piece)
             used[at] += length
         else:
+            padding = left / (len(order) - done) / 2
             room = min(
-                (c for c in permitted if c >= length), key=lambda c: ((c + overhead) / min(c, left), c)
+                (c for c in permitted if c >= length),
+                key=lambda c: (costs[c] / min(max(c - padding, length), left), c),
             )
             at = len(sequences)
             sequences.append([piece])

@@ -296,6 +296,40 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_documents(odd_documents(spark).limit(0)).count() == 0
 
 
+def packing_cost(lengths, permitted):
+    sequences, capacity = packing.best_fit(lengths, permitted)
+    assert sorted(i for s in sequences for i in s) == list(range(len(lengths)))
+    assert all(sum(lengths[i] for i in s) <= c for s, c in zip(sequences, capacity))
+    return sum(map(packing.sequence_cost, capacity)), set(capacity)
+
+
+def least_cost(lengths, permitted, open_ones=()):
+    """The cheapest of all ways to pack."""
+    if not lengths:
+        return sum(packing.sequence_cost(next(c for c in permitted if c >= n)) for n in open_ones)
+    first, rest = lengths[0], lengths[1:]
+    grown = [
+        (*open_ones[:i], n + first, *open_ones[i + 1 :]) for i, n in enumerate(open_ones) if n + first <= permitted[-1]
+    ]
+    return min(least_cost(rest, permitted, o) for o in [*grown, (*open_ones, first)])
+
+
+def test_packing_is_close_to_the_cheapest():
+    pick, ratios = random.Random(3), []
+    for _ in range(60):
+        lengths = [pick.randint(1, 900) for _ in range(pick.randint(1, 7))]
+        ratios.append(packing_cost(lengths, (256, 512, 1024))[0] / least_cost(lengths, (256, 512, 1024)))
+    assert min(ratios) > 0.999 and max(ratios) < 1.5 and sum(ratios) / len(ratios) < 1.06
+
+
+@pytest.mark.parametrize("typical", [60, 400, 1500])
+def test_several_sequence_lengths_cost_less_than_the_longest_alone(typical):
+    pick = np.random.default_rng(typical)
+    lengths = np.clip(pick.lognormal(np.log(typical), 1, 20_000), 1, 8192).astype(int).tolist()
+    cost, used = packing_cost(lengths, packing.SEQUENCE_LENGTHS)
+    assert len(used) > 2 and cost < packing_cost(lengths, (8192,))[0]
+
+
 def test_packed_texts_can_be_rebuilt(spark):
     texts = {1: words(3000, 1), 2: "short é", 3: None, 4: words(90, 2)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")

@@ -12,20 +12,34 @@ from pyspark.sql import DataFrame, functions as F
 
 from loglens.llm.store import Scratch
 
+#: The links of a node are dealt to so many tasks.
+SHARES = 32
+
+
+def _least(links: DataFrame) -> DataFrame:
+    """`links` with `m`, the smallest `b` of all links with the same `a`.
+
+    Every link of a large component may have the same `a`. Minima are taken for
+    each share of a node's links, then for the node, and go back to the shares
+    that the node has links in, so no task gets them all.
+    """
+    dealt = links.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(SHARES)))
+    by_share = dealt.groupBy("a", "share").agg(F.min("b").alias("m"))
+    by_node = by_share.groupBy("a").agg(F.min("m").alias("m"), F.collect_list("share").alias("shares"))
+    return dealt.join(by_node.select("a", "m", F.explode("shares").alias("share")), ["a", "share"]).drop("share")
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest of the node and its neighbours."""
     both = links.select("a", "b").union(links.select("b", "a"))
-    least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return _least(both).filter("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of those."""
-    down = links.filter("a > b")
-    least = down.groupBy("a").agg(F.min("b").alias("m"))
-    moved = down.join(least, "a").filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
+    down = _least(links.filter("a > b"))
+    ends = F.when(F.col("b") > F.col("m"), F.col("b")).otherwise(F.col("a"))
+    return down.select(ends.alias("a"), F.col("m").alias("b")).distinct()
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:

@@ -20,12 +20,11 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, functions as F
 
 from loglens.llm.store import Scratch
 from loglens.llm.url_filter import url_host
-from loglens.workdir import join_path
+from loglens.workdir import file_system, join_path
 
 #: The directory never has many more blocks than this; blocks grow with the index instead.
 MAX_BLOCKS = 1 << 16
@@ -117,7 +116,7 @@ def write_archives(pages: DataFrame, scratch: Scratch, min_revisit_bytes: int =
     joined = rows.join(revisits, (rows["page_id"] == revisits["id"]) & (rows["digest"] == revisits["same"]), "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(folder)
+        system, base = file_system(folder)
         name, out, at = f"{uuid4().hex}.warc.gz", None, 0
         for batch in batches:
             places = []
@@ -149,7 +148,7 @@ def write_index(captures: DataFrame, scratch: Scratch) -> DataFrame:
     lines = max(MIN_BLOCK_LINES, -(-captures.count() // MAX_BLOCKS))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(folder)
+        system, base = file_system(folder)
         name, blocks, at = f"{uuid4().hex}.cdx.gz", [], 0
         system.create_dir(base, recursive=True)
         with system.open_output_stream(f"{base}/{name}", compression=None) as out:
@@ -184,7 +183,7 @@ class _Ranges:
     """Reads ranges of the files in a folder, keeping the last few files open."""
 
     def __init__(self, folder: str):
-        self._system, self._base = fs.FileSystem.from_uri(folder)
+        self._system, self._base = file_system(folder)
         self._open: dict[str, pa.NativeFile] = {}
 
     def read(self, file: str, start: int, size: int) -> bytes:

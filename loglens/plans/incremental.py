@@ -2,17 +2,19 @@
 
 Files are taken in arrival batches: all files whose `received_at` falls in the
 same interval (one hour by default) form a batch, batches run in time order,
-and files of unknown arrival form the last batch. Late lines count on the
+and files of unknown arrival come last. A backlog of many intervals is taken in
+at most `RUN_BATCHES` batches, each of several intervals in a row, so that its
+cost follows the lines in it and not the hours it spans. Late lines count on the
 date written in them, and a file delivered again under another name is a new
 file.
 
-Running counts per (visitor, date) and the report are Parquet tables
+A run first counts the lines of all its files per (batch, visitor, date), in one
+pass. Running counts per (visitor, date) and the report are Parquet tables
 partitioned by a hash bucket of the date, so every row of a day lies in one
 bucket and a batch rewrites only the buckets of the days it touches:
 
 1. the batch's file names are written to `staging/batch=<id>/files`;
-2. its lines are counted per (visitor, date) and added to the running counts
-   of the buckets it touches; the result goes to `staging/batch=<id>/counts`;
+2. its counts are added to the running counts of the buckets it touches; the result goes to `staging/batch=<id>/counts`;
 3. those buckets of `counts` and `report` are replaced from the staged counts
    (dynamic partition overwrite; the report is ranked per day from them);
 4. the batch's file names are appended to `processed`, which commits it,
@@ -32,13 +34,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loglens.operators.parsing import parse_records
-from loglens.operators.reports import check_top_n, daily_counts, top_n_per_day
+from loglens.operators.reports import check_top_n, top_n_per_day
 from loglens.schema import DEFAULT_TOP_N
 from loglens.sinks.tables import DATE_BUCKETS, date_bucket, read_or_none, replace_buckets
-from loglens.workdir import join_path, path_exists, remove_dir
+from loglens.workdir import join_path, new_run_id, path_exists, remove_dir
 
 # Batch number of files whose arrival time is unknown: after every real one.
 _NO_ARRIVAL = 2**62
+#: Most batches that one run takes its files in.
+RUN_BATCHES = 4
 
 
 def arrival_batches(manifest: DataFrame, interval_seconds: int = 3600) -> DataFrame:
@@ -54,6 +58,21 @@ def arrival_batches(manifest: DataFrame, interval_seconds: int = 3600) -> DataFr
     )
 
 
+def _first_intervals(files: dict[int, int], most: int = RUN_BATCHES) -> list[int]:
+    """The first arrival interval of every batch, from the number of files in each interval.
+
+    Up to `most` intervals are a batch each. More are joined to batches of about
+    equally many files.
+    """
+    if len(files) <= most:
+        return sorted(files)
+    total, before, firsts = sum(files.values()), 0, {}
+    for start in sorted(files):
+        firsts.setdefault(before * most // total, start)
+        before += files[start]
+    return list(firsts.values())
+
+
 def run_incremental_report(
     spark: SparkSession,
     manifest: DataFrame,
@@ -67,7 +86,7 @@ def run_incremental_report(
     """Process every arrival batch not yet processed; return the current report.
 
     `manifest` lists files (`source_file`, `received_at`); `lines_for` returns
-    the lines (`value`) of the files named in a table (`source_file`). State lives under
+    the lines (`source_file`, `value`) of the files named in a table (`source_file`). State lives under
     `state_dir`: `processed` (file names by batch), `counts`, `report` (the
     current top-N visitors per day) and `staging`. `max_batches` stops after
     that many new batches, as an interrupted run would.
@@ -105,28 +124,41 @@ def run_incremental_report(
         apply_and_commit(pending_id)
         done, last_id = last_committed()
 
-    pending = arrival_batches(manifest, interval_seconds)
+    # A name listed twice is one file, which came when it was first listed.
+    pending = arrival_batches(manifest, interval_seconds).groupBy("source_file").agg(
+        F.min("batch_start").alias("batch_start")
+    )
     if done is not None:
         pending = pending.join(done.select("source_file"), "source_file", "left_anti")
     # One row per pending arrival interval: a schedule, not data.
-    starts = [r.batch_start for r in pending.select("batch_start").distinct().orderBy("batch_start").collect()]
-    if max_batches is not None:
-        starts = starts[:max_batches]
-
-    for start in starts:
-        batch_id = last_id + 1
-        pending.filter(F.col("batch_start") == F.lit(start)).select("source_file").write.mode(
-            "overwrite"
-        ).parquet(staging(batch_id, "files"))
-        names = spark.read.parquet(staging(batch_id, "files"))
-
-        # Lines are tokenised once; what follows reads the batch's own counts.
-        daily_counts(parse_records(lines_for(names)), "visitor").withColumn(
-            "bucket", date_bucket(F.col("date"), buckets)
-        ).write.mode("overwrite").parquet(staging(batch_id, "batch"))
-        batch = spark.read.parquet(staging(batch_id, "batch"))
-        # At most `buckets` values: which buckets this batch touches.
-        touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
+    intervals = {r.batch_start: r["count"] for r in pending.groupBy("batch_start").count().collect()}
+    firsts = _first_intervals(intervals)
+    batch_ids = range(last_id + 1, last_id + 1 + len(firsts))[:max_batches]
+
+    run_dir = join_path(state_dir, "staging", f"run={new_run_id()}")
+    if batch_ids:
+        batch_of = F.lit(last_id) + sum((F.col("batch_start") >= F.lit(first)).cast("bigint") for first in firsts)
+        pending.select("source_file", batch_of.alias("batch")).filter(
+            F.col("batch") <= batch_ids[-1]
+        ).write.parquet(join_path(run_dir, "files"))
+        files = spark.read.schema("source_file string, batch bigint").parquet(join_path(run_dir, "files"))
+        records = parse_records(lines_for(files.select("source_file")).select("source_file", "value"))
+        records.join(F.broadcast(files), "source_file").groupBy("batch", "visitor", "date").agg(
+            F.count(F.lit(1)).alias("count")
+        ).withColumn("bucket", date_bucket(F.col("date"), buckets)).hint("rebalance", "batch").write.partitionBy(
+            "batch"
+        ).parquet(join_path(run_dir, "counts"))
+        counted = spark.read.schema(
+            "visitor string, date string, count bigint, bucket int, batch bigint"
+        ).parquet(join_path(run_dir, "counts"))
+        # At most `buckets` values for each batch: which buckets it touches.
+        touches = counted.select("batch", "bucket").distinct().collect()
+
+    for batch_id in batch_ids:
+        own = F.col("batch") == batch_id
+        files.filter(own).select("source_file").write.mode("overwrite").parquet(staging(batch_id, "files"))
+        batch = counted.filter(own).drop("batch")
+        touched = [r.bucket for r in touches if r.batch == batch_id]
         merged = batch
         existing = read_or_none(spark, counts_path) if touched else None
         if existing is not None:
@@ -138,7 +170,8 @@ def run_incremental_report(
         apply_and_commit(batch_id)
         # Committed: the staged copy this run made is no longer needed.
         remove_dir(spark, join_path(state_dir, "staging", f"batch={batch_id}"))
-        last_id = batch_id
+    if batch_ids:
+        remove_dir(spark, run_dir)
 
     report = read_or_none(spark, report_path)
     if report is None:
@@ -150,4 +183,4 @@ def run_incremental_report(
 
 def table_lines(lines: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """`lines_for` over lines with a `source_file` column: a table, or the scan of a log folder."""
-    return lambda names: lines.join(names, "source_file", "left_semi")
+    return lambda names: lines.join(F.broadcast(names), "source_file", "left_semi")

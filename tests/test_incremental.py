@@ -81,3 +81,25 @@ def test_stop_in_the_middle_of_a_commit_counts_no_file_twice(spark, tmp_dir, mon
             ("h0", "03/Mar/2025", 3), ("h1", "03/Mar/2025", 3)]
     names = spark.read.parquet(f"{state}/processed")
     assert names.count() == 6 and len(names.inputFiles()) == 1
+
+
+def test_a_backlog_of_many_hours_is_counted_in_one_pass_and_few_batches(spark, tmp_dir):
+    from datetime import datetime, timedelta
+
+    line = 'h{} - - [{:02}/Mar/2025:01:02:03 -0500] "GET / HTTP/1.0" 200 1'
+    rows = [(f"f{i}", line.format(i % 3, 1 + i % 2)) for i in range(12)]
+    lines = spark.createDataFrame(rows, "source_file string, value string")
+    hours = [(f"f{i}", datetime(2025, 3, 1) + timedelta(hours=2 * i)) for i in range(11)] + [("f11", None)]
+    files = spark.createDataFrame(hours, "source_file string, received_at timestamp")
+    passes = []
+
+    def lines_for(names):
+        passes.append(1)
+        return table_lines(lines)(names)
+
+    done = run_incremental_report(spark, files, lines_for, f"{tmp_dir}/state")
+    assert oracle.diff(oracle.rows(done), oracle.rows(top_visitors(parse_records(lines), 10))) == ""
+    processed = spark.read.parquet(f"{tmp_dir}/state/processed").orderBy("batch_id", "source_file").collect()
+    batches = {r.source_file: r.batch_id for r in processed}
+    assert len(passes) == 1 and len(processed) == 12 and set(batches.values()) == {0, 1, 2, 3}
+    assert [batches[f"f{i}"] for i in range(12)] == sorted(batches.values())

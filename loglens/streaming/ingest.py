@@ -9,6 +9,9 @@ replaces what an earlier attempt left there:
   records; short ones are kept as corrupt-line text, others unchanged.
 * `files`: one row per file with its lines of each class.
 * `counts`: hits per visitor and per URL of each day, by day bucket and batch.
+* `merged`: the counts of all batches up to the last `MERGE_EVERY`th, summed up, so that a
+  batch doesn't read those of every earlier one. Two copies take turns: one is read while
+  the next is written.
 * `reports`: both top-N reports, ranked anew for the buckets that the batch touches.
 
 So it may stop between any two writes without losing or repeating a line. The files
@@ -19,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,9 +33,11 @@ from loglens.schema import DEFAULT_EXCLUDED_STATUSES, DEFAULT_TOP_N, LINE_CLASSE
 from loglens.sinks.tables import date_bucket
 from loglens.sources.logs import empty_files, read_arriving_files, read_log_files
 from loglens.streaming.reports import _URL, _VISITOR, _publish_reports, _start
-from loglens.workdir import join_path
+from loglens.workdir import join_path, path_exists
 
 FILES_PER_TRIGGER = 1000
+#: Batches whose counts are summed up into one table.
+MERGE_EVERY = 16
 RECORD = ("visitor", "date", "method", "url", "responseCode")
 _LINES = (
     "source_file string, visitor string, date string, method string, url string, responseCode string, "
@@ -40,7 +46,8 @@ _LINES = (
 _FILES = (
     "source_file string, lines bigint, short bigint, overlong bigint, invalid bigint, parsed bigint, batch bigint"
 )
-_COUNTS = "kind string, key string, date string, count bigint, bucket int, batch bigint"
+_MERGED = "kind string, key string, date string, count bigint, bucket int"
+_COUNTS = f"{_MERGED}, batch bigint"
 
 
 def _replace(df: DataFrame, path: str, *by: str) -> None:
@@ -48,6 +55,40 @@ def _replace(df: DataFrame, path: str, *by: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
+def _merged_path(output_dir: str, merges: int) -> str:
+    return join_path(output_dir, "merged", str(merges % 2))
+
+
+def _hits_until(spark: SparkSession, output_dir: str, batch_id: int) -> DataFrame | None:
+    """Hits per key and day in all batches up to `batch_id`, in one or more rows each; None without any."""
+    counts = join_path(output_dir, "counts")
+    merges = batch_id // MERGE_EVERY
+    merged = _merged_path(output_dir, merges)
+    if merges and path_exists(spark, merged):
+        batches = ",".join(str(b) for b in range(merges * MERGE_EVERY, batch_id + 1))
+        older, path = spark.read.schema(_MERGED).parquet(merged), f"{counts}/bucket=*/batch={{{batches}}}"
+    else:
+        older, path = None, counts
+    try:
+        newer = spark.read.schema(_COUNTS).option("basePath", counts).parquet(path).drop("batch")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return older  # none of these batches had a parsed line
+    return newer if older is None else older.unionByName(newer)
+
+
+def _merge_counts(spark: SparkSession, output_dir: str, batch_id: int) -> None:
+    """After every `MERGE_EVERY`th batch, sum up the counts so far."""
+    merges, batches_since = divmod(batch_id + 1, MERGE_EVERY)
+    hits = None if batches_since else _hits_until(spark, output_dir, batch_id)
+    if hits is not None:
+        sums = hits.groupBy("kind", "key", "date", "bucket").agg(F.sum("count").alias("count"))
+        sums.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            _merged_path(output_dir, merges)
+        )
+
+
 def _outcomes(lines: DataFrame) -> DataFrame:
     """Every line with its class, and either its record or its text."""
     parsed = F.col("line_class") == PARSED
@@ -66,22 +107,30 @@ def take_in_files(
     files: DataFrame, batch_id: int, folder: str, output_dir: str, n: int, codes: list[str]
 ) -> None:
     """Take in one batch of `files` (path, source_file); doing it again changes nothing."""
+    paths = [f.path for f in files.select("path").collect()]  # at most as many as a micro-batch may have
+    if paths:
+        _take_in(files, paths, batch_id, folder, output_dir, n, codes)
+    _merge_counts(files.sparkSession, output_dir, batch_id)
+
+
+def _take_in(
+    files: DataFrame, paths: list[str], batch_id: int, folder: str, output_dir: str, n: int, codes: list[str]
+) -> None:
     spark = files.sparkSession
-    arrived = files.collect()  # names only, at most as many as a micro-batch may have
-    if not arrived:
-        return
     batch = F.lit(batch_id).alias("batch")
     path = {name: join_path(output_dir, name) for name in ("lines", "files", "counts", "reports")}
 
-    lines = _outcomes(read_log_files(spark, folder, [f.path for f in arrived]))
+    lines = _outcomes(read_log_files(spark, folder, paths))
     _replace(lines.select("*", batch), path["lines"], "batch", "line_class")
-    written = spark.read.schema(_LINES).parquet(path["lines"]).filter(F.col("batch") == batch_id)
+    own = join_path(path["lines"], f"batch={batch_id}")  # missing if no file had a line
+    written = spark.read.schema(_LINES).option("basePath", path["lines"]).parquet(
+        own if path_exists(spark, own) else path["lines"]
+    ).filter(F.col("batch") == batch_id)
 
     totals = written.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"), *[F.count_if(F.col("line_class") == c).alias(c) for c in LINE_CLASSES]
     )
-    names = spark.createDataFrame([(f.source_file,) for f in arrived], "source_file string")
-    account = names.join(totals, "source_file", "left").na.fill(0)
+    account = files.select("source_file").join(totals, "source_file", "left").na.fill(0)
     _replace(account.select("*", batch), path["files"], "batch")
 
     records = written.filter(F.col("line_class") == PARSED)
@@ -89,12 +138,13 @@ def take_in_files(
         F.lit(_VISITOR).alias("kind"), F.col("visitor").alias("key"), "date", "count"
     )
     new = new.union(daily_counts(exclude_statuses(records, codes), "url").select(F.lit(_URL), "url", "date", "count"))
-    _replace(new.select("*", date_bucket(F.col("date")).alias("bucket"), batch), path["counts"], "bucket", "batch")
+    by_day = new.select("*", date_bucket(F.col("date")).alias("bucket"), batch).hint("rebalance", "bucket")
+    _replace(by_day, path["counts"], "bucket", "batch")
 
-    counts = spark.read.schema(_COUNTS).parquet(path["counts"])
     touched = [r.bucket for r in records.select(date_bucket(F.col("date")).alias("bucket")).distinct().collect()]
-    days = counts.filter(F.col("bucket").isin(touched)).groupBy("kind", "key", "date").agg(F.sum("count").alias("count"))
-    _publish_reports(days, n, path["reports"])
+    if touched:
+        hits = _hits_until(spark, output_dir, batch_id).filter(F.col("bucket").isin(touched))
+        _publish_reports(hits.groupBy("kind", "key", "date").agg(F.sum("count").alias("count")), n, path["reports"])
 
 
 def start_folder_ingest(

@@ -27,15 +27,16 @@ FILES = {
     "w2/empty.log": [], "w2/empty.log.gz": [],
     "w2/d+e%20.log": [hit("c", 1), hit("a", 2)],
 }
+AGAIN = {"w2/c.log.gz.1": ["\ufeff" + hit("a", 1), "", hit("é", 3), "cut short"]}
 
 
 def arrive(folder, names):
     for name in names:
         path = os.path.join(folder, name)
         os.makedirs(os.path.dirname(path), exist_ok=True)
-        opener = gzip.open if name.endswith(".gz") else open
+        opener = gzip.open if ".gz" in name else open
         with opener(path, "wt", encoding="utf-8") as file:
-            file.write("".join(v + "\n" for v in FILES[name]))
+            file.write("".join(v + "\n" for v in (FILES | AGAIN)[name]))
 
 
 def results(spark, root):
@@ -97,3 +98,27 @@ def test_a_stop_between_two_writes_changes_nothing(spark, tmp_dir, monkeypatch,
     assert "stopped" in writes and len(files) == len(FILES)
     assert [records, *reports] == expected(spark, f"{tmp_dir}/logs")
     assert len(corrupt) == 2
+
+
+def test_a_gzip_file_with_a_number_after_its_ending_is_unpacked(spark, tmp_dir):
+    arrive(f"{tmp_dir}/logs", AGAIN)
+    lines = [("w2/c.log.gz.1", v) for v in (hit("a", 1), "", hit("é", 3), "cut short")]
+    assert sorted(map(tuple, read_logs(spark, f"{tmp_dir}/logs").collect())) == sorted(lines)
+    run(spark, tmp_dir)
+    files, records, *_ = results(spark, tmp_dir)
+    assert files == [("w2/c.log.gz.1", 4, 2, 2, 0, 0)]
+    assert records == expected(spark, f"{tmp_dir}/logs")[0]
+
+
+def test_a_batch_reads_merged_counts_and_not_those_of_every_earlier_one(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(ingest, "MERGE_EVERY", 2)
+    arrive(f"{tmp_dir}/logs", FILES | AGAIN)
+    start_folder_ingest(
+        spark, f"{tmp_dir}/logs", f"{tmp_dir}/out", f"{tmp_dir}/checkpoint", n=2, files_per_trigger=1, available_now=True
+    ).awaitTermination()
+    assert results(spark, tmp_dir)[3:] == expected(spark, f"{tmp_dir}/logs")[1:]
+    last = max(r.batch for r in spark.read.parquet(f"{tmp_dir}/out/files").select("batch").collect())
+    read = ingest._hits_until(spark, f"{tmp_dir}/out", last).inputFiles()
+    merged = last - last % 2
+    assert merged >= 4 and any("/merged/" in file for file in read)
+    assert not any(f"/batch={b}/" in file for file in read for b in range(merged))
